@@ -210,3 +210,102 @@ def chase_outcomes(deliveries: DataFrame) -> DataFrame:
         (F.col("first_innings_runs") + 1).alias("target"),
         (F.col("second_innings_runs") >= F.col("first_innings_runs") + 1).alias("reached"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``delivery_store``, stating what the reports
+# above return; the tests compare the two.
+
+OVER_SUMMARIES_SQL = """
+SELECT match_id, innings, "over",
+       CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(wicket) AS BIGINT) AS wickets,
+       CAST(count(*) AS BIGINT) AS deliveries
+FROM delivery_store WHERE innings > 0 GROUP BY match_id, innings, "over"
+"""
+
+CUMULATIVE_SCORE_BY_OVER_SQL = f"""
+WITH o AS ({OVER_SUMMARIES_SQL})
+SELECT match_id, innings, "over",
+       CAST(sum(runs) OVER w AS BIGINT) AS runs_to_date,
+       CAST(sum(wickets) OVER w AS BIGINT) AS wickets_to_date
+FROM o
+WINDOW w AS (PARTITION BY match_id, innings ORDER BY "over"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PHASE_SCORING_SQL = """
+SELECT match_id, innings,
+       CASE WHEN "over" <= 5 THEN 'powerplay' WHEN "over" <= 14 THEN 'middle' ELSE 'death' END AS phase,
+       CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(wicket) AS BIGINT) AS wickets,
+       CAST(count(*) AS BIGINT) AS deliveries,
+       sum(runs)::DOUBLE / (count(*) / 6.0::DOUBLE) AS run_rate
+FROM delivery_store WHERE innings IN (1, 2) GROUP BY ALL
+"""
+
+BATTER_BOWLER_MATCHUPS_SQL = """
+SELECT batsman, bowler, CAST(count(*) AS BIGINT) AS deliveries,
+       CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(wicket) AS BIGINT) AS wickets
+FROM delivery_store WHERE innings > 0 GROUP BY batsman, bowler
+"""
+
+SEASON_BATTING_LEADERS_SQL = r"""
+WITH b AS (
+  SELECT CAST(year(date) AS INTEGER) AS season, batsman,
+         CAST(sum(runs) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS balls
+  FROM delivery_store
+  WHERE innings > 0 AND date IS NOT NULL AND NOT regexp_matches(batsman,
+    '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
+  GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY season ORDER BY runs DESC, batsman ASC) AS rank FROM b
+)
+SELECT season, CAST(rank AS INTEGER) AS rank, batsman, runs, balls FROM r WHERE rank <= 10
+"""
+
+_FIRST_VENUE_SQL = r"""
+SELECT match_id, venue FROM (
+  SELECT match_id, venue, row_number() OVER (
+    PARTITION BY match_id ORDER BY innings, "over", ball, venue) AS rn
+  FROM delivery_store
+  WHERE venue IS NOT NULL AND NOT regexp_matches(venue,
+    '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
+) WHERE rn = 1
+"""
+
+VENUE_SCORING_PROFILE_SQL = f"""
+WITH v AS ({_FIRST_VENUE_SQL}),
+f AS (SELECT match_id, sum(runs) AS first_runs FROM delivery_store WHERE innings = 1 GROUP BY match_id)
+SELECT v.venue, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(f.first_runs) AS BIGINT) AS first_innings,
+       avg(f.first_runs)::DOUBLE AS avg_first_innings_runs,
+       CAST(max(f.first_runs) AS BIGINT) AS max_first_innings_runs
+FROM v LEFT JOIN f ON f.match_id = v.match_id GROUP BY v.venue
+"""
+
+SEASON_SUMMARY_SQL = """
+WITH m AS (
+  SELECT match_id, min_by(date, (innings, "over", ball, date)) AS date,
+         bool_or(is_abandoned) AS ab, bool_or(is_super_over) AS so, bool_or(is_dls) AS dls
+  FROM delivery_store GROUP BY match_id
+), p AS (
+  SELECT match_id, count(*) AS n, sum(runs) AS r, sum(wicket) AS w
+  FROM delivery_store WHERE innings > 0 GROUP BY match_id
+)
+SELECT CAST(year(m.date) AS INTEGER) AS season, CAST(count(*) AS BIGINT) AS matches,
+       CAST(count(*) FILTER (WHERE ab) AS BIGINT) AS abandoned,
+       CAST(count(*) FILTER (WHERE so) AS BIGINT) AS super_over,
+       CAST(count(*) FILTER (WHERE dls) AS BIGINT) AS dls,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS deliveries,
+       CAST(coalesce(sum(p.r), 0) AS BIGINT) AS runs,
+       CAST(coalesce(sum(p.w), 0) AS BIGINT) AS wickets
+FROM m LEFT JOIN p ON p.match_id = m.match_id
+WHERE m.date IS NOT NULL GROUP BY 1
+"""
+
+TOP_BATTERS_SQL = r"""
+SELECT batsman, CAST(sum(runs) AS BIGINT) AS runs
+FROM delivery_store
+WHERE innings > 0 AND NOT regexp_matches(batsman,
+  '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
+GROUP BY batsman ORDER BY runs DESC, batsman ASC LIMIT 20
+"""

@@ -138,3 +138,47 @@ def correction_changes(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
         "new_balls",
         changed.alias("changed"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the views ``delivery_store`` and ``match_store``.
+
+_ALL = 'match_id, innings, "over", ball, batsman, bowler, runs, wicket, venue, date, is_dls, is_super_over, is_abandoned'
+
+DEDUPE_DELIVERIES_SQL = f"SELECT DISTINCT {_ALL} FROM delivery_store"
+
+DUPLICATE_DELIVERY_ROWS_SQL = f"""
+SELECT {_ALL}, CAST(count(*) AS BIGINT) AS copies
+FROM delivery_store GROUP BY ALL HAVING count(*) > 1
+"""
+
+ORPHAN_DELIVERIES_SQL = """
+SELECT match_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE innings > 0) AS BIGINT) AS in_play_rows
+FROM delivery_store
+WHERE match_id NOT IN (SELECT match_id FROM match_store)
+GROUP BY match_id
+"""
+
+MATCHES_WITHOUT_DELIVERIES_SQL = """
+SELECT * FROM match_store m
+WHERE NOT EXISTS (SELECT 1 FROM delivery_store d WHERE d.match_id = m.match_id)
+"""
+
+STORE_QUALITY_SUMMARY_SQL = r"""
+SELECT
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE is_abandoned) AS BIGINT) AS placeholder_rows,
+  CAST(count(*) FILTER (WHERE innings = 0 AND NOT is_abandoned) AS BIGINT) AS unreadable_innings_rows,
+  CAST(count(*) FILTER (WHERE batsman IS NULL OR regexp_matches(batsman,
+    '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$'))
+    AS BIGINT) AS blank_batsman_rows,
+  CAST(count(*) FILTER (WHERE venue IS NULL) AS BIGINT) AS null_venue_rows,
+  CAST(count(*) FILTER (WHERE date IS NULL) AS BIGINT) AS null_date_rows,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM delivery_store)) AS BIGINT) AS duplicate_rows,
+  CAST((SELECT count(DISTINCT match_id) FROM delivery_store
+        WHERE match_id NOT IN (SELECT match_id FROM match_store)) AS BIGINT) AS orphan_matches,
+  CAST((SELECT count(*) FROM match_store m WHERE NOT EXISTS (
+        SELECT 1 FROM delivery_store d WHERE d.match_id = m.match_id)) AS BIGINT) AS empty_matches
+FROM delivery_store
+"""
