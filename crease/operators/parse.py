@@ -270,9 +270,10 @@ def parse_files(files_with_records: DataFrame, corrected: bool = False, keep: tu
     rule from method records alone. ``keep`` names file columns carried onto
     every row after the parsed columns.
     """
-    info = info_entries(F.col("records"))
+    with_entries = files_with_records.withColumn("_info", info_entries(F.col("records")))
+    info = F.col("_info")
     balls = valid_balls(F.col("records"))
-    per_file = files_with_records.select(
+    per_file = with_entries.select(
         "match_id",
         *keep,
         balls.alias("_balls"),
@@ -344,8 +345,8 @@ def ingest_deliveries(files: DataFrame, corrected: bool = False) -> DataFrame:
 
 def metadata_as_of(files: DataFrame) -> DataFrame:
     """Venue, date, method and rain-rule flag known at each valid ball of its file."""
-    cur = with_records(current_files(files))
-    info = info_entries(F.col("records"))
+    cur = with_info(with_records(current_files(files)))
+    info = F.col("info")
     per_file = cur.select(
         "match_id",
         valid_balls(F.col("records")).alias("_balls"),

@@ -38,13 +38,19 @@ def unquote(f: Column) -> Column:
     """Remove a field's outer quotes and undouble the quotes inside them."""
     body = F.regexp_replace(F.regexp_extract(f, _QUOTED_BODY, 1), '""', '"')
     rest = F.regexp_extract(f, _AFTER_QUOTED, 1)
-    return F.when(f.rlike(_LEADING_QUOTED), F.concat(body, rest)).otherwise(f)
+    quoted = f.startswith('"') & f.rlike(_LEADING_QUOTED)
+    return F.when(quoted, F.concat(body, rest)).otherwise(f)
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record text, unquoted, in order."""
+    """The fields of one record text, unquoted, in order.
+
+    Most records hold no quote at all; those take a plain split on commas.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, unquote)
+    return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(
+        F.split(record, ",", -1)
+    )
 
 
 def records_of(text: Column) -> Column:

@@ -59,6 +59,11 @@ def is_utf8(content: Column | str = "content") -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
+def content_partitions(files: DataFrame) -> int:
+    """Partitions for per-file parsing: the session's shuffle partition count."""
+    return int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def version_order() -> list[Column]:
     """Newest first: greatest ``modified_at``, ties by greatest path."""
     return [F.col("modified_at").desc(), F.col("path").desc()]
@@ -69,12 +74,15 @@ def current_files(files: DataFrame) -> DataFrame:
 
     Identical re-listed rows collapse too, because only one row per id
     survives. This is the one exchange of the ingest (hash on ``match_id``);
-    Spark applies the ``rank = 1`` limit per partition before shuffling, and
-    later per-match aggregates reuse the partitioning.
+    the window and later per-match aggregates reuse its partitioning. The
+    partition count is fixed (see :func:`content_partitions`) because the
+    parsing that follows is CPU-bound on decompressed text, while adaptive
+    execution would size partitions by compressed shuffle bytes.
     """
     w = Window.partitionBy("match_id").orderBy(*version_order())
     return (
         with_match_id(files.select(*MATCH_FILE_COLUMNS))
+        .repartition(content_partitions(files), "match_id")
         .withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
