@@ -12,12 +12,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions.text import non_blank, strip
 from crease.operators.features import filter_in_play
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(names: pd.Series) -> pd.Series:
     """Unicode normalization form C of each name (Arrow-batched)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
