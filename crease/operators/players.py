@@ -70,30 +70,28 @@ def player_connectivity(deliveries: DataFrame, max_rounds: int = 100) -> DataFra
     Minimum-label propagation: every name starts labelled with itself and
     repeatedly takes the smallest label among itself and its neighbours until
     no label changes; the label is then the smallest name reachable. Each
-    round is a join and a grouping on names, and its result is checkpointed to
-    the shared checkpoint folder so the lineage stays one round long.
+    round is one join and one grouping on names whose result (with a
+    changed-flag per name) is checkpointed to the shared checkpoint folder, so
+    the lineage stays one round long and the convergence test reads the
+    checkpoint instead of recomputing the round.
     """
     nodes, edges = contest_graph(deliveries)
     edges = edges.checkpoint()
     labels = nodes.select("player", F.col("player").alias("component")).checkpoint()
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("player", "dst"), "dst").select(
-            F.col("src").alias("player"), "component"
+            F.col("src").alias("player"), "component", F.lit(None).cast("string").alias("_own")
         )
+        own = labels.select("player", "component", F.col("component").alias("_own"))
         updated = (
-            labels.unionByName(offered)
+            own.unionByName(offered)
             .groupBy("player")
-            .agg(F.min("component").alias("component"))
+            .agg(F.min("component").alias("component"), F.max("_own").alias("_own"))
+            .withColumn("_changed", F.col("component") < F.col("_own"))
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "_old"), "player")
-            .filter(F.col("component") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        labels = updated.select("player", "component")
+        if updated.filter("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError("player_connectivity did not converge")

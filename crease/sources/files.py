@@ -59,11 +59,6 @@ def is_utf8(content: Column | str = "content") -> Column:
     return F.is_valid_utf8(c.cast("string"))
 
 
-def content_partitions(files: DataFrame) -> int:
-    """Partitions for per-file parsing: the session's shuffle partition count."""
-    return int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def version_order() -> list[Column]:
     """Newest first: greatest ``modified_at``, ties by greatest path."""
     return [F.col("modified_at").desc(), F.col("path").desc()]
@@ -73,16 +68,20 @@ def current_files(files: DataFrame) -> DataFrame:
     """The current version of each match: one row per match id.
 
     Identical re-listed rows collapse too, because only one row per id
-    survives. This is the one exchange of the ingest (hash on ``match_id``);
-    the window and later per-match aggregates reuse its partitioning. The
-    partition count is fixed (see :func:`content_partitions`) because the
-    parsing that follows is CPU-bound on decompressed text, while adaptive
-    execution would size partitions by compressed shuffle bytes.
+    survives. This is the one exchange of the ingest (hash on ``match_id``),
+    and later per-match aggregates reuse its partitioning. Spark applies the
+    ``rank = 1`` limit inside each map task before the exchange, so older
+    versions and re-listed copies are dropped before any content moves: a
+    file listed a million times ships at most one copy per task.
+
+    The parsing after the exchange is CPU-bound on decompressed text, while
+    adaptive execution sizes partitions by compressed shuffle bytes; on small
+    inputs lower ``spark.sql.adaptive.coalescePartitions.minPartitionSize`` to
+    keep every core busy.
     """
     w = Window.partitionBy("match_id").orderBy(*version_order())
     return (
         with_match_id(files.select(*MATCH_FILE_COLUMNS))
-        .repartition(content_partitions(files), "match_id")
         .withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)
         .drop("_version_rank")
