@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crease.functions.text import strip
+from crease.functions.text import sql_strip, strip
 
 # Field positions (0-based) of a ball record.
 INNINGS, OVER_BALL, TEAM, STRIKER, NON_STRIKER, BOWLER = 1, 2, 3, 4, 5, 6
@@ -62,3 +62,22 @@ def dismissal_kind_corrected(fields: Column) -> Column:
 def wicket_flag(kind: Column) -> Column:
     """1 when the trimmed dismissal kind is non-empty, else 0."""
     return F.when(F.coalesce(strip(kind), F.lit("")) != "", F.lit(1)).otherwise(F.lit(0)).cast("long")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB expressions over a 1-based list of fields ``f`` with ``n`` elements.
+
+
+def sql_dismissal_kind(f: str = "fields", n: str = "n") -> str:
+    tail = f"list_transform({f}[10:], lambda x: {sql_strip('x')})"
+    last8 = f"list_slice({tail}, greatest(len({tail}) - 7, 1), len({tail}))"
+    t = f"coalesce(list_filter({last8}, lambda x: x <> '')[-1], '')"
+    kind = f"coalesce({sql_strip(f'{f}[15]')}, '')"
+    return (
+        f"CASE WHEN {n} > 14 AND ({t} = '' OR {t} = {sql_strip(f'{f}[{n}]')}) AND {kind} <> '' "
+        f"THEN {kind} ELSE {t} END"
+    )
+
+
+def sql_dismissal_kind_corrected(f: str = "fields", n: str = "n") -> str:
+    return f"CASE WHEN {n} > 14 THEN coalesce({sql_strip(f'{f}[15]')}, '') ELSE '' END"

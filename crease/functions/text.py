@@ -55,3 +55,17 @@ def mentions_rain_rule(c: Column | str) -> Column:
 def is_info_key(fields: Column, key: str) -> Column:
     """True for an ``info`` record whose key (field 1 trimmed, lower-cased) is ``key``."""
     return (record_type(fields) == "info") & (F.lower(strip(F.get(fields, 1))) == key)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB expressions equal to the builders above, used by the reference SQL of
+# the file-based queries.
+
+
+def sql_strip(x: str) -> str:
+    return f"trim({x}, '{WHITESPACE}')"
+
+
+def sql_rain_rule(x: str) -> str:
+    words = "|".join(RAIN_RULE_WORDS)
+    return rf"regexp_matches(coalesce({x}, ''), '(?i)(^|[^\pL\pN_])({words})([^\pL\pN_]|$)')"

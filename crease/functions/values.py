@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crease.functions.text import col_, strip
+from crease.functions.text import WHITESPACE, col_, strip
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
@@ -69,3 +69,31 @@ def cricket_overs(legal_balls: Column | str) -> Column:
     """Legal deliveries written as cricket writes overs: ``o.b`` (23 balls is ``3.5``)."""
     b = col_(legal_balls)
     return F.concat_ws(".", F.floor(b / 6).cast("string"), (b % 6).cast("string"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB expressions equal to the builders above.
+
+
+def sql_lenient_int(x: str) -> str:
+    t = f"trim({x}, '{WHITESPACE}')"
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({t}, '{DECIMAL_PATTERN}') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT) END, 0)"
+    )
+
+
+def sql_split_over_ball(x: str) -> tuple[str, str]:
+    t = f"trim({x}, '{WHITESPACE}')"
+    before = sql_lenient_int(f"split_part({t}, '.', 1)")
+    after = sql_lenient_int(f"substr({t}, strpos({t}, '.') + 1)")
+    has_dot = f"contains({t}, '.')"
+    return f"CASE WHEN {has_dot} THEN {before} ELSE 0 END", f"CASE WHEN {has_dot} THEN {after} ELSE 0 END"
+
+
+def sql_lenient_date(x: str) -> str:
+    t = f"trim({x}, '{WHITESPACE}')"
+    return (
+        f"coalesce(CAST(try_strptime({t}, '%Y/%m/%d') AS DATE), "
+        f"CAST(try_strptime({t}, '%Y-%m-%d') AS DATE))"
+    )

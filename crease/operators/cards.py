@@ -154,3 +154,78 @@ def partnerships(balls: DataFrame) -> DataFrame:
             F.array_sort(F.filter("_names", lambda n: n != "")).alias("batters"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``match_files``; ``typed_balls`` comes from
+# ``parse.ball_ctes``.
+
+
+def _with_balls(select: str) -> str:
+    from crease.operators.parse import ball_ctes
+
+    return f"WITH {ball_ctes()}, play AS (SELECT * FROM typed_balls WHERE innings > 0)\n{select}"
+
+
+_KINDS = ", ".join(f"'{k}'" for k in BOWLER_WICKET_KINDS)
+_BOWLING = f"""CAST(count(*) FILTER (WHERE wides = 0 AND noballs = 0) AS BIGINT) AS legal_balls,
+       CAST(sum(runs_off_bat + wides + noballs + penalty) AS BIGINT) AS runs_conceded,
+       CAST(count(*) FILTER (WHERE kind_corrected IN ({_KINDS})) AS BIGINT) AS wickets"""
+_BATTING = """CAST(sum(runs_off_bat) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE wides = 0) AS BIGINT) AS balls,
+       CAST(count(*) FILTER (WHERE runs_off_bat = 4) AS BIGINT) AS fours,
+       CAST(count(*) FILTER (WHERE runs_off_bat = 6) AS BIGINT) AS sixes"""
+
+EXTRAS_BREAKDOWN_SQL = _with_balls(
+    "SELECT match_id, innings, "
+    + ", ".join(f"CAST(sum({k}) AS BIGINT) AS {k}" for k in ["wides", "noballs", "byes", "legbyes", "penalty", "extras"])
+    + " FROM play GROUP BY match_id, innings"
+)
+
+DISMISSAL_BREAKDOWN_SQL = _with_balls(
+    """SELECT kind_corrected AS kind, CAST(count(*) AS BIGINT) AS dismissals,
+       CAST(count(DISTINCT match_id) AS BIGINT) AS matches
+FROM play WHERE kind_corrected <> '' GROUP BY 1"""
+)
+
+BOWLER_ECONOMY_SQL = _with_balls(
+    f"""SELECT *, CASE WHEN legal_balls > 0 THEN runs_conceded / (legal_balls / 6.0::DOUBLE) END AS economy
+FROM (SELECT bowler, {_BOWLING} FROM play WHERE bowler <> '' GROUP BY bowler)"""
+)
+
+BOWLING_FIGURES_SQL = _with_balls(
+    f"""SELECT match_id, innings, bowler, legal_balls,
+       CAST(legal_balls // 6 AS VARCHAR) || '.' || CAST(legal_balls % 6 AS VARCHAR) AS overs,
+       runs_conceded, wickets
+FROM (SELECT match_id, innings, bowler, {_BOWLING} FROM play WHERE bowler <> '' GROUP BY ALL)"""
+)
+
+BATTING_STRIKE_RATE_SQL = _with_balls(
+    f"""SELECT batsman, runs, balls AS balls_faced, fours, sixes, dismissals,
+       CASE WHEN balls > 0 THEN 100.0::DOUBLE * runs / balls END AS strike_rate
+FROM (SELECT batsman, {_BATTING},
+             CAST(count(*) FILTER (WHERE kind_corrected <> '' AND player_out = batsman) AS BIGINT) AS dismissals
+      FROM play WHERE batsman <> '' GROUP BY batsman)"""
+)
+
+INNINGS_SCORECARD_SQL = _with_balls(
+    f"""SELECT c.match_id, c.innings, c.batsman, c.runs, c.balls, c.fours, c.sixes, o.how_out
+FROM (SELECT match_id, innings, batsman, {_BATTING} FROM play WHERE batsman <> '' GROUP BY ALL) c
+LEFT JOIN (SELECT match_id, innings, player_out, arg_min(kind_corrected, seq) AS how_out
+           FROM play WHERE kind_corrected <> '' AND player_out <> '' GROUP BY ALL) o
+  ON o.match_id = c.match_id AND o.innings = c.innings AND o.player_out = c.batsman"""
+)
+
+PARTNERSHIPS_SQL = _with_balls(
+    """, numbered AS (
+  SELECT *, 1 + coalesce(sum(CASE WHEN kind_corrected <> '' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY match_id, innings ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS partnership
+  FROM play
+)
+SELECT match_id, innings, CAST(partnership AS BIGINT) AS partnership,
+       CAST(sum(runs_off_bat + extras) AS BIGINT) AS runs, CAST(count(*) AS BIGINT) AS deliveries,
+       list_sort(list_distinct(list_filter(flatten(list([batsman, non_striker])), lambda x: x <> '')))
+         AS batters
+FROM numbered GROUP BY match_id, innings, partnership"""
+)

@@ -128,87 +128,100 @@ def player_features(deliveries: DataFrame, sort: bool = True) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB statements over the stored tables (views ``delivery_store`` and
-# ``match_store``) that state what the builders above return; the tests compare
-# the two. BLANK matches text that is empty or only Unicode white space.
+# DuckDB statements that state what the builders above return; the tests
+# compare the two. Each function takes the deliveries (and matches) relation as
+# a view name or a parenthesized statement. BLANK_RE matches text that is empty
+# or only Unicode white space.
 
 BLANK_RE = r"^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$"
 
-FILTER_IN_PLAY_SQL = "SELECT * FROM delivery_store WHERE innings > 0"
 
-MATCHES_TABLE_SQL = f"""
-WITH v AS (
-  SELECT match_id, venue, row_number() OVER (
-    PARTITION BY match_id ORDER BY innings, "over", ball, venue) AS rn
-  FROM delivery_store
-  WHERE venue IS NOT NULL AND NOT regexp_matches(venue, '{BLANK_RE}')
-), d AS (
-  SELECT match_id, date, row_number() OVER (
-    PARTITION BY match_id ORDER BY innings, "over", ball, date) AS rn
-  FROM delivery_store WHERE date IS NOT NULL
-), f AS (
-  SELECT match_id,
-         bool_or(coalesce(is_dls, false)) AS is_dls,
-         bool_or(coalesce(is_super_over, false)) AS is_super_over,
-         bool_or(coalesce(is_abandoned, false)) AS is_abandoned
-  FROM delivery_store GROUP BY match_id
-)
-SELECT f.match_id, v.venue, d.date, f.is_dls, f.is_super_over, f.is_abandoned
-FROM f
-LEFT JOIN v ON v.match_id = f.match_id AND v.rn = 1
-LEFT JOIN d ON d.match_id = f.match_id AND d.rn = 1
+def matches_table_sql(d: str = "delivery_store") -> str:
+    return f"""
+SELECT f.match_id, v.venue, dt.date, f.is_dls, f.is_super_over, f.is_abandoned
+FROM (SELECT match_id,
+             bool_or(coalesce(is_dls, false)) AS is_dls,
+             bool_or(coalesce(is_super_over, false)) AS is_super_over,
+             bool_or(coalesce(is_abandoned, false)) AS is_abandoned
+      FROM {d} GROUP BY match_id) f
+LEFT JOIN (SELECT match_id, venue FROM {d}
+           WHERE venue IS NOT NULL AND NOT regexp_matches(venue, '{BLANK_RE}')
+           QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY innings, "over", ball, venue) = 1) v
+  ON v.match_id = f.match_id
+LEFT JOIN (SELECT match_id, date FROM {d} WHERE date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY innings, "over", ball, date) = 1) dt
+  ON dt.match_id = f.match_id
 """
 
-MATCH_TOTALS_SQL = """
+
+def match_totals_sql(d: str = "delivery_store") -> str:
+    return f"""
 SELECT match_id,
        CAST(sum(runs) AS BIGINT) AS total_runs,
        CAST(sum(wicket) AS BIGINT) AS total_wickets,
        CAST(count(*) AS BIGINT) AS balls,
        count(*) / 6.0::DOUBLE AS overs,
-       CASE WHEN count(*) = 0 THEN 0.0::DOUBLE
-            ELSE sum(runs)::DOUBLE / (count(*) / 6.0::DOUBLE) END AS run_rate
-FROM delivery_store WHERE innings > 0 GROUP BY match_id
+       sum(runs)::DOUBLE / (count(*) / 6.0::DOUBLE) AS run_rate
+FROM {d} WHERE innings > 0 GROUP BY match_id
 """
 
-INNINGS_FEATURES_SQL = """
+
+def innings_features_sql(d: str = "delivery_store") -> str:
+    return f"""
 SELECT match_id, innings,
        CAST(sum(runs) AS BIGINT) AS runs,
        CAST(sum(wicket) AS BIGINT) AS wickets,
        CAST(count(*) AS BIGINT) AS balls,
        count(*) / 6.0::DOUBLE AS overs,
        sum(runs)::DOUBLE / (count(*) / 6.0::DOUBLE) AS run_rate
-FROM delivery_store WHERE innings > 0 GROUP BY match_id, innings
+FROM {d} WHERE innings > 0 GROUP BY match_id, innings
 """
 
-MATCH_FEATURES_SQL = f"""
-WITH t AS ({MATCH_TOTALS_SQL})
+
+def match_features_sql(d: str = "delivery_store", m: str = "match_store") -> str:
+    return f"""
 SELECT m.match_id, m.venue, m.date, m.is_dls, m.is_super_over, m.is_abandoned,
        coalesce(t.total_runs, 0) AS total_runs,
        coalesce(t.total_wickets, 0) AS total_wickets,
        coalesce(t.balls, 0) AS balls,
        coalesce(t.overs, 0.0) AS overs,
        coalesce(t.run_rate, 0.0) AS run_rate
-FROM match_store m LEFT JOIN t ON t.match_id = m.match_id
+FROM {m} m LEFT JOIN ({match_totals_sql(d)}) t ON t.match_id = m.match_id
 """
 
-BATTING_TOTALS_SQL = """
+
+def batting_totals_sql(d: str = "delivery_store") -> str:
+    return f"""
 SELECT batsman, CAST(sum(runs) AS BIGINT) AS runs_scored, CAST(count(*) AS BIGINT) AS balls_faced
-FROM delivery_store WHERE innings > 0 GROUP BY batsman
+FROM {d} WHERE innings > 0 GROUP BY batsman
 """
 
-BOWLING_TOTALS_SQL = """
+
+def bowling_totals_sql(d: str = "delivery_store") -> str:
+    return f"""
 SELECT bowler, CAST(sum(wicket) AS BIGINT) AS wickets_taken, CAST(count(*) AS BIGINT) AS balls_bowled
-FROM delivery_store WHERE innings > 0 GROUP BY bowler
+FROM {d} WHERE innings > 0 GROUP BY bowler
 """
 
-PLAYER_FEATURES_SQL = f"""
-WITH bat AS ({BATTING_TOTALS_SQL}), bowl AS ({BOWLING_TOTALS_SQL})
+
+def player_features_sql(d: str = "delivery_store") -> str:
+    return f"""
 SELECT coalesce(bat.batsman, bowl.bowler) AS player,
        coalesce(bat.runs_scored, 0) AS runs_scored,
        coalesce(bat.balls_faced, 0) AS balls_faced,
        coalesce(bowl.wickets_taken, 0) AS wickets_taken,
        coalesce(bowl.balls_bowled, 0) AS balls_bowled
-FROM bat FULL OUTER JOIN bowl ON bat.batsman = bowl.bowler
+FROM ({batting_totals_sql(d)}) bat FULL OUTER JOIN ({bowling_totals_sql(d)}) bowl ON bat.batsman = bowl.bowler
 WHERE NOT regexp_matches(coalesce(bat.batsman, bowl.bowler), '{BLANK_RE}')
 ORDER BY player
 """
+
+
+FILTER_IN_PLAY_SQL = "SELECT * FROM delivery_store WHERE innings > 0"
+MATCHES_TABLE_SQL = matches_table_sql()
+MATCH_TOTALS_SQL = match_totals_sql()
+INNINGS_FEATURES_SQL = innings_features_sql()
+MATCH_FEATURES_SQL = match_features_sql()
+BATTING_TOTALS_SQL = batting_totals_sql()
+BOWLING_TOTALS_SQL = bowling_totals_sql()
+PLAYER_FEATURES_SQL = player_features_sql()

@@ -117,3 +117,83 @@ def arrivals_per_hour(files: DataFrame) -> DataFrame:
     return listing.groupBy(F.window("modified_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
     ).select(F.col("w.start").alias("window_start"), "files", "bytes")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``match_files``.
+
+_LISTING_SQL = r"""
+listing AS (
+  SELECT DISTINCT path, modified_at, length,
+         regexp_replace(regexp_extract(path, '[^/]*$', 0), '\.csv$', '') AS match_id,
+         length = 0 AS is_empty, try(decode(content)) IS NOT NULL AS is_utf8
+  FROM match_files
+)"""
+
+SCAN_MATCH_FILES_SQL = f"""
+WITH {_LISTING_SQL}
+SELECT path, match_id, modified_at, length, is_empty, is_utf8,
+       row_number() OVER (PARTITION BY match_id ORDER BY modified_at DESC, path DESC) = 1 AS is_current
+FROM listing
+"""
+
+LATEST_FILE_VERSIONS_SQL = f"""
+WITH {_LISTING_SQL}
+SELECT match_id, arg_max(path, (modified_at, path)) AS path, max(modified_at) AS modified_at,
+       min(modified_at) AS first_landed, CAST(count(DISTINCT path) AS BIGINT) AS versions
+FROM listing GROUP BY match_id
+"""
+
+
+def _path_flags_sql() -> str:
+    from crease.functions.values import sql_lenient_date
+    from crease.operators.parse import info_ctes
+
+    return f"""{info_ctes("paths")}, {_LISTING_SQL},
+flags AS (
+  SELECT l.*, coalesce(c.has_ball, false) AS has_ball, coalesce(c.short_records, 0) AS short_records,
+         d.match_date
+  FROM listing l
+  LEFT JOIN (SELECT path, bool_or(kind = 'ball' AND n >= 9) AS has_ball,
+                    CAST(count(*) FILTER (WHERE kind = 'ball' AND n < 9) AS BIGINT) AS short_records
+             FROM typed GROUP BY path) c ON c.path = l.path
+  LEFT JOIN (SELECT path, {sql_lenient_date("arg_max(value, seq) FILTER (WHERE key = 'date' AND value <> '')")}
+                    AS match_date
+             FROM info GROUP BY path) d ON d.path = l.path
+)"""
+
+
+QUARANTINE_BAD_FILES_SQL = f"""
+WITH {_path_flags_sql()}
+SELECT path, match_id, 'empty' AS reason FROM flags WHERE is_empty
+UNION ALL SELECT path, match_id, 'invalid_utf8' FROM flags WHERE NOT is_utf8
+UNION ALL SELECT path, match_id, 'no_ball_records' FROM flags WHERE NOT has_ball
+"""
+
+FILE_QUALITY_SUMMARY_SQL = f"""
+WITH {_path_flags_sql()},
+rev AS (SELECT *, modified_at > min(modified_at) OVER (PARTITION BY match_id) AS is_revision FROM flags)
+SELECT CAST(modified_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS files,
+       CAST(count(*) FILTER (WHERE is_empty) AS BIGINT) AS empty_files,
+       CAST(count(*) FILTER (WHERE NOT is_utf8) AS BIGINT) AS invalid_utf8_files,
+       CAST(count(*) FILTER (WHERE NOT has_ball) AS BIGINT) AS no_ball_files,
+       CAST(sum(short_records) AS BIGINT) AS short_records,
+       CAST(count(*) FILTER (WHERE is_revision) AS BIGINT) AS revisions
+FROM rev GROUP BY 1
+"""
+
+LATE_FILE_REPORT_SQL = f"""
+WITH {_path_flags_sql()}
+SELECT path, match_id, match_date, modified_at,
+       CAST(date_diff('day', match_date, CAST(modified_at AS DATE)) AS INTEGER) AS days_late
+FROM flags
+WHERE match_date IS NOT NULL AND date_diff('day', match_date, CAST(modified_at AS DATE)) > 7
+"""
+
+ARRIVALS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', modified_at) AS window_start, CAST(count(*) AS BIGINT) AS files,
+       CAST(sum(length) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT path, modified_at, length FROM match_files) GROUP BY 1
+"""
+
+STREAM_DEDUP_FILES_SQL = "SELECT DISTINCT path, modified_at, length, content FROM match_files"

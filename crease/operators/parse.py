@@ -14,9 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import balls as B
-from crease.functions.text import mentions_rain_rule, strip
-from crease.functions.values import lenient_date, lenient_int, split_over_ball
-from crease.operators.records import is_info, valid_balls, with_records
+from crease.functions.text import mentions_rain_rule, sql_rain_rule, sql_strip, strip
+from crease.functions.values import (
+    lenient_date,
+    lenient_int,
+    split_over_ball,
+    sql_lenient_date,
+    sql_lenient_int,
+    sql_split_over_ball,
+)
+from crease.operators.records import files_prelude, is_info, valid_balls, with_records
 from crease.schemas import DELIVERY_COLUMNS, PARSED_COLUMNS
 from crease.sources.files import current_files
 
@@ -389,3 +396,187 @@ def abandoned_placeholders(files: DataFrame) -> DataFrame:
         meta["method"].alias("method"),
         meta["is_dls"].alias("is_dls"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``match_files``; see ``records.files_prelude``.
+
+
+def info_ctes(scope: str = "current") -> str:
+    """CTEs up to ``info`` (key, value per info record) and ``balls`` (valid ball records)."""
+    return f"""{files_prelude(scope)},
+info AS (
+  SELECT path, match_id, seq, fields[2] AS raw_key,
+         coalesce(nullif(lower({sql_strip('fields[2]')}), ''), 'unknown') AS key,
+         {sql_strip("array_to_string(fields[3:], ',')")} AS value
+  FROM typed WHERE kind = 'info' AND n >= 3
+),
+balls AS (SELECT path, match_id, seq, fields, n FROM typed WHERE kind = 'ball' AND n >= 9)"""
+
+
+def _ball_columns_sql() -> str:
+    over, ball = sql_split_over_ball("fields[3]")
+    return f"""
+  {sql_lenient_int('fields[2]')} AS innings, {over} AS "over", {ball} AS ball,
+  coalesce({sql_strip('fields[5]')}, '') AS batsman, coalesce({sql_strip('fields[6]')}, '') AS non_striker,
+  coalesce({sql_strip('fields[7]')}, '') AS bowler,
+  {sql_lenient_int('fields[8]')} AS runs_off_bat, {sql_lenient_int('fields[9]')} AS extras,
+  {sql_lenient_int('fields[10]')} AS wides, {sql_lenient_int('fields[11]')} AS noballs,
+  {sql_lenient_int('fields[12]')} AS byes, {sql_lenient_int('fields[13]')} AS legbyes,
+  {sql_lenient_int('fields[14]')} AS penalty,
+  {B.sql_dismissal_kind()} AS kind, {B.sql_dismissal_kind_corrected()} AS kind_corrected,
+  coalesce({sql_strip('fields[16]')}, '') AS player_out"""
+
+
+def ball_ctes(scope: str = "current") -> str:
+    """CTEs up to ``typed_balls``: every valid ball record with its typed fields."""
+    return f"""{info_ctes(scope)},
+typed_balls AS (SELECT path, match_id, seq, {_ball_columns_sql()} FROM balls)"""
+
+
+def _rain_sql(corrected: bool, p: str = "") -> str:
+    """Rain-rule test of an info row; ``p`` is the row's table prefix."""
+    if corrected:
+        return f"({p}key = 'method' AND {sql_rain_rule(p + 'value')})"
+    return f"({sql_rain_rule(p + 'raw_key')} OR {sql_rain_rule(p + 'value')})"
+
+
+def metadata_ctes(corrected: bool = False) -> str:
+    """``as_of`` (metadata known at each record) and ``file_end`` (at the end of each file)."""
+    return f"""
+marks AS (
+  SELECT match_id, seq, NULL::VARCHAR AS venue, NULL::VARCHAR AS date_raw, NULL::VARCHAR AS method,
+         false AS dls FROM balls
+  UNION ALL
+  SELECT match_id, seq,
+         CASE WHEN key = 'venue' AND value <> '' THEN value END,
+         CASE WHEN key = 'date' AND value <> '' THEN value END,
+         CASE WHEN key = 'method' AND value <> '' THEN value END,
+         {_rain_sql(corrected)} FROM info
+),
+as_of AS (
+  SELECT match_id, seq,
+         last_value(venue IGNORE NULLS) OVER w AS venue,
+         {sql_lenient_date('last_value(date_raw IGNORE NULLS) OVER w')} AS date,
+         last_value(method IGNORE NULLS) OVER w AS method,
+         coalesce(bool_or(dls) OVER w, false) AS is_dls
+  FROM marks
+  WINDOW w AS (PARTITION BY match_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+file_end AS (
+  SELECT s.match_id,
+         arg_max(i.value, i.seq) FILTER (WHERE i.key = 'venue' AND i.value <> '') AS venue,
+         {sql_lenient_date("arg_max(i.value, i.seq) FILTER (WHERE i.key = 'date' AND i.value <> '')")} AS date,
+         arg_max(i.value, i.seq) FILTER (WHERE i.key = 'method' AND i.value <> '') AS method,
+         coalesce(bool_or({_rain_sql(corrected, 'i.')}), false) AS is_dls
+  FROM scoped s LEFT JOIN info i ON i.match_id = s.match_id
+  GROUP BY s.match_id
+)"""
+
+
+def parsed_sql(corrected: bool = False) -> str:
+    """The 15-column parsed table."""
+    kind = "kind_corrected" if corrected else "kind"
+    return f"""
+WITH {ball_ctes()}, {metadata_ctes(corrected)},
+super AS (SELECT match_id, bool_or(innings > 2) AS is_super_over FROM typed_balls GROUP BY match_id)
+SELECT b.match_id, b.innings, b."over", b.ball, b.batsman, b.bowler, b.runs_off_bat, b.extras,
+       b.{kind} AS dismissal_kind, a.venue, a.date, a.method, a.is_dls,
+       su.is_super_over, false AS is_abandoned
+FROM typed_balls b
+JOIN as_of a ON a.match_id = b.match_id AND a.seq = b.seq
+JOIN super su ON su.match_id = b.match_id
+UNION ALL
+SELECT e.match_id, 0, 0, 0, '', '', 0, 0, '', e.venue, e.date, e.method, e.is_dls, false, true
+FROM file_end e WHERE e.match_id NOT IN (SELECT match_id FROM balls)
+"""
+
+
+def deliveries_sql(corrected: bool = False) -> str:
+    """The 13-column deliveries table of the ingest."""
+    return f"""
+SELECT match_id, innings, "over", ball, batsman, bowler, runs_off_bat + extras AS runs,
+       CAST(CASE WHEN coalesce({sql_strip('dismissal_kind')}, '') <> '' THEN 1 ELSE 0 END AS BIGINT) AS wicket,
+       venue, date, is_dls, is_super_over, is_abandoned
+FROM ({parsed_sql(corrected)})
+"""
+
+
+PARSE_MATCHES_SQL = parsed_sql()
+INGEST_DELIVERIES_SQL = deliveries_sql()
+INGEST_CORRECTED_SQL = deliveries_sql(corrected=True)
+
+INNINGS_RUN_RATE_SQL = f"""
+SELECT match_id, innings, CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(wicket) AS BIGINT) AS wickets,
+       CAST(count(*) AS BIGINT) AS balls, count(*) / 6.0::DOUBLE AS overs,
+       sum(runs)::DOUBLE / (count(*) / 6.0::DOUBLE) AS run_rate
+FROM ({INGEST_DELIVERIES_SQL}) WHERE innings > 0 GROUP BY match_id, innings
+"""
+
+EXTRACT_INFO_SQL = f"WITH {info_ctes()} SELECT match_id, seq, key, value FROM info"
+
+INFO_MULTIMAP_SQL = f"""
+WITH {info_ctes()} SELECT match_id, key, list(value ORDER BY seq) AS vals FROM info GROUP BY match_id, key
+"""
+
+MATCH_METADATA_SQL = f"WITH {info_ctes()}, {metadata_ctes()} SELECT match_id, venue, date, method FROM file_end"
+
+METADATA_AS_OF_SQL = f"""
+WITH {info_ctes()}, {metadata_ctes()}
+SELECT a.match_id, a.seq, a.venue, a.date, a.method, a.is_dls
+FROM as_of a JOIN balls b ON b.match_id = a.match_id AND b.seq = a.seq
+"""
+
+DLS_FLAG_SQL = f"""
+WITH {info_ctes()}
+SELECT s.match_id, coalesce(bool_or({_rain_sql(False, 'i.')}), false) AS is_dls,
+       coalesce(bool_or({_rain_sql(True, 'i.')}), false) AS is_dls_corrected
+FROM scoped s LEFT JOIN info i ON i.match_id = s.match_id GROUP BY s.match_id
+"""
+
+SUPER_OVER_FLAG_SQL = f"""
+WITH {ball_ctes()}
+SELECT s.match_id, coalesce(bool_or(b.innings > 2), false) AS is_super_over
+FROM scoped s LEFT JOIN typed_balls b ON b.match_id = s.match_id GROUP BY s.match_id
+"""
+
+ABANDONED_PLACEHOLDERS_SQL = f"""
+WITH {info_ctes()}, {metadata_ctes()}
+SELECT match_id, venue, date, method, is_dls FROM file_end
+WHERE match_id NOT IN (SELECT match_id FROM balls)
+"""
+
+EXTRACT_DELIVERIES_SQL = f"""
+WITH {ball_ctes()}
+SELECT match_id, seq, innings, "over", ball, batsman, non_striker, bowler, runs_off_bat, extras,
+       kind AS dismissal_kind
+FROM typed_balls
+"""
+
+LENIENT_INT_SQL = f"""
+WITH {info_ctes()}
+SELECT match_id, seq, CAST(i AS INTEGER) AS field_index, fields[i + 1] AS raw,
+       {sql_lenient_int('fields[i + 1]')} AS value
+FROM balls, (VALUES (1), (7), (8)) AS idx(i)
+"""
+
+SPLIT_OVER_BALL_SQL = f"""
+WITH {info_ctes()}
+SELECT match_id, seq, fields[3] AS raw, {sql_split_over_ball('fields[3]')[0]} AS "over",
+       {sql_split_over_ball('fields[3]')[1]} AS ball
+FROM balls
+"""
+
+DISMISSAL_KIND_SQL = f"WITH {ball_ctes()} SELECT match_id, seq, kind, kind_corrected FROM typed_balls"
+
+LENIENT_DATE_SQL = f"""
+WITH {info_ctes()} SELECT match_id, seq, value AS raw, {sql_lenient_date('value')} AS date FROM info WHERE key = 'date'
+"""
+
+RUNS_AND_WICKET_SQL = f"""
+WITH {ball_ctes()}
+SELECT match_id, seq, runs_off_bat + extras AS runs,
+       CAST(CASE WHEN kind <> '' THEN 1 ELSE 0 END AS BIGINT) AS wicket,
+       CAST(CASE WHEN kind_corrected <> '' THEN 1 ELSE 0 END AS BIGINT) AS wicket_corrected
+FROM typed_balls
+"""

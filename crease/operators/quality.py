@@ -99,3 +99,45 @@ def validate_all(match_features: DataFrame, innings_features: DataFrame, player_
         .unionByName(validate_player_features(player_features))
     )
     return report_message(report)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements checking a feature table given as a parenthesized statement
+# whose columns are all present (the column errors come from the schema).
+
+_BLANK_RE = r"^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$"
+
+
+def check_sql(table_name: str, table: str, rule: tuple[str, str] | None = None) -> str:
+    parts = ["CASE WHEN count(*) = 0 THEN 'table_is_empty' END"]
+    if rule is not None:
+        parts.append(f"CASE WHEN count(*) FILTER (WHERE {rule[0]}) > 0 THEN '{rule[1]}' END")
+    errors = f"list_filter([{', '.join(parts)}], lambda e: e IS NOT NULL)"
+    return f"""
+SELECT '{table_name}' AS table_name, len({errors}) = 0 AS ok, {errors} AS errors FROM {table} t
+"""
+
+
+def validate_match_features_sql(table: str) -> str:
+    return check_sql("match_features", table)
+
+
+def validate_innings_features_sql(table: str) -> str:
+    return check_sql("innings_features", table, ("coalesce(innings <= 0, true)", "innings_contains_non_positive"))
+
+
+def validate_player_features_sql(table: str) -> str:
+    return check_sql(
+        "player_features", table, (f"player IS NULL OR regexp_matches(player, '{_BLANK_RE}')", "player_contains_blank")
+    )
+
+
+def validate_all_sql(match_table: str, innings_table: str, player_table: str) -> str:
+    return f"""
+SELECT table_name, ok, errors,
+       CASE WHEN ok THEN table_name || ': PASS' ELSE table_name || ': FAIL - ' || array_to_string(errors, '; ') END
+         AS message
+FROM ({validate_match_features_sql(match_table)}
+      UNION ALL {validate_innings_features_sql(innings_table)}
+      UNION ALL {validate_player_features_sql(player_table)})
+"""

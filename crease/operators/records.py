@@ -148,3 +148,78 @@ def reject_bad_records(files: DataFrame) -> DataFrame:
         F.lit("invalid_utf8").alias("reason"),
     )
     return short_ball_records(cur).unionByName(bad_files)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``match_files`` that state what the
+# tokenizing queries return. ``files_prelude`` builds the shared CTEs: one
+# row per file in scope (``current`` versions or every distinct ``path``), its
+# records, their fields (``typed``: seq, fields, n, kind).
+
+
+def _sql_unquote(f: str) -> str:
+    body = f"""replace(regexp_extract({f}, '(?s)^"((?:[^"]|"")*)"', 1), '""', '"')"""
+    rest = f"""regexp_extract({f}, '(?s)^"(?:[^"]|"")*"(.*)$', 1)"""
+    return f"""CASE WHEN regexp_matches({f}, '(?s)^"[^"]*(?:""[^"]*)*"') THEN {body} || {rest} ELSE {f} END"""
+
+
+_SQL_QUOTED = '"[^"]*(?:""[^"]*)*"'
+_SQL_RECORD = f"(?:{_SQL_QUOTED})?[^,\\r\\n]*(?:,(?:{_SQL_QUOTED})?[^,\\r\\n]*)*"
+_SQL_FIELD = f",((?:{_SQL_QUOTED})?[^,]*)"
+
+
+def files_prelude(scope: str = "current") -> str:
+    from crease.functions.text import sql_strip
+
+    rank = (
+        "QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY modified_at DESC, path DESC) = 1"
+        if scope == "current"
+        else ""
+    )
+    return f"""
+scoped AS (
+  SELECT * FROM (
+    SELECT DISTINCT path, modified_at, length, content,
+           regexp_replace(regexp_extract(path, '[^/]*$', 0), '\\.csv$', '') AS match_id
+    FROM match_files) {rank}
+),
+split_records AS (
+  SELECT path, match_id, unnest(rs) AS raw, CAST(generate_subscripts(rs, 1) - 1 AS BIGINT) AS seq
+  FROM (SELECT path, match_id,
+               list_filter(regexp_extract_all(decode(content), '{_SQL_RECORD}', 0), lambda r: r <> '') AS rs
+        FROM scoped)
+),
+typed AS (
+  SELECT path, match_id, seq, fields, len(fields) AS n, lower({sql_strip('fields[1]')}) AS kind
+  FROM (SELECT path, match_id, seq,
+               CASE WHEN contains(raw, '"')
+                    THEN list_transform(regexp_extract_all(',' || raw, '{_SQL_FIELD}', 1),
+                                        lambda f: {_sql_unquote('f')})
+                    ELSE string_split(raw, ',') END AS fields
+        FROM split_records)
+)"""
+
+
+TOKENIZE_RECORDS_SQL = f"""
+WITH {files_prelude()}
+SELECT match_id, seq, CAST(n AS INTEGER) AS n_fields, fields FROM typed
+"""
+
+ROUTE_RECORDS_SQL = f"""
+WITH {files_prelude()}
+SELECT s.match_id,
+       CAST(count(t.seq) FILTER (WHERE t.kind = 'info' AND t.n >= 3) AS BIGINT) AS info_records,
+       CAST(count(t.seq) FILTER (WHERE t.kind = 'ball') AS BIGINT) AS ball_records,
+       CAST(count(t.seq) FILTER (WHERE NOT (t.kind = 'info' AND t.n >= 3) AND t.kind <> 'ball') AS BIGINT)
+         AS ignored_records
+FROM scoped s LEFT JOIN typed t ON t.match_id = s.match_id
+GROUP BY s.match_id
+"""
+
+REJECT_BAD_RECORDS_SQL = f"""
+WITH {files_prelude()}
+SELECT match_id, seq, CAST(n AS INTEGER) AS n_fields, 'short_ball_record' AS reason
+FROM typed WHERE kind = 'ball' AND n < 9
+UNION ALL
+SELECT match_id, NULL::BIGINT, NULL::INTEGER, 'invalid_utf8' FROM scoped WHERE try(decode(content)) IS NULL
+"""

@@ -309,3 +309,17 @@ WHERE innings > 0 AND NOT regexp_matches(batsman,
   '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*$')
 GROUP BY batsman ORDER BY runs DESC, batsman ASC LIMIT 20
 """
+
+
+def chase_outcomes_sql(deliveries_sql: str) -> str:
+    """Reference SQL of :func:`chase_outcomes` over a deliveries statement."""
+    return f"""
+SELECT match_id, first_innings_runs, second_innings_runs, first_innings_runs + 1 AS target,
+       second_innings_runs >= first_innings_runs + 1 AS reached
+FROM (SELECT match_id,
+             CAST(sum(runs) FILTER (WHERE innings = 1) AS BIGINT) AS first_innings_runs,
+             CAST(sum(runs) FILTER (WHERE innings = 2) AS BIGINT) AS second_innings_runs,
+             count(*) FILTER (WHERE innings = 1) AS n1, count(*) FILTER (WHERE innings = 2) AS n2
+      FROM ({deliveries_sql}) GROUP BY match_id)
+WHERE n1 > 0 AND n2 > 0
+"""

@@ -148,3 +148,30 @@ def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.late_file_report(_files(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the views ``match_files`` and ``delivery_store``.
+
+CHASE_OUTCOMES_SQL = scoring.chase_outcomes_sql(parse.INGEST_DELIVERIES_SQL)
+
+
+def _name_form_variants_sql() -> str:
+    from crease.functions.text import sql_strip
+
+    return f"""
+WITH {parse.ball_ctes()},
+names AS (
+  SELECT unnest([batsman, bowler]) AS name FROM delivery_store
+  UNION ALL SELECT unnest([batsman, bowler]) FROM typed_balls
+),
+uses AS (
+  SELECT name, count(*) AS uses FROM names
+  WHERE name IS NOT NULL AND {sql_strip('name')} <> '' GROUP BY name
+)
+SELECT nfc_normalize(name) AS canonical, list_sort(list(name)) AS forms, CAST(sum(uses) AS BIGINT) AS uses
+FROM uses GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
+NAME_FORM_VARIANTS_SQL = _name_form_variants_sql()

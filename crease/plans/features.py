@@ -122,3 +122,22 @@ def validate_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | N
     out = out_dir or storage.new_run_dir(spark, "validate")
     build_feature_tables(spark, data_dir, out)
     return validate_stored_features(spark, out)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the views ``delivery_store`` and ``match_store``.
+
+_MF = f"({features.match_features_sql()})"
+_IF = f"({features.innings_features_sql()})"
+_PF = f"({features.player_features_sql()})"
+
+VALIDATE_MATCH_FEATURES_SQL = quality.validate_match_features_sql(_MF)
+VALIDATE_INNINGS_FEATURES_SQL = quality.validate_innings_features_sql(_IF)
+VALIDATE_PLAYER_FEATURES_SQL = quality.validate_player_features_sql(_PF)
+VALIDATE_FEATURE_TABLES_SQL = quality.validate_all_sql(_MF, _IF, _PF)
+
+BUILD_FEATURE_TABLES_SQL = f"""
+SELECT 'match_features' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {_MF} a
+UNION ALL SELECT 'innings_features', CAST(count(*) AS BIGINT) FROM {_IF} b
+UNION ALL SELECT 'player_features', CAST(count(*) AS BIGINT) FROM {_PF} c
+"""

@@ -193,3 +193,30 @@ def count_rows(spark: SparkSession, named_paths: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the view ``match_files``.
+
+
+def _table_row_counts_sql() -> str:
+    from crease.operators.features import (
+        innings_features_sql,
+        match_features_sql,
+        matches_table_sql,
+        player_features_sql,
+    )
+    from crease.operators.parse import INGEST_DELIVERIES_SQL
+
+    d = f"({INGEST_DELIVERIES_SQL})"
+    m = f"({matches_table_sql(d)})"
+    return f"""
+SELECT 'deliveries' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {d} a
+UNION ALL SELECT 'matches', CAST(count(*) AS BIGINT) FROM {m} b
+UNION ALL SELECT 'match_features', CAST(count(*) AS BIGINT) FROM ({match_features_sql(d, m)}) c
+UNION ALL SELECT 'innings_features', CAST(count(*) AS BIGINT) FROM ({innings_features_sql(d)}) e
+UNION ALL SELECT 'player_features', CAST(count(*) AS BIGINT) FROM ({player_features_sql(d)}) f
+"""
+
+
+TABLE_ROW_COUNTS_SQL = _table_row_counts_sql()

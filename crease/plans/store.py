@@ -181,3 +181,64 @@ def full_features_of(spark: SparkSession, deliveries: DataFrame, matches: DataFr
         "innings_features": features.innings_features(deliveries),
         "player_features": features.player_features(deliveries),
     }
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the views ``match_files``, ``delivery_store`` and
+# ``match_store``.
+
+
+def _merged_sql() -> tuple[str, str, str]:
+    from crease.operators.features import matches_table_sql
+    from crease.operators.parse import INGEST_DELIVERIES_SQL
+
+    new = f"({INGEST_DELIVERIES_SQL})"
+    deliveries = f"""(SELECT * FROM {new} n
+  UNION ALL SELECT * FROM delivery_store WHERE match_id NOT IN (SELECT match_id FROM {new} n2))"""
+    new_matches = f"({matches_table_sql(new)})"
+    matches = f"""(SELECT * FROM {new_matches} nm
+  UNION ALL SELECT * FROM match_store WHERE match_id NOT IN (SELECT match_id FROM {new_matches} nm2))"""
+    return new, deliveries, matches
+
+
+def _correction_changes_sql() -> str:
+    new, _, _ = _merged_sql()
+
+    def totals(src: str, side: str) -> str:
+        return f"""(SELECT match_id, CAST(sum(runs) AS BIGINT) AS {side}_runs,
+                CAST(sum(wicket) AS BIGINT) AS {side}_wickets, CAST(count(*) AS BIGINT) AS {side}_balls
+         FROM {src} x WHERE innings > 0 GROUP BY match_id)"""
+
+    return f"""
+SELECT b.match_id,
+       coalesce(s.stored_runs, 0) AS stored_runs, coalesce(n.new_runs, 0) AS new_runs,
+       coalesce(s.stored_wickets, 0) AS stored_wickets, coalesce(n.new_wickets, 0) AS new_wickets,
+       coalesce(s.stored_balls, 0) AS stored_balls, coalesce(n.new_balls, 0) AS new_balls,
+       coalesce(s.stored_runs, 0) <> coalesce(n.new_runs, 0)
+         OR coalesce(s.stored_wickets, 0) <> coalesce(n.new_wickets, 0)
+         OR coalesce(s.stored_balls, 0) <> coalesce(n.new_balls, 0) AS changed
+FROM (SELECT DISTINCT match_id FROM delivery_store
+      INTERSECT SELECT DISTINCT match_id FROM {new} nn) b
+LEFT JOIN {totals('delivery_store', 'stored')} s ON s.match_id = b.match_id
+LEFT JOIN {totals(new, 'new')} n ON n.match_id = b.match_id
+"""
+
+
+def _refresh_sqls() -> dict[str, str]:
+    from crease.operators.features import innings_features_sql, match_features_sql
+
+    _, deliveries, matches = _merged_sql()
+    return {
+        "upsert_delivery_store": f"SELECT * FROM {deliveries} u",
+        "upsert_match_store": f"SELECT * FROM {matches} u",
+        "end_to_end_refresh": match_features_sql(deliveries, matches),
+        "incremental_feature_refresh": innings_features_sql(deliveries),
+    }
+
+
+_REFRESH = _refresh_sqls()
+UPSERT_DELIVERY_STORE_SQL = _REFRESH["upsert_delivery_store"]
+UPSERT_MATCH_STORE_SQL = _REFRESH["upsert_match_store"]
+END_TO_END_REFRESH_SQL = _REFRESH["end_to_end_refresh"]
+INCREMENTAL_FEATURE_REFRESH_SQL = _REFRESH["incremental_feature_refresh"]
+CORRECTION_CHANGES_SQL = _correction_changes_sql()

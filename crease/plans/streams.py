@@ -45,3 +45,27 @@ def stream_dedup_files(spark: SparkSession, data_dir: str, state_dir: str | None
     state = state_dir or storage.new_run_dir(spark, "dedup-stream")
     landing.dedup_files(_stream(spark, data_dir), state).awaitTermination()
     return storage.read_back(spark, f"{state.rstrip('/')}/files")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the view ``match_files``: the batch results each
+# stream must reach.
+
+
+def _stream_sqls() -> dict[str, str]:
+    from crease.operators.landing import ARRIVALS_PER_HOUR_SQL, STREAM_DEDUP_FILES_SQL
+    from crease.operators.parse import INGEST_DELIVERIES_SQL, INNINGS_RUN_RATE_SQL
+
+    return {
+        "incremental_ingest_stream": INGEST_DELIVERIES_SQL,
+        "live_innings_scoreboard": INNINGS_RUN_RATE_SQL,
+        "arrivals_per_hour": ARRIVALS_PER_HOUR_SQL,
+        "stream_dedup_files": STREAM_DEDUP_FILES_SQL,
+    }
+
+
+_STREAMS = _stream_sqls()
+INCREMENTAL_INGEST_STREAM_SQL = _STREAMS["incremental_ingest_stream"]
+LIVE_INNINGS_SCOREBOARD_SQL = _STREAMS["live_innings_scoreboard"]
+ARRIVALS_PER_HOUR_SQL = _STREAMS["arrivals_per_hour"]
+STREAM_DEDUP_FILES_SQL = _STREAMS["stream_dedup_files"]
