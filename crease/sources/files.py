@@ -15,24 +15,61 @@ from pyspark.sql import functions as F
 from crease.schemas import MATCH_FILE_COLUMNS
 
 
-def read_landing_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, recursive: bool = True, include_empty: bool = True
+) -> DataFrame:
     """Read every ``*.csv`` under ``folder`` as landed match files.
 
     Names starting with ``_`` or ``.`` are skipped by Spark's file listing. The
-    ``path`` column is the absolute file URI.
+    ``path`` column is the file URI. Spark's ``binaryFile`` source yields no row
+    for a zero-byte file (it has no input split); with ``include_empty`` such
+    files are added as rows of length 0, so their matches still get a
+    placeholder. They are found by comparing Spark's own listing of the folder
+    with the paths read, and only their landing times are looked up.
     """
-    df = (
+    raw = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", str(recursive).lower())
         .load(folder)
     )
-    return df.select(
+    files = raw.select(
         F.col("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length"),
         F.col("content"),
     )
+    if not include_empty:
+        return files
+    return files.unionByName(_unread_files(spark, raw.inputFiles(), files))
+
+
+def _unread_files(spark: SparkSession, listed: list[str], files: DataFrame) -> DataFrame:
+    """Listed files that produced no row (zero bytes), as empty landed-file rows."""
+    uris = spark.createDataFrame([(u,) for u in listed], "uri STRING")
+    # Listed names are URI-encoded; url_decode would turn '+' into a space.
+    decoded = F.url_decode(F.regexp_replace("uri", r"\+", "%2B"))
+    as_path = F.regexp_replace(decoded, r"^file:///", "file:/")
+    missing = (
+        uris.select("uri", as_path.alias("path"))
+        .join(files.select("path"), "path", "left_anti")
+        .collect()
+    )
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    rows = []
+    for row in missing:
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(row["uri"]))
+        status = hpath.getFileSystem(conf).getFileStatus(hpath)
+        if status.getLen() == 0:
+            rows.append((row["path"], status.getModificationTime()))
+    empty = spark.createDataFrame(rows, "path STRING, millis BIGINT")
+    return empty.select(
+        "path",
+        F.timestamp_millis("millis").cast("timestamp_ntz").alias("modified_at"),
+        F.lit(0).cast("long").alias("length"),
+        F.lit(b"").cast("binary").alias("content"),
+    )
 
 
 def match_id_of(path: Column | str) -> Column:

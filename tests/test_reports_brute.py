@@ -142,3 +142,23 @@ def test_approximate_reports_within_tolerance(spark, folder):
         assert abs(r.batters - b) <= 0.05 * b and abs(r.bowlers - w) <= 0.05 * w
     totals = scoring.approx_innings_total_quantiles(d).collect()
     assert all(t.p50 <= t.p90 for t in totals)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quantiles_within_rank_tolerance(spark, folder):
+    from crease.operators import features
+
+    d = tables.delivery_store(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    venues = {r.match_id: r.venue for r in features.matches_table(d).collect() if r.venue is not None}
+    totals = {}
+    for r in features.innings_features(d).filter("innings IN (1, 2)").collect():
+        if r.match_id in venues:
+            totals.setdefault(venues[r.match_id], []).append(r.runs)
+    for r in scoring.approx_innings_total_quantiles(d).collect():
+        vals = sorted(totals[r.venue])
+        assert r.innings == len(vals)
+        slack = max(1, math.ceil(0.01 * len(vals)))
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack
