@@ -21,6 +21,21 @@ from crease.schemas import (
 )
 
 
+def order_outputs(table: DataFrame, name: str) -> DataFrame:
+    """Sort a produced table the way its consumers expect.
+
+    Players ascend by name; matches by match id; innings by match id and
+    innings; match features by match id. Strings compare by code point.
+    """
+    keys = {
+        "player_features": ["player"],
+        "matches": ["match_id"],
+        "match_features": ["match_id"],
+        "innings_features": ["match_id", "innings"],
+    }
+    return table.orderBy(*keys[name])
+
+
 def filter_in_play(deliveries: DataFrame) -> DataFrame:
     """Rows that count as play: innings above zero (placeholders and unreadable innings go)."""
     return deliveries.filter(F.col("innings") > 0)

@@ -307,13 +307,21 @@ def parse_files(files_with_records: DataFrame, corrected: bool = False, keep: tu
         F.coalesce(F.col("_dls_seq") < seq, F.lit(False)).alias("is_dls"),
         "is_super_over",
         b.isNull().alias("is_abandoned"),
+        seq.alias("_seq"),
         *keep,
-    ).select(*PARSED_COLUMNS, *keep)
+    ).select(*PARSED_COLUMNS, *keep, "_seq")
 
 
-def parse_matches(files: DataFrame, corrected: bool = False) -> DataFrame:
-    """Parse the current version of every match file into the parsed table."""
-    return parse_files(with_records(current_files(files)), corrected)
+def parse_matches(files: DataFrame, corrected: bool = False, ordered: bool = False) -> DataFrame:
+    """Parse the current version of every match file into the parsed table.
+
+    ``ordered`` sorts rows by match id, then record order within the file
+    (a range-partitioned sort); otherwise row order is unspecified.
+    """
+    parsed = parse_files(with_records(current_files(files)), corrected)
+    if ordered:
+        parsed = parsed.orderBy("match_id", "_seq")
+    return parsed.drop("_seq")
 
 
 def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -345,9 +353,9 @@ def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     ).select(*DELIVERY_COLUMNS, *keep)
 
 
-def ingest_deliveries(files: DataFrame, corrected: bool = False) -> DataFrame:
+def ingest_deliveries(files: DataFrame, corrected: bool = False, ordered: bool = False) -> DataFrame:
     """Deliveries of the current version of every landed match file."""
-    return normalize_deliveries(parse_matches(files, corrected))
+    return normalize_deliveries(parse_matches(files, corrected, ordered))
 
 
 def metadata_as_of(files: DataFrame) -> DataFrame:

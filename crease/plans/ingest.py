@@ -29,19 +29,26 @@ class IngestOutput:
     matches_rows: int
 
 
-def ingest(spark: SparkSession, files: DataFrame, out_dir: str, corrected: bool = False) -> IngestOutput:
+def ingest(
+    spark: SparkSession, files: DataFrame, out_dir: str, corrected: bool = False, ordered: bool = False
+) -> IngestOutput:
     """Ingest landed files into ``<out_dir>/{deliveries,matches,rejects}``.
 
     Only the current version of each match id is parsed. ``corrected`` reads
     wickets from the dismissal-kind field alone and the rain rule from method
-    records alone. Matches are rolled up from the written deliveries, so the
-    file content is tokenized once for the deliveries and once for the rejects.
+    records alone. ``ordered`` stores deliveries by match id and file order and
+    matches by match id. Matches are rolled up from the written deliveries, so
+    the file content is tokenized once for the deliveries and once for the
+    rejects.
     """
     out = out_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in ("deliveries", "matches", "rejects")}
-    storage.write_table(parse.ingest_deliveries(files, corrected), paths["deliveries"])
+    storage.write_table(parse.ingest_deliveries(files, corrected, ordered), paths["deliveries"])
     deliveries = storage.read_back(spark, paths["deliveries"])
-    storage.write_table(features.matches_table(deliveries), paths["matches"])
+    matches = features.matches_table(deliveries)
+    if ordered:
+        matches = features.order_outputs(matches, "matches")
+    storage.write_table(matches, paths["matches"])
     storage.write_table(records.reject_bad_records(files), paths["rejects"])
     return IngestOutput(
         deliveries=paths["deliveries"],

@@ -50,7 +50,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, corrected: boo
     where = f"batch_id={batch_id}"
     deliveries_path = f"{_log(state_dir, 'deliveries')}/{where}"
     storage.write_table(
-        normalize_deliveries(parse_files(parsed, corrected, keep=keep), keep=keep).drop("batch_id"),
+        normalize_deliveries(parse_files(parsed, corrected, keep=keep).drop("_seq"), keep=keep).drop(
+            "batch_id"
+        ),
         deliveries_path,
     )
     written = storage.read_back(spark, deliveries_path).withColumn("batch_id", F.lit(batch_id).cast("long"))
