@@ -23,7 +23,7 @@ from crease.functions.values import (
     sql_lenient_int,
     sql_split_over_ball,
 )
-from crease.operators.records import files_prelude, is_info, valid_balls, with_records
+from crease.operators.records import files_prelude, is_info, is_short_ball, valid_balls, with_records
 from crease.schemas import DELIVERY_COLUMNS, PARSED_COLUMNS
 from crease.sources.files import current_files
 
@@ -267,7 +267,12 @@ def runs_and_wicket(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- parsed table
 
 
-def parse_files(files_with_records: DataFrame, corrected: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_files(
+    files_with_records: DataFrame,
+    corrected: bool = False,
+    keep: tuple[str, ...] = (),
+    with_short: bool = False,
+) -> DataFrame:
     """The 15-column parsed table of files that already carry ``records``.
 
     One row per valid ball record, or one placeholder per file without one.
@@ -275,41 +280,62 @@ def parse_files(files_with_records: DataFrame, corrected: bool = False, keep: tu
     record; a placeholder gets the values at the end of its file.
     ``corrected`` reads the dismissal kind from field 14 alone and the rain
     rule from method records alone. ``keep`` names file columns carried onto
-    every row after the parsed columns.
+    every row after the parsed columns, followed by ``_seq`` (the record's
+    position; the file's end for a placeholder).
+
+    ``with_short`` also emits one row per ball record too short to count as
+    play, marked by ``_short`` with its field count in ``_n_fields``, so one
+    pass over the content serves both the deliveries and the rejects.
     """
     with_entries = files_with_records.withColumn("_info", info_entries(F.col("records")))
     info = F.col("_info")
     balls = valid_balls(F.col("records"))
+    placeholder = F.array(
+        F.struct(
+            F.lit(None).cast("bigint").alias("seq"),
+            F.lit(None).cast("array<string>").alias("fields"),
+            F.lit(False).alias("short"),
+        )
+    )
+    play = F.when(F.size(balls) == 0, placeholder).otherwise(
+        F.transform(balls, lambda r: r.withField("short", F.lit(False)))
+    )
+    if with_short:
+        short = F.transform(F.filter(F.col("records"), is_short_ball), lambda r: r.withField("short", F.lit(True)))
+        play = F.concat(play, short)
     per_file = with_entries.select(
         "match_id",
         *keep,
-        balls.alias("_balls"),
+        play.alias("_rows"),
         key_events(info, "venue").alias("_venue"),
         key_events(info, "date").alias("_date"),
         key_events(info, "method").alias("_method"),
         rain_rule_seq(info, corrected).alias("_dls_seq"),
-        F.exists(balls, lambda b: lenient_int(F.get(b["fields"], B.INNINGS)) > 2).alias(
+        F.exists(balls, lambda r: lenient_int(F.get(r["fields"], B.INNINGS)) > 2).alias(
             "is_super_over"
         ),
     )
-    rows = per_file.select("*", F.explode_outer("_balls").alias("_b")).drop("_balls")
+    rows = per_file.select("*", F.explode("_rows").alias("_b")).drop("_rows")
     b = F.col("_b")
+    is_placeholder = b["seq"].isNull()
     seq = F.coalesce(b["seq"], F.lit(END_OF_FILE))
     fields = b["fields"]
     kind = B.dismissal_kind_corrected(fields) if corrected else B.dismissal_kind(fields)
+    extra = [b["short"].alias("_short"), F.size(fields).alias("_n_fields")] if with_short else []
     return rows.select(
         "match_id",
         *ball_columns(b, with_non_striker=False),
-        F.when(b.isNull(), F.lit("")).otherwise(kind).alias("dismissal_kind"),
+        F.when(is_placeholder, F.lit("")).otherwise(kind).alias("dismissal_kind"),
         last_before(F.col("_venue"), seq).alias("venue"),
         lenient_date(last_before(F.col("_date"), seq)).alias("date"),
         last_before(F.col("_method"), seq).alias("method"),
         F.coalesce(F.col("_dls_seq") < seq, F.lit(False)).alias("is_dls"),
         "is_super_over",
-        b.isNull().alias("is_abandoned"),
+        is_placeholder.alias("is_abandoned"),
         seq.alias("_seq"),
         *keep,
-    ).select(*PARSED_COLUMNS, *keep, "_seq")
+        *extra,
+    ).select(*PARSED_COLUMNS, *keep, "_seq", *[c for c in ("_short", "_n_fields") if with_short])
 
 
 def parse_matches(files: DataFrame, corrected: bool = False, ordered: bool = False) -> DataFrame:

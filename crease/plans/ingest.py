@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import storage
 from crease.operators import features, parse, records
+from crease.operators.records import with_records
 from crease.sources import tables
+from crease.sources.files import current_files, is_utf8
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,49 @@ def ingest(
     Only the current version of each match id is parsed. ``corrected`` reads
     wickets from the dismissal-kind field alone and the rain rule from method
     records alone. ``ordered`` stores deliveries by match id and file order and
-    matches by match id. Matches are rolled up from the written deliveries, so
-    the file content is tokenized once for the deliveries and once for the
-    rejects.
+    matches by match id.
+
+    Content is tokenized once: the parser emits delivery rows and short-record
+    reject rows together, that parsed table (about a tenth of the content's
+    size) is kept with ``persist`` while both are written, and the matches are
+    rolled up from the written deliveries.
     """
     out = out_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in ("deliveries", "matches", "rejects")}
-    storage.write_table(parse.ingest_deliveries(files, corrected, ordered), paths["deliveries"])
+    current = with_records(current_files(files)).withColumn("_utf8", is_utf8("content"))
+    parsed = parse.parse_files(current, corrected, keep=("_utf8",), with_short=True).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        play = parsed.filter(~F.col("_short"))
+        if ordered:
+            play = play.orderBy("match_id", "_seq")
+        storage.write_table(parse.normalize_deliveries(play), paths["deliveries"])
+        short = parsed.filter(F.col("_short")).select(
+            "match_id",
+            F.col("_seq").alias("seq"),
+            F.col("_n_fields").alias("n_fields"),
+            F.lit("short_ball_record").alias("reason"),
+        )
+        undecodable = (
+            parsed.filter(~F.col("_utf8"))
+            .select("match_id")
+            .distinct()
+            .select(
+                "match_id",
+                F.lit(None).cast("long").alias("seq"),
+                F.lit(None).cast("int").alias("n_fields"),
+                F.lit("invalid_utf8").alias("reason"),
+            )
+        )
+        storage.write_table(short.unionByName(undecodable), paths["rejects"])
+    finally:
+        parsed.unpersist()
     deliveries = storage.read_back(spark, paths["deliveries"])
     matches = features.matches_table(deliveries)
     if ordered:
         matches = features.order_outputs(matches, "matches")
     storage.write_table(matches, paths["matches"])
-    storage.write_table(records.reject_bad_records(files), paths["rejects"])
     return IngestOutput(
         deliveries=paths["deliveries"],
         matches=paths["matches"],
