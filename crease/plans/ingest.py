@@ -111,10 +111,18 @@ def latest_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(_files(spark, data_dir))
 
 
-def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every landed path that cannot be ingested cleanly, with its reasons, to a
+    ``quarantine`` table of its own and return it as stored.
+
+    The files stay in the ingest: a file without a valid ball still gets its
+    abandoned-match placeholder there.
+    """
     from crease.operators.landing import quarantine_bad_files as quarantine
 
-    return quarantine(_files(spark, data_dir))
+    path = f"{(out_dir or storage.new_run_dir(spark, 'quarantine')).rstrip('/')}/quarantine"
+    storage.write_table(quarantine(_files(spark, data_dir)), path)
+    return storage.read_back(spark, path)
 
 
 def tokenize_records(spark: SparkSession, data_dir: str) -> DataFrame:
