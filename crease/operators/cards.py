@@ -108,19 +108,39 @@ def batting_strike_rate(balls: DataFrame) -> DataFrame:
 
 
 def innings_scorecard(balls: DataFrame) -> DataFrame:
-    """The batting card of every innings: runs, balls, boundaries and how out."""
+    """The batting card of every innings: runs, balls, boundaries and how out.
+
+    Each ball counts once for its striker's card and, when it ends an innings
+    of a batter (striker or not), once for that batter's dismissal, so one
+    grouping per (match, innings, name) builds the whole card without a join.
+    """
     play = in_play(balls)
-    card = (
-        play.filter(F.col("batsman") != "")
-        .groupBy("match_id", "innings", "batsman")
-        .agg(*_batting_measures())
-    )
-    outs = (
-        play.filter((F.col("kind_corrected") != "") & (F.col("player_out") != ""))
-        .groupBy("match_id", "innings", F.col("player_out").alias("batsman"))
-        .agg(F.min_by("kind_corrected", "seq").alias("how_out"))
+    out_here = (F.col("kind_corrected") != "") & (F.col("player_out") != "")
+    roles = play.select(
+        "match_id",
+        "innings",
+        "seq",
+        "runs_off_bat",
+        "wides",
+        "kind_corrected",
+        F.explode(
+            F.array(
+                F.struct(F.col("batsman").alias("name"), F.lit(True).alias("bat")),
+                F.when(out_here, F.struct(F.col("player_out").alias("name"), F.lit(False).alias("bat"))),
+            )
+        ).alias("role"),
+    ).filter(F.col("role").isNotNull() & (F.col("role.name") != ""))
+    bat = F.col("role.bat")
+    r = F.when(bat, F.col("runs_off_bat"))
+    card = roles.groupBy("match_id", "innings", F.col("role.name").alias("batsman")).agg(
+        F.sum(r).cast("long").alias("runs"),
+        F.count_if(bat & (F.col("wides") == 0)).alias("balls"),
+        F.count_if(bat & (F.col("runs_off_bat") == 4)).alias("fours"),
+        F.count_if(bat & (F.col("runs_off_bat") == 6)).alias("sixes"),
+        F.min_by(F.when(~bat, F.col("kind_corrected")), F.when(~bat, F.col("seq"))).alias("how_out"),
+        F.count_if(bat).alias("_faced"),
     )
-    return card.join(outs, ["match_id", "innings", "batsman"], "left").select(
+    return card.filter(F.col("_faced") > 0).select(
         "match_id", "innings", "batsman", "runs", "balls", "fours", "sixes", "how_out"
     )
 

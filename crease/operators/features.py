@@ -53,22 +53,22 @@ def with_rates(df: DataFrame, runs: str = "runs") -> DataFrame:
     return df.withColumn("overs", overs("balls")).withColumn("run_rate", run_rate(runs, "overs"))
 
 
-def matches_table(deliveries: DataFrame) -> DataFrame:
+def matches_table(deliveries: DataFrame, *measures) -> DataFrame:
     """Roll deliveries up to one row per match.
 
     venue is the first non-blank value in (innings, over, ball) order (ties to
     the least value), returned untrimmed; date is the first non-null date in
-    the same order; each flag is true if it is true on any row.
+    the same order; each flag is true if it is true on any row. Extra
+    aggregate ``measures`` are computed in the same grouping and appended.
     """
     order = ["innings", "over", "ball"]
     first_venue = F.min(F.when(non_blank("venue"), F.struct(*order, "venue")))
     first_date = F.min(F.when(F.col("date").isNotNull(), F.struct(*order, "date")))
     flags = [F.max(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in FLAG_COLUMNS]
-    return (
-        deliveries.groupBy("match_id")
-        .agg(first_venue["venue"].alias("venue"), first_date["date"].alias("date"), *flags)
-        .select(*MATCH_COLUMNS)
+    names = deliveries.groupBy("match_id").agg(
+        first_venue["venue"].alias("venue"), first_date["date"].alias("date"), *flags, *measures
     )
+    return names.select(*MATCH_COLUMNS, *names.columns[len(MATCH_COLUMNS):])
 
 
 def match_totals(deliveries: DataFrame) -> DataFrame:

@@ -108,19 +108,17 @@ def season_batting_leaders(deliveries: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def first_innings_runs(deliveries: DataFrame) -> DataFrame:
-    return (
-        deliveries.filter(F.col("innings") == 1)
-        .groupBy("match_id")
-        .agg(F.sum("runs").cast("long").alias("first_runs"))
-    )
-
-
 def venue_scoring_profile(deliveries: DataFrame) -> DataFrame:
-    """Per venue as written: matches hosted and first-innings totals there."""
-    venues = matches_table(deliveries).filter(F.col("venue").isNotNull()).select("match_id", "venue")
-    joined = venues.join(first_innings_runs(deliveries), "match_id", "left")
-    return joined.groupBy("venue").agg(
+    """Per venue as written: matches hosted and first-innings totals there.
+
+    A match's venue and its innings-1 total come from one grouping by match.
+    """
+    first = F.col("innings") == 1
+    per_match = matches_table(
+        deliveries,
+        F.sum(F.when(first, F.col("runs"))).cast("long").alias("first_runs"),
+    ).filter(F.col("venue").isNotNull())
+    return per_match.groupBy("venue").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count("first_runs").alias("first_innings"),
         F.avg("first_runs").alias("avg_first_innings_runs"),
@@ -129,26 +127,25 @@ def venue_scoring_profile(deliveries: DataFrame) -> DataFrame:
 
 
 def season_summary(deliveries: DataFrame) -> DataFrame:
-    """Per season: matches, special matches, deliveries, runs and wickets."""
-    matches = matches_table(deliveries).filter(F.col("date").isNotNull())
-    play = (
-        filter_in_play(deliveries)
-        .groupBy("match_id")
-        .agg(
-            F.count(F.lit(1)).alias("_deliveries"),
-            F.sum("runs").alias("_runs"),
-            F.sum("wicket").alias("_wickets"),
-        )
-    )
-    joined = matches.join(play, "match_id", "left")
-    return joined.groupBy(F.year("date").alias("season")).agg(
+    """Per season: matches, special matches, deliveries, runs and wickets.
+
+    Each match's date, flags and play totals come from one grouping by match.
+    """
+    live = F.col("innings") > 0
+    per_match = matches_table(
+        deliveries,
+        F.count_if(live).alias("_deliveries"),
+        F.sum(F.when(live, F.col("runs")).otherwise(0)).alias("_runs"),
+        F.sum(F.when(live, F.col("wicket")).otherwise(0)).alias("_wickets"),
+    ).filter(F.col("date").isNotNull())
+    return per_match.groupBy(F.year("date").alias("season")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if("is_abandoned").alias("abandoned"),
         F.count_if("is_super_over").alias("super_over"),
         F.count_if("is_dls").alias("dls"),
-        F.coalesce(F.sum("_deliveries"), F.lit(0)).cast("long").alias("deliveries"),
-        F.coalesce(F.sum("_runs"), F.lit(0)).cast("long").alias("runs"),
-        F.coalesce(F.sum("_wickets"), F.lit(0)).cast("long").alias("wickets"),
+        F.sum("_deliveries").cast("long").alias("deliveries"),
+        F.sum("_runs").cast("long").alias("runs"),
+        F.sum("_wickets").cast("long").alias("wickets"),
     )
 
 

@@ -67,7 +67,11 @@ def store_quality_summary(stored: DataFrame, matches: DataFrame) -> DataFrame:
     on all columns), then the per-match counts are joined with the match ids
     of the matches table and summed, so no step needs all rows in one task.
     """
-    rows_by_value = stored.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows are nearly all distinct, so partial aggregation saves nothing here;
+    # hashing once on match_id serves both groupings below.
+    rows_by_value = (
+        stored.repartition("match_id").groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    )
     w = F.col("_n")
     per_match = rows_by_value.groupBy("match_id").agg(
         F.sum(w).alias("rows"),
