@@ -290,23 +290,10 @@ def parse_files(
     with_entries = files_with_records.withColumn("_info", info_entries(F.col("records")))
     info = F.col("_info")
     balls = valid_balls(F.col("records"))
-    placeholder = F.array(
-        F.struct(
-            F.lit(None).cast("bigint").alias("seq"),
-            F.lit(None).cast("array<string>").alias("fields"),
-            F.lit(False).alias("short"),
-        )
-    )
-    play = F.when(F.size(balls) == 0, placeholder).otherwise(
-        F.transform(balls, lambda r: r.withField("short", F.lit(False)))
-    )
-    if with_short:
-        short = F.transform(F.filter(F.col("records"), is_short_ball), lambda r: r.withField("short", F.lit(True)))
-        play = F.concat(play, short)
     per_file = with_entries.select(
         "match_id",
         *keep,
-        play.alias("_rows"),
+        balls.alias("_balls"),
         key_events(info, "venue").alias("_venue"),
         key_events(info, "date").alias("_date"),
         key_events(info, "method").alias("_method"),
@@ -314,14 +301,24 @@ def parse_files(
         F.exists(balls, lambda r: lenient_int(F.get(r["fields"], B.INNINGS)) > 2).alias(
             "is_super_over"
         ),
+        *([F.filter(F.col("records"), is_short_ball).alias("_short_balls")] if with_short else []),
     )
-    rows = per_file.select("*", F.explode("_rows").alias("_b")).drop("_rows")
+    if with_short:
+        # A null element stands for the placeholder of a file without valid balls;
+        # short records are told apart by their own field count.
+        none = F.array(F.lit(None).cast("struct<seq:bigint,fields:array<string>>"))
+        play = F.when(F.size("_balls") == 0, none).otherwise(F.col("_balls"))
+        play = F.concat(play, F.col("_short_balls"))
+        rows = per_file.select("*", F.explode(play).alias("_b")).drop("_balls", "_short_balls")
+    else:
+        rows = per_file.select("*", F.explode_outer("_balls").alias("_b")).drop("_balls")
     b = F.col("_b")
-    is_placeholder = b["seq"].isNull()
+    is_placeholder = b.isNull()
     seq = F.coalesce(b["seq"], F.lit(END_OF_FILE))
     fields = b["fields"]
     kind = B.dismissal_kind_corrected(fields) if corrected else B.dismissal_kind(fields)
-    extra = [b["short"].alias("_short"), F.size(fields).alias("_n_fields")] if with_short else []
+    short_flag = F.coalesce(F.size(fields) < B.MIN_BALL_FIELDS, F.lit(False))
+    extra = [short_flag.alias("_short"), F.size(fields).alias("_n_fields")] if with_short else []
     return rows.select(
         "match_id",
         *ball_columns(b, with_non_striker=False),
