@@ -44,13 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str) -> str:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
+def replace_table(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
+) -> str:
     """Replace the table at ``path`` with ``df`` without readers seeing a partial table.
 
     ``df`` may read the table it replaces: it is written in full to a staging
@@ -59,7 +64,7 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
     """
     tag = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.staging-{tag}"
-    write_table(df, staging)
+    write_table(df, staging, partition_by)
     fs, target, jvm = _fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{tag}")

@@ -12,7 +12,8 @@ nothing, whatever the batch split.
 
 Appending per-version rows keeps each batch's work proportional to the batch,
 never to the whole history. Within a batch only the newest version of each
-match id is parsed.
+match id is parsed, and :func:`compact` rewrites the log to current versions
+only, so it stays the size of the current tables.
 """
 
 from __future__ import annotations
@@ -96,6 +97,30 @@ def scoreboard(spark: SparkSession, state_dir: str) -> DataFrame:
     return _current(spark, state_dir, "innings").select(*INNINGS_FEATURE_COLUMNS)
 
 
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Rewrite each part of the version log to the rows of current versions only.
+
+    Run it while the stream is stopped. The per-batch folder layout is kept,
+    so later batches and reads work as before; superseded versions are gone,
+    which bounds the log by the size of the current tables.
+    """
+    for part in ("deliveries", "innings", "matches", "rejects"):
+        if part == "rejects":
+            current = _current_rejects(spark, state_dir, spark.read.parquet(_log(state_dir, part)))
+        else:
+            current = _current(spark, state_dir, part)
+        storage.replace_table(spark, current, _log(state_dir, part), partition_by=("batch_id",))
+
+
+def _current_rejects(spark: SparkSession, state_dir: str, log: DataFrame) -> DataFrame:
+    """Reject rows of the batches that hold each match's current version."""
+    newest = spark.read.parquet(_log(state_dir, "deliveries")).groupBy("match_id").agg(
+        F.max(F.struct(*VERSION_COLUMNS)).alias("_v")
+    )
+    keys = newest.select("match_id", F.col("_v.batch_id").alias("batch_id"))
+    return log.join(keys, ["match_id", "batch_id"], "left_semi")
+
+
 def incremental_ingest(
     files_stream: DataFrame,
     state_dir: str,

@@ -48,6 +48,12 @@ def test_ingest_stream_restart_equals_batch(spark, scratch):
     assert _bag(landing.current_deliveries(spark, state)) == _bag(want)
     assert _bag(landing.current_matches(spark, state)) == _bag(features.matches_table(want))
     assert _bag(landing.scoreboard(spark, state)) == _bag(features.innings_features(want))
+    # Compacting the log keeps the result and drops superseded versions.
+    before = spark.read.parquet(os.path.join(state, "log", "deliveries")).count()
+    landing.compact(spark, state)
+    after = spark.read.parquet(os.path.join(state, "log", "deliveries")).count()
+    assert after <= before
+    assert _bag(landing.current_deliveries(spark, state)) == _bag(want)
     # Re-listing every file again changes nothing.
     for n in names:
         os.link(os.path.join(landing_dir, n), os.path.join(landing_dir, "again-" + n))
