@@ -64,6 +64,15 @@ def key_events(info: Column, key: str) -> Column:
     )
 
 
+def date_events(info: Column) -> Column:
+    """Non-empty ``date`` values as ``array<struct<seq, value>>`` with each value read
+    by :func:`lenient_date` once, so balls look up a parsed date."""
+    return F.transform(
+        key_events(info, "date"),
+        lambda e: F.struct(e["seq"].alias("seq"), lenient_date(e["value"]).alias("value")),
+    )
+
+
 def last_before(events: Column, seq: Column) -> Column:
     """Value of the last event strictly before ``seq``; null if none."""
     return F.try_element_at(F.filter(events, lambda e: e["seq"] < seq), F.lit(-1))["value"]
@@ -295,7 +304,7 @@ def parse_files(
         *keep,
         balls.alias("_balls"),
         key_events(info, "venue").alias("_venue"),
-        key_events(info, "date").alias("_date"),
+        date_events(info).alias("_date"),
         key_events(info, "method").alias("_method"),
         rain_rule_seq(info, corrected).alias("_dls_seq"),
         F.exists(balls, lambda r: lenient_int(F.get(r["fields"], B.INNINGS)) > 2).alias(
@@ -324,7 +333,7 @@ def parse_files(
         *ball_columns(b, with_non_striker=False),
         F.when(is_placeholder, F.lit("")).otherwise(kind).alias("dismissal_kind"),
         last_before(F.col("_venue"), seq).alias("venue"),
-        lenient_date(last_before(F.col("_date"), seq)).alias("date"),
+        last_before(F.col("_date"), seq).alias("date"),
         last_before(F.col("_method"), seq).alias("method"),
         F.coalesce(F.col("_dls_seq") < seq, F.lit(False)).alias("is_dls"),
         "is_super_over",
@@ -389,7 +398,7 @@ def metadata_as_of(files: DataFrame) -> DataFrame:
         "match_id",
         valid_balls(F.col("records")).alias("_balls"),
         key_events(info, "venue").alias("_venue"),
-        key_events(info, "date").alias("_date"),
+        date_events(info).alias("_date"),
         key_events(info, "method").alias("_method"),
         rain_rule_seq(info).alias("_dls_seq"),
     )
@@ -399,7 +408,7 @@ def metadata_as_of(files: DataFrame) -> DataFrame:
         "match_id",
         seq.alias("seq"),
         last_before(F.col("_venue"), seq).alias("venue"),
-        lenient_date(last_before(F.col("_date"), seq)).alias("date"),
+        last_before(F.col("_date"), seq).alias("date"),
         last_before(F.col("_method"), seq).alias("method"),
         F.coalesce(F.col("_dls_seq") < seq, F.lit(False)).alias("is_dls"),
     )
