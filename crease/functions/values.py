@@ -28,8 +28,10 @@ def lenient_int(c: Column | str, default: int = 0) -> Column:
     ``default``.
     """
     s = strip(col_(c))
+    # Plain integer text (almost every field) casts directly to the same value;
+    # anything else is checked against the decimal syntax first.
     as_double = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.coalesce(as_double.try_cast("long"), F.lit(default).cast("long"))
+    return F.coalesce(s.try_cast("long"), as_double.try_cast("long"), F.lit(default).cast("long"))
 
 
 def split_over_ball(c: Column | str) -> Column:
