@@ -162,3 +162,21 @@ def test_quantiles_within_rank_tolerance(spark, folder):
             target = math.ceil(q * len(vals))
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_venue_spellings_group_drifted_names(spark):
+    # Made-up ground names with the kinds of drift the landing files show.
+    rows = [
+        ("m1", "Oak Park"), ("m2", "Oak Park"), ("m3", "Oak Park, Elmton"),
+        ("m4", "oak park (Elmton)"), ("m5", "  Oak  Park "), ("m6", "Birch Oval"), ("m6", "Birch Oval"),
+        ("m7", None), ("m8", "   "),
+    ]
+    df = spark.createDataFrame(rows, "match_id STRING, venue STRING")
+    got = {r.venue: (r.canonical, r.matches) for r in players.venue_spellings(df).collect()}
+    assert got == {
+        "Oak Park": ("Oak Park", 2),
+        "Oak Park, Elmton": ("Oak Park", 1),
+        "oak park (Elmton)": ("Oak Park", 1),
+        "  Oak  Park ": ("Oak Park", 1),
+        "Birch Oval": ("Birch Oval", 1),
+    }
