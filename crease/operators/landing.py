@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.operators.parse import file_metadata, info_entries
+from crease.functions.values import sql_lenient_date
+from crease.operators.parse import file_metadata, info_ctes, info_entries
 from crease.operators.records import is_short_ball, records_of, valid_balls
 from crease.sources.files import decoded_text, is_utf8, match_id_of, version_order
 
@@ -146,9 +147,6 @@ FROM listing GROUP BY match_id
 
 
 def _path_flags_sql() -> str:
-    from crease.functions.values import sql_lenient_date
-    from crease.operators.parse import info_ctes
-
     return f"""{info_ctes("paths")}, {_LISTING_SQL},
 flags AS (
   SELECT l.*, coalesce(c.has_ball, false) AS has_ball, coalesce(c.short_records, 0) AS short_records,

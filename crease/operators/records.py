@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.balls import MIN_BALL_FIELDS
-from crease.functions.text import record_type
-from crease.sources.files import current_files, decoded_text
+from crease.functions.text import record_type, sql_strip
+from crease.sources.files import current_files, decoded_text, is_utf8
 
 # A closed quoted section: opening quote, any text with doubled quotes, closing quote.
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -137,8 +137,6 @@ def reject_bad_records(files: DataFrame) -> DataFrame:
     A non-UTF-8 file is still parsed (bad bytes replaced); it is listed here so
     it can be re-sent.
     """
-    from crease.sources.files import is_utf8
-
     cur = with_records(current_files(files)).withColumn("_utf8", is_utf8("content"))
     cur = cur.select("match_id", "records", "_utf8")
     bad_files = cur.filter(~F.col("_utf8")).select(
@@ -169,8 +167,6 @@ _SQL_FIELD = f",((?:{_SQL_QUOTED})?[^,]*)"
 
 
 def files_prelude(scope: str = "current") -> str:
-    from crease.functions.text import sql_strip
-
     rank = (
         "QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY modified_at DESC, path DESC) = 1"
         if scope == "current"

@@ -25,13 +25,11 @@ def build_feature_tables_at(
     spark: SparkSession, deliveries: DataFrame, matches: DataFrame, out_dir: str
 ) -> DataFrame:
     """Build and store the three feature tables; return ``(table_name, rows)``."""
-    from crease.plans.ingest import count_rows
-
     paths = feature_paths(out_dir)
     storage.write_table(features.match_features(matches, deliveries), paths["match_features"])
     storage.write_table(features.innings_features(deliveries), paths["innings_features"])
     storage.write_table(features.player_features(deliveries), paths["player_features"])
-    return count_rows(spark, paths)
+    return storage.count_rows(spark, paths)
 
 
 def build_features_job(spark: SparkSession, processed_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import storage
-from crease.operators import features, parse, records
+from crease.operators import features, landing, parse, records
 from crease.operators.records import with_records
 from crease.sources import tables
+from crease.plans.features import build_feature_tables_at
 from crease.sources.files import current_files, is_utf8
 
 
@@ -100,15 +101,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_match_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crease.operators.landing import scan_match_files as scan
-
-    return scan(_files(spark, data_dir))
+    return landing.scan_match_files(_files(spark, data_dir))
 
 
 def latest_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from crease.operators.landing import latest_file_versions as latest
-
-    return latest(_files(spark, data_dir))
+    return landing.latest_file_versions(_files(spark, data_dir))
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,10 +115,8 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, out_dir: str | None
     The files stay in the ingest: a file without a valid ball still gets its
     abandoned-match placeholder there.
     """
-    from crease.operators.landing import quarantine_bad_files as quarantine
-
     path = f"{(out_dir or storage.new_run_dir(spark, 'quarantine')).rstrip('/')}/quarantine"
-    storage.write_table(quarantine(_files(spark, data_dir)), path)
+    storage.write_table(landing.quarantine_bad_files(_files(spark, data_dir)), path)
     return storage.read_back(spark, path)
 
 
@@ -218,52 +213,28 @@ def ingest_corrected(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def table_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Row counts of the two ingest tables and the three feature tables built from them."""
-    from crease.plans.features import build_feature_tables_at
-
     out = out_dir or storage.new_run_dir(spark, "row-counts")
     result = ingest(spark, _files(spark, data_dir), f"{out}/ingest")
     deliveries = storage.read_back(spark, result.deliveries)
     matches = storage.read_back(spark, result.matches)
     feature_counts = build_feature_tables_at(spark, deliveries, matches, f"{out}/features")
-    ingest_counts = count_rows(spark, {"deliveries": result.deliveries, "matches": result.matches})
+    ingest_counts = storage.count_rows(spark, {"deliveries": result.deliveries, "matches": result.matches})
     return ingest_counts.unionByName(feature_counts)
 
 
-def count_rows(spark: SparkSession, named_paths: dict[str, str]) -> DataFrame:
-    """``(table_name, rows)`` read back from each stored table."""
-    parts = [
-        storage.read_back(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows"
-        )
-        for name, p in named_paths.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement over the view ``match_files``.
 
 
 def _table_row_counts_sql() -> str:
-    from crease.operators.features import (
-        innings_features_sql,
-        match_features_sql,
-        matches_table_sql,
-        player_features_sql,
-    )
-    from crease.operators.parse import INGEST_DELIVERIES_SQL
-
-    d = f"({INGEST_DELIVERIES_SQL})"
-    m = f"({matches_table_sql(d)})"
+    d = f"({parse.INGEST_DELIVERIES_SQL})"
+    m = f"({features.matches_table_sql(d)})"
     return f"""
 SELECT 'deliveries' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {d} a
 UNION ALL SELECT 'matches', CAST(count(*) AS BIGINT) FROM {m} b
-UNION ALL SELECT 'match_features', CAST(count(*) AS BIGINT) FROM ({match_features_sql(d, m)}) c
-UNION ALL SELECT 'innings_features', CAST(count(*) AS BIGINT) FROM ({innings_features_sql(d)}) e
-UNION ALL SELECT 'player_features', CAST(count(*) AS BIGINT) FROM ({player_features_sql(d)}) f
+UNION ALL SELECT 'match_features', CAST(count(*) AS BIGINT) FROM ({features.match_features_sql(d, m)}) c
+UNION ALL SELECT 'innings_features', CAST(count(*) AS BIGINT) FROM ({features.innings_features_sql(d)}) e
+UNION ALL SELECT 'player_features', CAST(count(*) AS BIGINT) FROM ({features.player_features_sql(d)}) f
 """
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease import storage
-from crease.operators import features, refresh, store
+from crease.operators import features, parse, refresh, store
 from crease.plans.features import build_feature_tables_at, feature_paths, validate_stored_features
 from crease.plans.ingest import ingest
 from crease.sources import tables
@@ -97,10 +97,8 @@ def store_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versus newly landed totals of re-delivered archive matches."""
-    from crease.operators.parse import ingest_deliveries
-
     files = tables.match_files(spark, data_dir)
-    return store.correction_changes(ingest_deliveries(files), tables.delivery_store(spark, data_dir))
+    return store.correction_changes(parse.ingest_deliveries(files), tables.delivery_store(spark, data_dir))
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -189,13 +187,10 @@ def full_features_of(spark: SparkSession, deliveries: DataFrame, matches: DataFr
 
 
 def _merged_sql() -> tuple[str, str, str]:
-    from crease.operators.features import matches_table_sql
-    from crease.operators.parse import INGEST_DELIVERIES_SQL
-
-    new = f"({INGEST_DELIVERIES_SQL})"
+    new = f"({parse.INGEST_DELIVERIES_SQL})"
     deliveries = f"""(SELECT * FROM {new} n
   UNION ALL SELECT * FROM delivery_store WHERE match_id NOT IN (SELECT match_id FROM {new} n2))"""
-    new_matches = f"({matches_table_sql(new)})"
+    new_matches = f"({features.matches_table_sql(new)})"
     matches = f"""(SELECT * FROM {new_matches} nm
   UNION ALL SELECT * FROM match_store WHERE match_id NOT IN (SELECT match_id FROM {new_matches} nm2))"""
     return new, deliveries, matches
@@ -225,14 +220,12 @@ LEFT JOIN {totals(new, 'new')} n ON n.match_id = b.match_id
 
 
 def _refresh_sqls() -> dict[str, str]:
-    from crease.operators.features import innings_features_sql, match_features_sql
-
     _, deliveries, matches = _merged_sql()
     return {
         "upsert_delivery_store": f"SELECT * FROM {deliveries} u",
         "upsert_match_store": f"SELECT * FROM {matches} u",
-        "end_to_end_refresh": match_features_sql(deliveries, matches),
-        "incremental_feature_refresh": innings_features_sql(deliveries),
+        "end_to_end_refresh": features.match_features_sql(deliveries, matches),
+        "incremental_feature_refresh": features.innings_features_sql(deliveries),
     }
 
 

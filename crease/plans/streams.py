@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease import storage
+from crease.operators import landing as landing_ops
+from crease.operators import parse
 from crease.sources.tables import MATCH_FILES
 from crease.streaming import landing
 
@@ -53,14 +55,11 @@ def stream_dedup_files(spark: SparkSession, data_dir: str, state_dir: str | None
 
 
 def _stream_sqls() -> dict[str, str]:
-    from crease.operators.landing import ARRIVALS_PER_HOUR_SQL, STREAM_DEDUP_FILES_SQL
-    from crease.operators.parse import INGEST_DELIVERIES_SQL, INNINGS_RUN_RATE_SQL
-
     return {
-        "incremental_ingest_stream": INGEST_DELIVERIES_SQL,
-        "live_innings_scoreboard": INNINGS_RUN_RATE_SQL,
-        "arrivals_per_hour": ARRIVALS_PER_HOUR_SQL,
-        "stream_dedup_files": STREAM_DEDUP_FILES_SQL,
+        "incremental_ingest_stream": parse.INGEST_DELIVERIES_SQL,
+        "live_innings_scoreboard": parse.INNINGS_RUN_RATE_SQL,
+        "arrivals_per_hour": landing_ops.ARRIVALS_PER_HOUR_SQL,
+        "stream_dedup_files": landing_ops.STREAM_DEDUP_FILES_SQL,
     }
 
 
