@@ -114,3 +114,10 @@ def test_feature_job_round_trip(spark, scratch):
     )
     assert counts["match_features"] == result.matches_rows
     assert _bag(deliveries) == _bag(parse.ingest_deliveries(files))
+
+
+def test_balls_faced_equal_balls_bowled_without_blank_names(spark):
+    d = tables.delivery_store(spark, _data("sf0.01"))
+    named = d.filter((F.trim("batsman") != "") & (F.trim("bowler") != ""))
+    totals = features.player_features(named).agg(F.sum("balls_faced"), F.sum("balls_bowled")).first()
+    assert totals[0] == totals[1] == features.filter_in_play(named).count()
