@@ -3,11 +3,15 @@
     python -m crease ingest   <landing-folder> <processed-folder> [--corrected] [--ordered]
     python -m crease features <processed-folder> [--out <features-folder>]
     python -m crease validate <features-folder>
+    python -m crease refresh  <landing-folder> <stores-folder>
 
 ``ingest`` reads ``*.csv`` files under the landing folder and writes
 ``deliveries``, ``matches`` and ``rejects``; ``features`` writes the three
 feature tables (next to the input unless ``--out`` is given); ``validate``
-prints one PASS or FAIL line per feature table. Each prints row counts.
+prints one PASS or FAIL line per feature table; ``refresh`` ingests the landing
+folder, merges it into ``delivery_store`` and ``match_store`` under the stores
+folder in place, rebuilds the features there and validates them. Each prints
+row counts or check lines.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out")
     p = sub.add_parser("validate")
     p.add_argument("features")
+    p = sub.add_parser("refresh")
+    p.add_argument("landing")
+    p.add_argument("stores")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"crease-{args.job}").getOrCreate()
@@ -47,10 +54,15 @@ def main(argv: list[str] | None = None) -> int:
 
         for row in build_features_job(spark, args.processed, args.out).collect():
             print(f"{row['table_name']} rows: {row['rows']}")
-    else:
+    elif args.job == "validate":
         from crease.plans.features import validate_stored_features
 
         validate_stored_features(spark, args.features)
+    else:
+        from crease.plans.store import refresh_stores
+        from crease.sources.files import read_landing_folder
+
+        refresh_stores(spark, read_landing_folder(spark, args.landing), args.stores)
     return 0
 
 

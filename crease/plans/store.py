@@ -41,6 +41,35 @@ def merge_into_stores(
     return paths
 
 
+def refresh_stores(spark: SparkSession, files: DataFrame, stores_dir: str) -> DataFrame:
+    """Ingest ``files`` and update the stores under ``stores_dir`` in place.
+
+    ``stores_dir`` holds ``delivery_store`` and ``match_store``. The ingest
+    tables go to ``ingest/``; each store is replaced by its merge with the
+    ingest (staged, then swapped in); the feature tables are rebuilt under
+    ``features/`` and checked, and the report is stored as
+    ``validation_report``. Returns the report.
+    """
+    root = stores_dir.rstrip("/")
+    result = ingest(spark, files, f"{root}/ingest")
+    new_rows = storage.read_back(spark, result.deliveries)
+    new_matches = storage.read_back(spark, result.matches)
+    for name, merged in (
+        ("delivery_store", store.upsert_deliveries(new_rows, storage.read_back(spark, f"{root}/delivery_store"))),
+        ("match_store", store.upsert_matches(new_matches, storage.read_back(spark, f"{root}/match_store"))),
+    ):
+        storage.replace_table(spark, merged, f"{root}/{name}")
+    build_feature_tables_at(
+        spark,
+        storage.read_back(spark, f"{root}/delivery_store"),
+        storage.read_back(spark, f"{root}/match_store"),
+        f"{root}/features",
+    )
+    report = validate_stored_features(spark, f"{root}/features")
+    storage.write_table(report, f"{root}/validation_report")
+    return storage.read_back(spark, f"{root}/validation_report")
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         tables.match_files(spark, data_dir),

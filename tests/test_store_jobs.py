@@ -121,3 +121,26 @@ def test_balls_faced_equal_balls_bowled_without_blank_names(spark):
     named = d.filter((F.trim("batsman") != "") & (F.trim("bowler") != ""))
     totals = features.player_features(named).agg(F.sum("balls_faced"), F.sum("balls_bowled")).first()
     assert totals[0] == totals[1] == features.filter_in_play(named).count()
+
+
+def test_refresh_stores_in_place(spark, scratch):
+    import shutil
+
+    d = _data("odd")
+    stores = os.path.join(scratch, "stores")
+    os.makedirs(stores)
+    for name in ("delivery_store", "match_store"):
+        os.makedirs(os.path.join(stores, name))
+        shutil.copy(tables.table_path(d, name), os.path.join(stores, name, "part-0.parquet"))
+    files = tables.match_files(spark, d)
+    want = store.upsert_deliveries(parse.ingest_deliveries(files), tables.delivery_store(spark, d))
+    want_bag = _bag(want)
+    report = store_plans.refresh_stores(spark, files, stores).collect()
+    assert all(r.ok for r in report)
+    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store"))) == want_bag
+    # A second run with the same files leaves the stores as they are.
+    store_plans.refresh_stores(spark, files, stores)
+    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store"))) == want_bag
+    assert sorted(os.listdir(stores)) == [
+        "delivery_store", "features", "ingest", "match_store", "validation_report"
+    ]
