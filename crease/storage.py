@@ -95,3 +95,14 @@ def count_rows(spark: SparkSession, named_paths: dict[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> str:
+    """Write a small file from the driver to a path that Spark can reach."""
+    fs, target, _ = _fs(spark, path)
+    out = fs.create(target)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    return path
