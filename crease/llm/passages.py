@@ -16,6 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.storage import new_run_dir, read_back, write_table
+
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 _BLANK = bytes(32 if chr(c) in " \t\n\v\f\r" else c for c in range(256))
 #: One blank in so many ends a chunk, on average; of other characters, one in so many, for text without blanks.
@@ -136,8 +138,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = docs.select(own.alias("doc"), F.struct("*").alias("row"), F.col(text_col).alias("text"))
     chunks = rows.filter("text != ''").select("doc", "text").mapInArrow(_chunks, "digest bigint, doc bigint, at int")
     shared = chunks.groupBy("digest").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other")).filter("keeper != other")
+    # Read from a table, both sides of the join are dealt out anew, so Spark can split a chunk that very many documents have.
+    shared = read_back(docs.sparkSession, write_table(shared.select("digest", "keeper"), new_run_dir(docs.sparkSession, "passages")))
     hits = (
-        chunks.join(shared.select("digest", "keeper").hint("shuffle_hash"), "digest")
+        chunks.join(shared.hint("shuffle_hash"), "digest")
         .groupBy("doc")
         .agg(F.collect_list("at").alias("repeated"), F.collect_list(F.when(F.col("keeper") != F.col("doc"), F.col("at"))).alias("spare"))
     )

@@ -90,6 +90,7 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
         .agg(F.min("fp").alias("lo"), F.max("fp").alias("hi"))
         .filter("lo != hi")
         .select("table", "bucket")
+        .checkpoint()  # so both sides of the join are dealt out anew and Spark can split a crowded bucket
     )
     found = rows.join(shared, ["table", "bucket"], "left_semi").select("fp").distinct()
     near = [m for k in range(radius // 2 + 1) for m in _flips(k)]
@@ -132,6 +133,7 @@ def near_duplicates(
         known.filter("joined or copies > 1")
         .join(named, "component", "left")
         .select("fp", F.coalesce("name", "first").alias("name"))
+        .checkpoint()  # so that Spark can split the rows of a fingerprint that very many documents have
     )
     return prints.join(groups, "fp", "left").select(
         F.col("id").alias(id_col),
