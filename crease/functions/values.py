@@ -28,10 +28,18 @@ def lenient_int(c: Column | str, default: int = 0) -> Column:
     ``default``.
     """
     s = strip(col_(c))
-    # Plain integer text (almost every field) casts directly to the same value;
-    # anything else is checked against the decimal syntax first.
-    as_double = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.coalesce(s.try_cast("long"), as_double.try_cast("long"), F.lit(default).cast("long"))
+    # Casts ignore control characters around a number, so the syntax comes first. Without an
+    # exponent, the value is the text before the dot; a double would lose its last digits.
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(whole.try_cast("long"))
+    scaled = s.try_cast("decimal(38,18)").try_cast("long")
+    value = (
+        F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("long"))
+        .when(~s.rlike(DECIMAL_PATTERN), F.lit(None))
+        .when(s.rlike("[eE]"), scaled)
+        .otherwise(whole)
+    )
+    return F.coalesce(value, F.lit(default).cast("long"))
 
 
 def split_over_ball(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ from crease.functions.values import (
     sql_lenient_int,
     sql_split_over_ball,
 )
-from crease.operators.records import files_prelude, is_info, is_short_ball, valid_balls, with_records
+from crease.operators.records import each, files_prelude, is_info, is_short_ball, valid_balls, with_records
 from crease.schemas import DELIVERY_COLUMNS, PARSED_COLUMNS
 from crease.sources.files import current_files
 
@@ -101,17 +101,14 @@ def with_info(files_with_records: DataFrame) -> DataFrame:
 def extract_info(files: DataFrame) -> DataFrame:
     """Key and value of every info record of the current files."""
     return (
-        with_info(with_records(current_files(files)))
-        .select("match_id", F.explode("info").alias("i"))
+        each(with_info(with_records(current_files(files))), ["match_id"], F.col("info"), "i")
         .select("match_id", "i.seq", "i.key", "i.value")
     )
 
 
 def info_multimap(files: DataFrame) -> DataFrame:
     """All values of each info key per match, in file order, blanks and repeats kept."""
-    entries = with_info(with_records(current_files(files))).select(
-        "match_id", F.explode("info").alias("i")
-    )
+    entries = each(with_info(with_records(current_files(files))), ["match_id"], F.col("info"), "i")
     return entries.groupBy("match_id", F.col("i.key").alias("key")).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("i.seq", "i.value"))), lambda e: e["value"]
@@ -185,9 +182,7 @@ def ball_columns(b: Column, with_non_striker: bool = True) -> list[Column]:
 
 def ball_records(files_with_records: DataFrame, *keep: str) -> DataFrame:
     """One row per valid ball record: ``match_id, seq, fields`` plus kept columns."""
-    return files_with_records.select(
-        "match_id", *keep, F.explode(valid_balls(F.col("records"))).alias("b")
-    ).select("match_id", *keep, F.col("b.seq").alias("seq"), F.col("b.fields").alias("fields"))
+    return each(files_with_records, ["match_id", *keep], valid_balls(F.col("records")), "b").select("match_id", *keep, F.col("b.seq").alias("seq"), F.col("b.fields").alias("fields"))
 
 
 def typed_balls(files_with_records: DataFrame) -> DataFrame:
@@ -318,7 +313,7 @@ def parse_files(
         none = F.array(F.lit(None).cast("struct<seq:bigint,fields:array<string>>"))
         play = F.when(F.size("_balls") == 0, none).otherwise(F.col("_balls"))
         play = F.concat(play, F.col("_short_balls"))
-        rows = per_file.select("*", F.explode(play).alias("_b")).drop("_balls", "_short_balls")
+        rows = per_file.select("*", F.explode_outer(play).alias("_b")).drop("_balls", "_short_balls")
     else:
         rows = per_file.select("*", F.explode_outer("_balls").alias("_b")).drop("_balls")
     b = F.col("_b")
@@ -326,7 +321,7 @@ def parse_files(
     seq = F.coalesce(b["seq"], F.lit(END_OF_FILE))
     fields = b["fields"]
     kind = B.dismissal_kind_corrected(fields) if corrected else B.dismissal_kind(fields)
-    short_flag = F.coalesce(F.size(fields) < B.MIN_BALL_FIELDS, F.lit(False))
+    short_flag = fields.isNotNull() & (F.size(fields) < B.MIN_BALL_FIELDS)
     extra = [short_flag.alias("_short"), F.size(fields).alias("_n_fields")] if with_short else []
     return rows.select(
         "match_id",
@@ -402,7 +397,7 @@ def metadata_as_of(files: DataFrame) -> DataFrame:
         key_events(info, "method").alias("_method"),
         rain_rule_seq(info).alias("_dls_seq"),
     )
-    rows = per_file.select("*", F.explode("_balls").alias("_b"))
+    rows = each(per_file, ["*"], F.col("_balls"), "_b")
     seq = F.col("_b.seq")
     return rows.select(
         "match_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.text import non_blank, strip
+from crease.operators.components import connected_components
 from crease.operators.features import filter_in_play
 
 
@@ -50,7 +51,7 @@ def name_form_variants(uses: DataFrame) -> DataFrame:
 
 
 def contest_graph(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (non-blank names in play) and undirected batter-bowler edges."""
+    """Nodes (non-blank names in play) and batter-bowler edges, repeats included."""
     play = filter_in_play(deliveries).select("batsman", "bowler")
     nodes = (
         play.select(F.explode(F.array("batsman", "bowler")).alias("player"))
@@ -60,41 +61,18 @@ def contest_graph(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = play.filter(non_blank("batsman") & non_blank("bowler")).select(
         F.col("batsman").alias("src"), F.col("bowler").alias("dst")
     )
-    edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return nodes, edges.distinct()
+    return nodes, pairs
 
 
-def player_connectivity(deliveries: DataFrame, max_rounds: int = 100) -> DataFrame:
+def player_connectivity(deliveries: DataFrame) -> DataFrame:
     """Connected sets of players linked by batter-bowler contests.
 
-    Minimum-label propagation: every name starts labelled with itself and
-    repeatedly takes the smallest label among itself and its neighbours until
-    no label changes; the label is then the smallest name reachable. Each
-    round is one join and one grouping on names whose result (with a
-    changed-flag per name) is checkpointed to the shared checkpoint folder, so
-    the lineage stays one round long and the convergence test reads the
-    checkpoint instead of recomputing the round.
+    Every player gets the smallest name reachable over contests, and the size of
+    the set. The rounds needed grow with the logarithm of the longest chain.
     """
     nodes, edges = contest_graph(deliveries)
-    edges = edges.checkpoint()
-    labels = nodes.select("player", F.col("player").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("player", "dst"), "dst").select(
-            F.col("src").alias("player"), "component", F.lit(None).cast("string").alias("_own")
-        )
-        own = labels.select("player", "component", F.col("component").alias("_own"))
-        updated = (
-            own.unionByName(offered)
-            .groupBy("player")
-            .agg(F.min("component").alias("component"), F.max("_own").alias("_own"))
-            .withColumn("_changed", F.col("component") < F.col("_own"))
-            .checkpoint()
-        )
-        labels = updated.select("player", "component")
-        if updated.filter("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("player_connectivity did not converge")
+    linked = connected_components(edges, "src", "dst").withColumnRenamed("node", "player")
+    labels = nodes.join(linked, "player", "left").select("player", F.coalesce("component", "player").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("player", "component", "size")
 

@@ -86,10 +86,19 @@ def valid_balls(records: Column) -> Column:
     return F.filter(records, is_valid_ball)
 
 
+def each(df: DataFrame, columns: list, array, name: str) -> DataFrame:
+    """``columns`` and one row per element of ``array``; none for an empty or null array.
+
+    A plain ``explode`` makes Spark add a filter on the array below it, which computes the
+    array, and so splits the file's content, a second time.
+    """
+    return df.select(*columns, F.explode_outer(array).alias(name)).filter(F.col(name).isNotNull())
+
+
 def explode_records(files_with_records: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the kept file columns, ``seq``, ``fields``, ``n_fields``."""
     return (
-        files_with_records.select("match_id", *keep, F.explode("records").alias("r"))
+        each(files_with_records, ["match_id", *keep], F.col("records"), "r")
         .select(
             "match_id",
             *keep,
@@ -121,7 +130,7 @@ def route_records(files: DataFrame) -> DataFrame:
 def short_ball_records(files_with_records: DataFrame) -> DataFrame:
     """Ball records with too few fields to count as play."""
     return (
-        files_with_records.select("match_id", F.explode(F.filter("records", is_short_ball)).alias("r"))
+        each(files_with_records, ["match_id"], F.filter("records", is_short_ball), "r")
         .select(
             "match_id",
             F.col("r.seq").alias("seq"),
@@ -137,8 +146,12 @@ def reject_bad_records(files: DataFrame) -> DataFrame:
     A non-UTF-8 file is still parsed (bad bytes replaced); it is listed here so
     it can be re-sent.
     """
-    cur = with_records(current_files(files)).withColumn("_utf8", is_utf8("content"))
-    cur = cur.select("match_id", "records", "_utf8")
+    return rejected(with_records(current_files(files)))
+
+
+def rejected(files_with_records: DataFrame) -> DataFrame:
+    """The rejects of files that have been split into records and still have their content."""
+    cur = files_with_records.select("match_id", "records", is_utf8("content").alias("_utf8"))
     bad_files = cur.filter(~F.col("_utf8")).select(
         "match_id",
         F.lit(None).cast("long").alias("seq"),

@@ -17,8 +17,16 @@ from crease.sources.tables import MATCH_FILES
 from crease.streaming import landing
 
 
+#: Listing files that one micro-batch takes, so that a long backlog is worked off in bounded steps.
+FILES_PER_BATCH = 64
+
+
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.landed_files_stream(spark, data_dir, glob=f"{MATCH_FILES}.parquet")
+    """The listing as a stream, be it one Parquet file or a folder of part files."""
+    name = f"{MATCH_FILES}.parquet"
+    if storage.is_folder(spark, f"{data_dir}/{name}"):
+        return landing.landed_files_stream(spark, f"{data_dir}/{name}", max_files_per_trigger=FILES_PER_BATCH)
+    return landing.landed_files_stream(spark, data_dir, glob=name)
 
 
 def incremental_ingest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -40,9 +40,9 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:

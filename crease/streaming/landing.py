@@ -70,8 +70,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, corrected: boo
         ),
         f"{_log(state_dir, 'matches')}/{where}",
     )
-    rejects = records.short_ball_records(parsed.select("match_id", "records"))
-    storage.write_table(rejects, f"{_log(state_dir, 'rejects')}/{where}")
+    storage.write_table(records.rejected(parsed), f"{_log(state_dir, 'rejects')}/{where}")
 
 
 def _current(spark: SparkSession, state_dir: str, part: str) -> DataFrame:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import csv
 import io
-import math
 import re
 import unicodedata
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -25,26 +25,17 @@ def strip(s):
 
 
 def lenient_int(s, default=0):
-    if s is None:
-        return default
-    t = strip(s)
-    if not NUM.fullmatch(t):
+    """The number's exact value without its fraction, if it fits 64 bits."""
+    text = strip(s or "")
+    if not NUM.fullmatch(text):
         return default
-    v = float(t)
-    if math.isnan(v) or math.isinf(v):
-        return default
-    v = int(v)
-    if not (-(2**63) <= v < 2**63):
-        return default
-    return v
+    value = int(Decimal(text))
+    return value if abs(2 * value + 1) < 2**64 else default
 
 
 def over_ball(s):
-    t = strip(s or "")
-    if "." not in t:
-        return 0, 0
-    a, b = t.split(".", 1)
-    return lenient_int(a), lenient_int(b)
+    sides = re.fullmatch(r"([^.]*)\.(.*)", strip(s or ""), re.DOTALL)
+    return tuple(map(lenient_int, sides.groups())) if sides else (0, 0)
 
 
 def lenient_date(s):
@@ -60,12 +51,12 @@ def lenient_date(s):
         return None
 
 
-def kind_default(row):
-    tail = [strip(c) for c in row[9:]]
-    t = next((x for x in reversed(tail[-8:]) if x), "")
-    if len(row) > 14 and (t == "" or t == strip(row[-1])) and strip(row[14]):
-        return strip(row[14])
-    return t
+def kind_default(fields):
+    """The last text in the final eight detail fields; field 14 if it has text and the last one is all there is."""
+    texts = list(map(strip, fields))
+    found = [x for x in texts[9:][-8:] if x] or [""]
+    named = texts[14:15] if found[-1] in ("", texts[-1]) else []
+    return next(filter(None, named), found[-1])
 
 
 def kind_corrected(row):
@@ -103,67 +94,48 @@ def decode(content):
     return bytes(content).decode("utf-8", errors="replace")
 
 
+def said(recs, key):
+    """``(place, value)`` of every info record of one key, or of any key for None."""
+    info = [(i, r) for i, r in enumerate(recs) if strip(r[0]).lower() == "info" and len(r) > 2]
+    return [(i, strip(",".join(r[2:]))) for i, r in info if key is None or strip(r[1]).lower() == key]
+
+
+def known_at(place, values):
+    """The last non-blank value that stands before ``place``."""
+    return max(((i, v) for i, v in values if v and i < place), default=(None, None))[1]
+
+
 def parse_file(mid, content, corrected=False):
-    """Parsed rows (15 columns as dicts) of one file."""
-    venue = date_raw = method = None
-    dls = False
-    rows = []
-    saw_ball = False
-    super_over = False
-    for rec in records(decode(content)):
-        kind = strip(rec[0]).lower()
-        if kind == "info":
-            if len(rec) >= 3:
-                key = strip(rec[1]).lower()
-                value = strip(",".join(rec[2:]))
-                if key == "venue" and value:
-                    venue = value
-                elif key == "date" and value:
-                    date_raw = value
-                elif key == "method" and value:
-                    method = value
-                if corrected:
-                    if key == "method" and RAIN.search(value):
-                        dls = True
-                elif RAIN.search(rec[1]) or RAIN.search(value):
-                    dls = True
-            continue
-        if kind != "ball" or len(rec) < 9:
-            continue
-        saw_ball = True
-        inn = lenient_int(rec[1])
-        super_over = super_over or inn > 2
-        o, b = over_ball(rec[2])
-        rows.append(
-            dict(
-                match_id=mid,
-                innings=inn,
-                over=o,
-                ball=b,
-                batsman=strip(rec[4]),
-                bowler=strip(rec[6]),
-                runs_off_bat=lenient_int(rec[7]),
-                extras=lenient_int(rec[8]),
-                dismissal_kind=kind_corrected(rec) if corrected else kind_default(rec),
-                venue=venue,
-                date=lenient_date(date_raw),
-                method=method,
-                is_dls=dls,
-                is_super_over=False,
-                is_abandoned=False,
-            )
-        )
-    if not saw_ball:
-        rows.append(
-            dict(
-                match_id=mid, innings=0, over=0, ball=0, batsman="", bowler="", runs_off_bat=0,
-                extras=0, dismissal_kind="", venue=venue, date=lenient_date(date_raw), method=method,
-                is_dls=dls, is_super_over=False, is_abandoned=True,
-            )
-        )
-    for r in rows:
-        r["is_super_over"] = super_over
-    return rows
+    """The 15 parsed columns of one file, each stated on its own over the list of records."""
+    recs = records(decode(content))
+    balls = [i for i, r in enumerate(recs) if strip(r[0]).lower() == "ball" and len(r) >= 9]
+    rain = [i for i, v in said(recs, "method" if corrected else None) if RAIN.search(v)]
+    if not corrected:
+        rain += [i for i, _ in said(recs, None) if RAIN.search(recs[i][1])]
+    venues, dates, methods = (said(recs, key) for key in ("venue", "date", "method"))
+    no_ball = ["", "0", "0.0", "", "", "", "", "0", "0"]
+    places = balls or [len(recs)]
+    fields = [recs[i] for i in balls] or [no_ball]
+    pairs = [over_ball(f[2]) for f in fields]
+    columns = {
+        "match_id": mid,
+        "innings": [lenient_int(f[1]) for f in fields],
+        "over": [o for o, _ in pairs],
+        "ball": [b for _, b in pairs],
+        "batsman": [strip(f[4]) for f in fields],
+        "bowler": [strip(f[6]) for f in fields],
+        "runs_off_bat": [lenient_int(f[7]) for f in fields],
+        "extras": [lenient_int(f[8]) for f in fields],
+        "dismissal_kind": [(kind_corrected if corrected else kind_default)(f) for f in fields],
+        "venue": [known_at(i, venues) for i in places],
+        "date": [lenient_date(known_at(i, dates)) for i in places],
+        "method": [known_at(i, methods) for i in places],
+        "is_dls": [min(rain, default=i) < i for i in places],
+        "is_super_over": any(lenient_int(recs[i][1]) > 2 for i in balls),
+        "is_abandoned": not balls,
+    }
+    whole = {k: v if isinstance(v, list) else [v] * len(places) for k, v in columns.items()}
+    return [dict(zip(whole, values, strict=True)) for values in zip(*whole.values(), strict=True)]
 
 
 def deliveries(listing_path, corrected=False):

@@ -23,6 +23,13 @@ def test_lenient_int(spark):
     assert _one(spark, lenient_int("v"), values) == want
 
 
+def test_lenient_int_keeps_every_digit_up_to_64_bits(spark):
+    values = ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "-9223372036854775809"]
+    values += ["9007199254740993.5", "\x014", "4\x01", "-.5", "1.9e1", "9223372036854775807.9"]
+    want = [2**63 - 1, 0, -(2**63), 0, 9007199254740993, 0, 0, 0, 19, 2**63 - 1]
+    assert _one(spark, lenient_int("v"), values) == want
+
+
 def test_split_over_ball(spark):
     values = ["7.6", "7.10", "7", ".5", "x.3", "1.2.3", None, " 3.4 "]
     got = [(r["over"], r["ball"]) for r in _one(spark, split_over_ball("v"), values)]
