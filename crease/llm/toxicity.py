@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.splits import held_out
 
-BUCKETS = 1 << 20  # the last one is the bias
+BUCKETS = 1 << 19  # the last one is the bias
 TOXIC_SCORE = 0.3
 #: Lower-cased ASCII letters, digits and bytes above ASCII belong to words.
 _WORDS = bytes(
@@ -48,7 +48,7 @@ def feature_buckets(text: str | None) -> np.ndarray:
     words = (text or "").encode("utf-8", "replace").translate(_WORDS).split()
     h = np.fromiter(map(crc32, words), np.uint32, len(words))
     pairs, skips = h[:-1] * np.uint32(0x9E3779B1) + h[1:], h[:-2] * np.uint32(0x85EBCA6B) + h[2:] * np.uint32(3)
-    keys = np.concatenate((h, pairs, skips)) * np.uint32(0xC2B2AE35) >> np.uint32(12)
+    keys = np.concatenate((h, pairs, skips)) * np.uint32(0xC2B2AE35) >> np.uint32(13)
     return np.append(np.minimum(keys, BUCKETS - 2), np.uint32(BUCKETS - 1)).astype(np.int64)
 
 
@@ -75,7 +75,7 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, settings: Ftrl | Non
     """Weights learned from ``labelled``; None without rows.
 
     Some learners each go through their share of the rows in a fixed order; after
-    each epoch their states are averaged. A state has a fixed size.
+    each epoch their states, of 4 MB each, are averaged.
     """
     settings, spark = settings or Ftrl(), labelled.sparkSession
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
@@ -86,15 +86,15 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, settings: Ftrl | Non
         .select("text", "label")
         .checkpoint()
     )
-    state, seen = (np.zeros(BUCKETS), np.zeros(BUCKETS)), 0
+    state, seen = (np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)), 0
     for _ in range(settings.epochs):
         shared = spark.sparkContext.broadcast(state)
         found = rows.mapInArrow(_learn(settings, shared), "rows bigint, z binary, n binary").collect()
-        shared.unpersist()
+        shared.destroy()
         seen = sum(r["rows"] for r in found)
         if not seen:
             return None
-        state = tuple(sum(np.frombuffer(r[k]) * (r["rows"] / seen) for r in found) for k in ("z", "n"))
+        state = tuple(sum(np.frombuffer(r[k], np.float32) * np.float32(r["rows"] / seen) for r in found) for k in ("z", "n"))
     return settings.weights(*state)
 
 
