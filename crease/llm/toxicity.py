@@ -81,7 +81,7 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, settings: Ftrl | Non
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
     rows = (
         rows.withColumn("at", F.xxhash64("text", "label"))
-        .repartition(settings.learners, "at")
+        .repartition(settings.learners)
         .sortWithinPartitions("at", "text")
         .select("text", "label")
         .checkpoint()
