@@ -77,20 +77,27 @@ def _chunk_rows(digests: list[bytes], docs: list[np.ndarray], places: list[np.nd
     )
 
 
-def _runs(raw: bytes, at: np.ndarray, chunks: list[int], least: int) -> tuple[list[tuple[int, int]], int]:
-    """Byte ranges of the runs of neighbouring ``chunks`` with ``least`` words, and their words."""
-    own = np.unique(np.array(chunks, np.int64))
-    parts = np.split(own, np.flatnonzero(np.diff(own) != 1) + 1) if len(own) else []
-    edges = np.array([(at[p[0]], at[p[-1] + 1]) for p in parts], np.int64).reshape(-1, 2)
-    words = np.diff(words_before(raw, edges), axis=1)[:, 0] if len(edges) else np.zeros(0, np.int64)
-    return [tuple(e) for e in edges[words >= least].tolist()], int(words[words >= least].sum())
+def _runs(words: np.ndarray, chunks: np.ndarray, least: int) -> np.ndarray:
+    """First chunk and the one after the last of each run of neighbouring ``chunks`` with ``least`` words.
+
+    ``words`` counts the words before each chunk of the text.
+    """
+    own = np.unique(chunks)
+    breaks = np.flatnonzero(np.diff(own) != 1)
+    runs = np.stack((own[np.append(0, breaks + 1)], own[np.append(breaks, -1)] + 1), axis=1) if len(own) else np.zeros((0, 2), int)
+    return runs[words[runs[:, 1]] - words[runs[:, 0]] >= least]
 
 
-def without_runs(text: str, repeated: list[int], spare: list[int], least: int) -> dict:
+def without_runs(text: str, repeated: np.ndarray, spare: np.ndarray, least: int) -> dict:
     """A text without its spare passages, given which of its chunks repeat and which of these another document keeps."""
     raw, at = cut(text)
-    _, n_repeated = _runs(raw, at, repeated, least)
-    cuts, n_removed = _runs(raw, at, spare, least)
+    words = words_before(raw, at)
+    n_repeated, n_removed = (
+        int(np.diff(words[_runs(words, chunks, least)], axis=1).sum()) for chunks in (repeated, spare)
+    )
+    if not n_removed:
+        return {"text": text, "repeated_words": n_repeated, "removed_words": 0, "removed": []}
+    cuts = at[_runs(words, spare, least)].tolist()
     whole, left, last = text.encode("utf-8", "replace"), [], 0
     chars = np.concatenate(([0], np.cumsum((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)))
     for a, b in cuts:
@@ -114,12 +121,18 @@ _ARROW = pa.struct(
 )
 
 
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    """The column's lists, empty for null."""
+    at, values = column.offsets.to_pylist(), column.values.to_numpy(zero_copy_only=False)
+    return [values[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+
+
 def _cleaned(least: int):
     @F.arrow_udf(_RESULT)
     def clean(texts: pa.Array, repeated: pa.Array, spare: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), repeated.to_pylist(), spare.to_pylist(), strict=True)
+        rows = zip(texts.to_pylist(), _lists(repeated), _lists(spare), strict=True)
         same = {"repeated_words": 0, "removed_words": 0, "removed": []}
-        return pa.array([without_runs(t, r, s, least) if t and r else {"text": t} | same for t, r, s in rows], _ARROW)
+        return pa.array([without_runs(t, r, s, least) if t and len(r) else {"text": t} | same for t, r, s in rows], _ARROW)
 
     return clean
 
