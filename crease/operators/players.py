@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.functions.text import non_blank, strip
+from crease.functions.text import non_blank, sql_strip, strip
 from crease.operators.components import connected_components
-from crease.operators.features import filter_in_play
+from crease.operators.features import filter_in_play, matches_table
 
 
 @F.pandas_udf(T.StringType())
@@ -104,3 +104,47 @@ def venue_spellings(spellings: DataFrame) -> DataFrame:
     ranked = per_spelling.withColumn("_rank", F.row_number().over(best))
     canonical = ranked.filter(F.col("_rank") == 1).select("venue_key", F.col("venue").alias("canonical"))
     return per_spelling.join(canonical, "venue_key").select("venue", "canonical", "venue_key", "matches")
+
+
+def season_venue_report(deliveries: DataFrame, matches: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Matches, runs and wickets per canonical venue and season over all stored matches.
+
+    A match's venue and date come from its deliveries, else from the stored matches. Matches
+    without one of them are counted under null. ``spellings`` is :func:`venue_spellings`.
+    """
+    in_play = F.col("innings") > 0
+    played = matches_table(
+        deliveries,
+        *[F.sum(F.when(in_play, F.col(c))).alias(total) for c, total in (("runs", "runs"), ("wicket", "wickets"))],
+    ).select("match_id", "venue", "date", "runs", "wickets")
+    stored = matches.select(
+        "match_id", F.when(non_blank("venue"), F.col("venue")).alias("_venue"), F.col("date").alias("_date")
+    )
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("matches", "runs", "wickets")]
+    # Totals per spelling first, so that a busy ground isn't joined match by match.
+    per_spelling = (
+        played.join(stored, "match_id", "full")
+        .select(
+            F.coalesce("venue", "_venue").alias("venue"),
+            F.year(F.coalesce("date", "_date")).alias("season"),
+            F.lit(1).alias("matches"),
+            "runs",
+            "wickets",
+        )
+        .groupBy("venue", "season")
+        .agg(*totals)
+    )
+    return (
+        per_spelling.join(spellings.select("venue", "canonical"), "venue", "left")
+        .groupBy("canonical", "season")
+        .agg(*totals)
+    )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def venue_key_sql(venue: str) -> str:
+    """DuckDB expression equal to :func:`venue_key`."""
+    bare = rf"regexp_replace(regexp_replace({venue}, '\s*\([^)]*\)\s*$', ''), ',.*$', '')"
+    return rf"lower(regexp_replace({sql_strip(bare)}, '[\s\x{{0b}}\x{{85}}\p{{Z}}]+', ' ', 'g'))"

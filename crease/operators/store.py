@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.text import is_blank
-from crease.operators.features import filter_in_play
+from crease.functions.text import is_blank, non_blank, sql_strip
+from crease.operators.features import MATCHES_TABLE_SQL, filter_in_play, matches_table
 from crease.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
 
 
@@ -31,6 +31,23 @@ def upsert_matches(new_matches: DataFrame, stored: DataFrame) -> DataFrame:
     return new_matches.select(*MATCH_COLUMNS).unionByName(kept)
 
 
+def repair_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The stored matches with lost matches added, and missing venues and dates filled in.
+
+    Both come from the stored deliveries. Values that a match has stay as they are.
+    """
+    stored = matches.select("match_id", F.struct(*MATCH_COLUMNS).alias("m"))
+    found = matches_table(deliveries).select("match_id", F.struct(*MATCH_COLUMNS).alias("d"))
+    venue = F.when(non_blank("m.venue"), F.col("m.venue")).otherwise(F.coalesce("d.venue", "m.venue"))
+    kept = F.col("m").isNotNull()
+    return stored.join(found, "match_id", "full").select(
+        "match_id",
+        venue.alias("venue"),
+        F.coalesce("m.date", "d.date").alias("date"),
+        *[F.when(kept, F.col(f"m.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in MATCH_COLUMNS[3:]],
+    )
+
+
 def dedupe_deliveries(stored: DataFrame) -> DataFrame:
     """One row per distinct stored row (all columns equal, nulls equal)."""
     return stored.select(*DELIVERY_COLUMNS).distinct()
@@ -151,6 +168,14 @@ _ALL = 'match_id, innings, "over", ball, batsman, bowler, runs, wicket, venue, d
 
 DEDUPE_DELIVERIES_SQL = f"SELECT DISTINCT {_ALL} FROM delivery_store"
 
+REPAIR_MATCH_STORE_SQL = f"""
+SELECT m.match_id, CASE WHEN {sql_strip('m.venue')} <> '' THEN m.venue ELSE coalesce(d.venue, m.venue) END AS venue,
+       coalesce(m.date, d.date) AS date, m.is_dls, m.is_super_over, m.is_abandoned
+FROM match_store m LEFT JOIN ({MATCHES_TABLE_SQL}) d ON d.match_id = m.match_id
+UNION ALL
+SELECT * FROM ({MATCHES_TABLE_SQL}) l WHERE match_id NOT IN (SELECT match_id FROM match_store)
+"""
+
 DUPLICATE_DELIVERY_ROWS_SQL = f"""
 SELECT {_ALL}, CAST(count(*) AS BIGINT) AS copies
 FROM delivery_store GROUP BY ALL HAVING count(*) > 1

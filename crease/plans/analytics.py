@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.text import sql_strip
-from crease.operators import cards, landing, parse, players, scoring, teams
+from crease.operators import cards, form, landing, parse, players, scoring, teams
 from crease.operators.features import matches_table
 from crease.sources import tables
 
@@ -88,9 +88,31 @@ def venue_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.venue_spellings(store_matches.unionByName(rolled_up).unionByName(landed))
 
 
+def season_venue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, runs and wickets per canonical venue and season of the stored archive."""
+    return players.season_venue_report(
+        _store(spark, data_dir), tables.match_store(spark, data_dir), venue_spellings(spark, data_dir)
+    )
+
+
+def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batter's last ten matches before every stored match."""
+    return form.player_form(_store(spark, data_dir))
+
+
+def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of both teams, their meetings and the ground before each match."""
+    return form.prematch_features(tables.match_results(spark, data_dir))
+
+
 # ------------------------------------------------ landed files
 
 
+def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standings of every event and season."""
+    return teams.league_table(_files(spark, data_dir))
+
+
 def extras_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.extras_breakdown(_balls(spark, data_dir))
 

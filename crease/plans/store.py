@@ -104,6 +104,14 @@ def dedupe_delivery_store(spark: SparkSession, data_dir: str, out_dir: str | Non
     return storage.read_back(spark, out)
 
 
+def repair_match_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Repair the stored matches from the stored deliveries and store the result."""
+    repaired = store.repair_matches(tables.match_store(spark, data_dir), tables.delivery_store(spark, data_dir))
+    out = tables.table_path(out_dir or storage.new_run_dir(spark, "repair"), tables.MATCH_STORE)
+    storage.replace_table(spark, repaired, out)
+    return storage.read_back(spark, out)
+
+
 def duplicate_delivery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.duplicate_delivery_rows(tables.delivery_store(spark, data_dir))
 

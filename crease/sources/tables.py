@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 MATCH_FILES = "match_files"
 DELIVERY_STORE = "delivery_store"
 MATCH_STORE = "match_store"
+MATCH_RESULTS = "match_results"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,3 +29,7 @@ def delivery_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MATCH_STORE)
+
+
+def match_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MATCH_RESULTS)

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from crease.operators import features, scoring, store
+from crease.operators import features, form, scoring, store
 from crease.sources import tables
 
 CASES = {
@@ -36,6 +36,8 @@ CASES = {
     "leaders": (scoring.SEASON_BATTING_LEADERS_SQL, lambda d, m: scoring.season_batting_leaders(d)),
     "venue_profile": (scoring.VENUE_SCORING_PROFILE_SQL, lambda d, m: scoring.venue_scoring_profile(d)),
     "season_summary": (scoring.SEASON_SUMMARY_SQL, lambda d, m: scoring.season_summary(d)),
+    "repair": (store.REPAIR_MATCH_STORE_SQL, lambda d, m: store.repair_matches(m, d)),
+    "player_form": (form.PLAYER_FORM_SQL, lambda d, m: form.player_form(d)),
     "top_batters": (scoring.TOP_BATTERS_SQL, lambda d, m: scoring.top_batters(d)),
 }
 
