@@ -9,7 +9,7 @@
 ``deliveries``, ``matches`` and ``rejects``; ``features`` writes the three
 feature tables (next to the input unless ``--out`` is given); ``validate``
 prints one PASS or FAIL line per feature table; ``refresh`` ingests the landing
-folder, merges it into ``delivery_store`` and ``match_store`` under the stores
+folder, merges it into ``delivery_store.parquet`` and ``match_store.parquet`` under the stores
 folder in place, rebuilds the features there and validates them. Each prints
 row counts or check lines.
 """

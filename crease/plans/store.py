@@ -1,9 +1,9 @@
 """Store jobs: merging new ingests into the stores, compaction, health reports,
 and the end-to-end and incremental refreshes.
 
-Merged stores are written to new tables (``replace_table`` swaps them in where
-the stores live), so a rerun after a failure at any step starts again from the
-same inputs and produces the same stores.
+A merged store becomes current in one step, also where the old one lives, and merging
+the same files again changes nothing. So a rerun after a failure at any step
+produces the same stores.
 """
 
 from __future__ import annotations
@@ -11,95 +11,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease import storage
-from crease.operators import features, parse, refresh, store
+from crease.operators import features, parse, store
+from crease.operators import refresh as refresh_ops
 from crease.plans.features import build_feature_tables_at, feature_paths, validate_stored_features
 from crease.plans.ingest import ingest
 from crease.sources import tables
 
 
-def merge_into_stores(
-    spark: SparkSession, files: DataFrame, deliveries: DataFrame, matches: DataFrame, out_dir: str
-) -> dict[str, str]:
-    """Ingest ``files`` and merge the result into copies of the two stores.
+def merge_into_stores(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Ingest ``files`` and merge the result with the ``stored`` tables.
 
-    Writes ``ingest/{deliveries,matches,rejects}`` and the merged
-    ``delivery_store`` and ``match_store`` under ``out_dir``.
+    Writes ``ingest/{deliveries,matches,rejects}`` and each merged table under ``out_dir``,
+    which may be where the stored tables are. Returns the paths by name.
     """
-    out = out_dir.rstrip("/")
-    result = ingest(spark, files, f"{out}/ingest")
-    new_rows = storage.read_back(spark, result.deliveries)
-    new_matches = storage.read_back(spark, result.matches)
-    paths = {
-        "new_deliveries": result.deliveries,
-        "new_matches": result.matches,
-        "rejects": result.rejects,
-        "delivery_store": f"{out}/delivery_store",
-        "match_store": f"{out}/match_store",
+    result = ingest(spark, files, f"{out_dir.rstrip('/')}/ingest")
+    paths = {"new_deliveries": result.deliveries, "new_matches": result.matches, "rejects": result.rejects}
+    merges = {
+        tables.DELIVERY_STORE: (result.deliveries, store.upsert_deliveries),
+        tables.MATCH_STORE: (result.matches, store.upsert_matches),
     }
-    storage.replace_table(spark, store.upsert_deliveries(new_rows, deliveries), paths["delivery_store"])
-    storage.replace_table(spark, store.upsert_matches(new_matches, matches), paths["match_store"])
+    for name, table in stored.items():
+        new, merge = merges[name]
+        paths[name] = tables.table_path(out_dir, name)
+        storage.replace_table(spark, merge(storage.read_back(spark, new), table), paths[name])
     return paths
 
 
-def refresh_stores(spark: SparkSession, files: DataFrame, stores_dir: str) -> DataFrame:
-    """Ingest ``files`` and update the stores under ``stores_dir`` in place.
+def refresh(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Merge ``files`` with both stores, rebuild the features and check them.
 
-    ``stores_dir`` holds ``delivery_store`` and ``match_store``. The ingest
-    tables go to ``ingest/``; each store is replaced by its merge with the
-    ingest (staged, then swapped in); the feature tables are rebuilt under
-    ``features/`` and checked, and the report is stored as
-    ``validation_report``. Returns the report.
+    Writes the merged stores, ``features/`` and ``validation_report`` under ``out_dir``, and
+    returns the report. After a stop at any step, the same call gives the same tables.
     """
-    root = stores_dir.rstrip("/")
-    result = ingest(spark, files, f"{root}/ingest")
-    new_rows = storage.read_back(spark, result.deliveries)
-    new_matches = storage.read_back(spark, result.matches)
-    for name, merged in (
-        ("delivery_store", store.upsert_deliveries(new_rows, storage.read_back(spark, f"{root}/delivery_store"))),
-        ("match_store", store.upsert_matches(new_matches, storage.read_back(spark, f"{root}/match_store"))),
-    ):
-        storage.replace_table(spark, merged, f"{root}/{name}")
-    build_feature_tables_at(
-        spark,
-        storage.read_back(spark, f"{root}/delivery_store"),
-        storage.read_back(spark, f"{root}/match_store"),
-        f"{root}/features",
-    )
-    report = validate_stored_features(spark, f"{root}/features")
-    storage.write_table(report, f"{root}/validation_report")
-    return storage.read_back(spark, f"{root}/validation_report")
+    out = out_dir.rstrip("/")
+    paths = merge_into_stores(spark, files, stored, out)
+    merged = [storage.read_back(spark, paths[name]) for name in (tables.DELIVERY_STORE, tables.MATCH_STORE)]
+    build_feature_tables_at(spark, *merged, f"{out}/features")
+    report = validate_stored_features(spark, f"{out}/features")
+    return storage.read_back(spark, storage.write_table(report, f"{out}/validation_report"))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        tables.match_files(spark, data_dir),
-        tables.delivery_store(spark, data_dir),
-        tables.match_store(spark, data_dir),
-    )
+def refresh_stores(spark: SparkSession, files: DataFrame, stores_dir: str) -> DataFrame:
+    """:func:`refresh` in place: ``stores_dir`` holds ``delivery_store.parquet`` and ``match_store.parquet``."""
+    return refresh(spark, files, _stores(spark, stores_dir), stores_dir)
+
+
+def _stores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: tables.read_table(spark, data_dir, name) for name in (tables.DELIVERY_STORE, tables.MATCH_STORE)}
 
 
 # ------------------------------------------------ queries over a data folder
 
 
+def _upsert(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    stored = {name: tables.read_table(spark, data_dir, name)}
+    out = out_dir or storage.new_run_dir(spark, "upsert")
+    paths = merge_into_stores(spark, tables.match_files(spark, data_dir), stored, out)
+    return storage.read_back(spark, paths[name])
+
+
 def upsert_delivery_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ingested landed files into the stored deliveries."""
-    files, deliveries, matches = _inputs(spark, data_dir)
-    out = out_dir or storage.new_run_dir(spark, "upsert")
-    paths = merge_into_stores(spark, files, deliveries, matches, out)
-    return storage.read_back(spark, paths["delivery_store"])
+    return _upsert(spark, data_dir, out_dir, tables.DELIVERY_STORE)
 
 
 def upsert_match_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the matches of the ingested landed files into the stored matches."""
-    files, deliveries, matches = _inputs(spark, data_dir)
-    out = out_dir or storage.new_run_dir(spark, "upsert")
-    paths = merge_into_stores(spark, files, deliveries, matches, out)
-    return storage.read_back(spark, paths["match_store"])
+    return _upsert(spark, data_dir, out_dir, tables.MATCH_STORE)
 
 
 def dedupe_delivery_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the stored deliveries to distinct rows and store the result."""
-    out = (out_dir or storage.new_run_dir(spark, "dedupe")).rstrip("/") + "/delivery_store"
+    out = tables.table_path(out_dir or storage.new_run_dir(spark, "dedupe"), tables.DELIVERY_STORE)
     storage.replace_table(spark, store.dedupe_deliveries(tables.delivery_store(spark, data_dir)), out)
     return storage.read_back(spark, out)
 
@@ -144,14 +127,8 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the match features built from the merged stores, read back from
     storage.
     """
-    files, deliveries, matches = _inputs(spark, data_dir)
     out = (out_dir or storage.new_run_dir(spark, "refresh")).rstrip("/")
-    paths = merge_into_stores(spark, files, deliveries, matches, out)
-    merged_deliveries = storage.read_back(spark, paths["delivery_store"])
-    merged_matches = storage.read_back(spark, paths["match_store"])
-    build_feature_tables_at(spark, merged_deliveries, merged_matches, f"{out}/features")
-    report = validate_stored_features(spark, f"{out}/features")
-    storage.write_table(report, f"{out}/validation_report")
+    refresh(spark, tables.match_files(spark, data_dir), _stores(spark, data_dir), out)
     return storage.read_back(spark, feature_paths(f"{out}/features")["match_features"])
 
 
@@ -170,7 +147,8 @@ def incremental_refresh(
     ``<out_dir>/features`` and a validation report.
     """
     out = out_dir.rstrip("/")
-    paths = merge_into_stores(spark, files, deliveries, matches, out)
+    stored = {tables.DELIVERY_STORE: deliveries, tables.MATCH_STORE: matches}
+    paths = merge_into_stores(spark, files, stored, out)
     new_rows = storage.read_back(spark, paths["new_deliveries"])
     changed = new_rows.select("match_id").distinct()
     merged_deliveries = storage.read_back(spark, paths["delivery_store"])
@@ -180,17 +158,17 @@ def incremental_refresh(
     target = feature_paths(f"{out}/features")
     storage.replace_table(
         spark,
-        refresh.refresh_match_features(old["match_features"], merged_matches, merged_deliveries, changed),
+        refresh_ops.refresh_match_features(old["match_features"], merged_matches, merged_deliveries, changed),
         target["match_features"],
     )
     storage.replace_table(
         spark,
-        refresh.refresh_innings_features(old["innings_features"], merged_deliveries, changed),
+        refresh_ops.refresh_innings_features(old["innings_features"], merged_deliveries, changed),
         target["innings_features"],
     )
     storage.replace_table(
         spark,
-        refresh.refresh_player_features(old["player_features"], removed, new_rows),
+        refresh_ops.refresh_player_features(old["player_features"], removed, new_rows),
         target["player_features"],
     )
     storage.write_table(validate_stored_features(spark, f"{out}/features"), f"{out}/validation_report")
@@ -202,22 +180,13 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str
 
     Returns the refreshed innings features as stored.
     """
-    files, deliveries, matches = _inputs(spark, data_dir)
+    files, deliveries, matches = tables.match_files(spark, data_dir), *_stores(spark, data_dir).values()
     out = (out_dir or storage.new_run_dir(spark, "incremental")).rstrip("/")
     build_feature_tables_at(spark, deliveries, matches, f"{out}/base")
     paths = incremental_refresh(spark, files, deliveries, matches, f"{out}/base", f"{out}/refreshed")
     return storage.read_back(spark, paths["innings_features"])
 
 
-def full_features_of(spark: SparkSession, deliveries: DataFrame, matches: DataFrame) -> dict[str, DataFrame]:
-    """The three feature tables built in full (used to check incremental results)."""
-    return {
-        "match_features": features.match_features(matches, deliveries),
-        "innings_features": features.innings_features(deliveries),
-        "player_features": features.player_features(deliveries),
-    }
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the views ``match_files``, ``delivery_store`` and
 # ``match_store``.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease import storage
+
 MATCH_FILES = "match_files"
 DELIVERY_STORE = "delivery_store"
 MATCH_STORE = "match_store"
@@ -16,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return storage.read_back(spark, table_path(data_dir, name))
 
 
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:

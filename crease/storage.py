@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Spark's readers skip names that start with an underscore.
+_VERSIONS, _MARK = "_versions", "_published"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error if the cluster names none."""
     found = spark.sparkContext.getCheckpointDir()
@@ -54,35 +58,60 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return path
 
 
-def replace_table(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()
-) -> str:
-    """Replace the table at ``path`` with ``df`` without readers seeing a partial table.
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Make ``df`` the new version of the table at ``path``; return the version's own folder.
+
+    ``df`` may read the table it replaces. Each version has a folder of its own, and one empty
+    file created in it at the end makes it current. So :func:`read_back` finds either the
+    version before or the new one in full, wherever the job stops and on any file system.
+    Earlier versions stay for their readers; remove old ones by hand when none is left.
+    """
+    versions = f"{path.rstrip('/')}/{_VERSIONS}"
+    last = _published(spark, path)
+    number = int(last.rsplit("/", 1)[-1].split("-")[0]) + 1 if last else 1
+    version = write_table(df, f"{versions}/{number:010d}-{uuid.uuid4().hex}")
+    write_bytes(spark, f"{version}/{_MARK}", b"")
+    return version
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Remove a version that this run got from :func:`replace_table` and has replaced since."""
+    fs, folder, _ = _fs(spark, version)
+    fs.delete(folder, True)
+
+
+def _published(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version at ``path``, if the table has versions."""
+    fs, folder, jvm = _fs(spark, f"{path.rstrip('/')}/{_VERSIONS}")
+    if not fs.exists(folder):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True)
+    found = (f"{folder.toString()}/{n}" for n in names)
+    return next((v for v in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{v}/{_MARK}"))), None)
+
+
+def swap_folder(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Replace the folder at ``path`` with ``df``, which may read it, while nothing else uses it.
 
-    ``df`` may read the table it replaces: it is written in full to a staging
-    folder first, then swapped in with two renames, and the old copy (made by
-    this call) is removed.
+    The old copy moves aside first and is removed last. After a stop between the two it is
+    found beside ``path``, its name ending in ``.retired-`` and a tag.
     """
     tag = uuid.uuid4().hex
-    staging = f"{path.rstrip('/')}.staging-{tag}"
-    write_table(df, staging, partition_by)
+    staging = write_table(df, f"{path.rstrip('/')}.staging-{tag}", partition_by)
     fs, target, jvm = _fs(spark, path)
-    staged = jvm.org.apache.hadoop.fs.Path(staging)
     retired = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.retired-{tag}")
-    had_old = bool(fs.exists(target))
-    if had_old and not fs.rename(target, retired):
+    if not fs.rename(target, retired):
         raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged, target):
-        if had_old:
-            fs.rename(retired, target)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        fs.rename(retired, target)
         raise RuntimeError(f"could not move {staging} into place")
-    if had_old:
-        fs.delete(retired, True)
+    fs.delete(retired, True)
     return path
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The table at ``path``: its current version, or the Parquet files themselves."""
+    return spark.read.parquet(_published(spark, path) or path)
 
 
 def count_rows(spark: SparkSession, named_paths: dict[str, str]) -> DataFrame:

@@ -36,6 +36,9 @@ from crease.sources.files import current_files
 # Version order of a match: newest landing, then greatest path, then latest batch.
 VERSION_COLUMNS = ["modified_at", "path", "batch_id"]
 
+# Tables published by earlier batches of a run that stay for readers who have just opened them.
+KEPT_VERSIONS = 10
+
 
 def _log(state_dir: str, part: str) -> str:
     return f"{state_dir.rstrip('/')}/log/{part}"
@@ -108,7 +111,7 @@ def compact(spark: SparkSession, state_dir: str) -> None:
             current = _current_rejects(spark, state_dir, spark.read.parquet(_log(state_dir, part)))
         else:
             current = _current(spark, state_dir, part)
-        storage.replace_table(spark, current, _log(state_dir, part), partition_by=("batch_id",))
+        storage.swap_folder(spark, current, _log(state_dir, part), partition_by=("batch_id",))
 
 
 def _current_rejects(spark: SparkSession, state_dir: str, log: DataFrame) -> DataFrame:
@@ -153,8 +156,12 @@ def arrivals_per_hour(files_stream: DataFrame, out_dir: str, available_now: bool
     )
     out = out_dir.rstrip("/")
 
+    made: list[str] = []
+
     def publish(df: DataFrame, batch_id: int) -> None:
-        storage.replace_table(df.sparkSession, df, f"{out}/arrivals")
+        made.append(storage.replace_table(df.sparkSession, df, f"{out}/arrivals"))
+        if len(made) > KEPT_VERSIONS:
+            storage.remove_version(df.sparkSession, made.pop(0))
 
     return (
         counts.writeStream.outputMode("complete")

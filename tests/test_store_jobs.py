@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from crease import storage
@@ -67,7 +68,11 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
     paths = store_plans.incremental_refresh(spark, files, deliveries, matches, f"{scratch}/base", f"{scratch}/out")
     merged_d = storage.read_back(spark, paths["delivery_store"])
     merged_m = storage.read_back(spark, paths["match_store"])
-    full = store_plans.full_features_of(spark, merged_d, merged_m)
+    full = {
+        "match_features": features.match_features(merged_m, merged_d),
+        "innings_features": features.innings_features(merged_d),
+        "player_features": features.player_features(merged_d),
+    }
     for name, p in feature_paths(f"{scratch}/out/features").items():
         assert _bag(storage.read_back(spark, p)) == _bag(full[name]), name
     players = [r.player for r in storage.read_back(spark, paths["player_features"]).collect()]
@@ -79,8 +84,8 @@ def test_incremental_refresh_equals_full_rebuild(spark, scratch):
 def test_end_to_end_refresh(spark, scratch):
     d = _data("sf0.01")
     out = store_plans.end_to_end_refresh(spark, d, scratch)
-    merged_d = storage.read_back(spark, f"{scratch}/delivery_store")
-    merged_m = storage.read_back(spark, f"{scratch}/match_store")
+    merged_d = storage.read_back(spark, f"{scratch}/delivery_store.parquet")
+    merged_m = storage.read_back(spark, f"{scratch}/match_store.parquet")
     assert _bag(out) == _bag(features.match_features(merged_m, merged_d))
     assert out.count() == out.select("match_id").distinct().count()
 
@@ -129,18 +134,59 @@ def test_refresh_stores_in_place(spark, scratch):
     d = _data("odd")
     stores = os.path.join(scratch, "stores")
     os.makedirs(stores)
-    for name in ("delivery_store", "match_store"):
+    for name in ("delivery_store.parquet", "match_store.parquet"):
         os.makedirs(os.path.join(stores, name))
-        shutil.copy(tables.table_path(d, name), os.path.join(stores, name, "part-0.parquet"))
+        shutil.copy(os.path.join(d, name), os.path.join(stores, name, "part-0.parquet"))
     files = tables.match_files(spark, d)
     want = store.upsert_deliveries(parse.ingest_deliveries(files), tables.delivery_store(spark, d))
     want_bag = _bag(want)
     report = store_plans.refresh_stores(spark, files, stores).collect()
     assert all(r.ok for r in report)
-    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store"))) == want_bag
+    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store.parquet"))) == want_bag
     # A second run with the same files leaves the stores as they are.
     store_plans.refresh_stores(spark, files, stores)
-    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store"))) == want_bag
+    assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store.parquet"))) == want_bag
     assert sorted(os.listdir(stores)) == [
-        "delivery_store", "features", "ingest", "match_store", "validation_report"
+        "delivery_store.parquet", "features", "ingest", "match_store.parquet", "validation_report"
     ]
+
+
+def test_a_stopped_replacement_leaves_the_table_before(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    spark.range(3).write.parquet(path)
+    storage.replace_table(spark, storage.read_back(spark, path).union(spark.range(3, 4)), path)
+    assert storage.read_back(spark, path).count() == 4
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    for step in ("write_table", "write_bytes"):
+        with monkeypatch.context() as m:
+            m.setattr(storage, step, stop)
+            with pytest.raises(OSError):
+                storage.replace_table(spark, spark.range(9), path)
+        assert storage.read_back(spark, path).count() == 4
+    storage.replace_table(spark, storage.read_back(spark, path).filter("id > 0"), path)
+    assert storage.read_back(spark, path).count() == 3
+
+
+def test_a_refresh_stopped_between_the_stores_can_run_again(spark, scratch, monkeypatch):
+    d = _data("odd")
+    files, stored = tables.match_files(spark, d), [tables.delivery_store(spark, d), tables.match_store(spark, d)]
+    for table, name in zip(stored, ("delivery_store", "match_store")):
+        storage.replace_table(spark, table, tables.table_path(scratch, name))
+    replace, done = storage.replace_table, []
+
+    def stop_at_second(*args):
+        if done:
+            raise OSError("stopped")
+        done.append(replace(*args))
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, "replace_table", stop_at_second)
+        with pytest.raises(OSError):
+            store_plans.refresh_stores(spark, files, scratch)
+    store_plans.refresh_stores(spark, files, scratch)
+    new = parse.ingest_deliveries(files)
+    assert _bag(tables.delivery_store(spark, scratch)) == _bag(store.upsert_deliveries(new, stored[0]))
+    assert _bag(tables.match_store(spark, scratch)) == _bag(store.upsert_matches(features.matches_table(new), stored[1]))

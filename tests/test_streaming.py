@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
+from crease import storage
 from crease.operators import features, parse
 from crease.operators.landing import arrivals_per_hour as arrivals_batch
 from crease.sources import tables
@@ -76,7 +77,7 @@ def test_arrivals_and_dedup_streams(spark, scratch):
         stream = landing.landed_files_stream(spark, landing_dir, max_files_per_trigger=1)
         landing.dedup_files(stream, dedup).awaitTermination()
     files = tables.match_files(spark, d)
-    got = spark.read.parquet(f"{out}/arrivals")
+    got = storage.read_back(spark, f"{out}/arrivals")
     assert _bag(got) == _bag(arrivals_batch(files))
     passed = spark.read.parquet(f"{dedup}/files")
     assert passed.count() == files.select("path").distinct().count()
