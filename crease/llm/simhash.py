@@ -148,7 +148,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one that names it."""
-    groups = near_duplicates(docs, id_col, text_col)
-    spare = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(spare, id_col, "left_anti")
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id are judged each by itself.
+    Of rows with equal ids and texts one stays. A document without an id stays only if its
+    group has none with an id.
+    """
+    own = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"))
+    groups = near_duplicates(docs.select(own.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    rows = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first")).filter("key != first or n > 1")
+    single = docs.join(rows, own == rows["key"], "left_anti")
+    repeated = rows.filter("key = first").select("key")
+    return single.unionByName(docs.join(repeated, own == repeated["key"], "left_semi").dropDuplicates([id_col, text_col]))

@@ -41,6 +41,16 @@ def test_fingerprints_and_components(docs):
         assert found[i].component_id == min((x for x in group if x is not None), default=None)
 
 
+def test_one_document_of_each_group_stays(docs):
+    a, b, c = (_text(k, 60) for k in (1, 2, 3))
+    rows = [(5, a), (7, a), (7, b), (7, b), (None, b), (None, c), (None, c), (8, None), (9, "")]
+    source = docs(rows)
+    left = simhash.drop_near_duplicates(source)
+    assert left.columns == source.columns
+    found = [(r.doc_id, r.text) for r in left.collect()]
+    assert sorted(found, key=str) == sorted([(5, a), (7, b), (None, c), (8, None)], key=str)
+
+
 def test_covering_masks_hide_every_pair_of_bits():
     for radius in (1, 2, 3):
         masks = [m % 2**64 for m in simhash.covering_masks(radius)]
