@@ -59,6 +59,11 @@ def prematch_features(results: DataFrame) -> DataFrame:
     Only matches won by one of their teams count, and only from days before the match.
     Rows without a date or without two different teams are left out.
     """
+    return team_records(results).drop("team_a", "team_b", "winner")
+
+
+def team_records(results: DataFrame) -> DataFrame:
+    """The columns of :func:`prematch_features`, with both teams and the winner."""
     matches = results.filter(
         F.col("date").isNotNull() & non_blank("team_a") & non_blank("team_b") & (F.col("team_a") != F.col("team_b"))
     ).select(
@@ -89,7 +94,8 @@ def prematch_features(results: DataFrame) -> DataFrame:
         named = record.withColumnsRenamed({**keys, "played": names[0], "won": names[1]})
         out = out.join(named, [*keys.values(), "date"], "left")
     counts = [c for c in out.columns if c.endswith(("_played", "_won", "meetings"))]
-    return out.select("match_id", "date", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts])
+    known = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts]
+    return out.select("match_id", "date", "team_a", "team_b", "winner", *known)
 
 
 # ---------------------------------------------------------------- reference SQL

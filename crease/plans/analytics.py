@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.text import sql_strip
-from crease.operators import cards, form, landing, parse, players, scoring, teams
+from crease.operators import cards, forecast, form, landing, parse, players, scoring, teams
 from crease.operators.features import matches_table
 from crease.sources import tables
 
@@ -105,6 +105,16 @@ def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.prematch_features(tables.match_results(spark, data_dir))
 
 
+def first_innings_total_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of every first innings' total after each over."""
+    return forecast.first_innings_forecast(_store(spark, data_dir))
+
+
+def match_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' chances in every match, from the results before it."""
+    return forecast.winner_forecast(tables.match_results(spark, data_dir))
+
+
 # ------------------------------------------------ landed files
 
 
