@@ -380,6 +380,28 @@ def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     ).select(*DELIVERY_COLUMNS, *keep)
 
 
+def parsed_rejects(parsed: DataFrame) -> DataFrame:
+    """Short ball records and undecodable files, from rows parsed ``with_short`` that keep ``_utf8``."""
+    short = parsed.filter(F.col("_short")).select(
+        "match_id",
+        F.col("_seq").alias("seq"),
+        F.col("_n_fields").alias("n_fields"),
+        F.lit("short_ball_record").alias("reason"),
+    )
+    undecodable = (
+        parsed.filter(~F.col("_utf8"))
+        .select("match_id")
+        .distinct()
+        .select(
+            "match_id",
+            F.lit(None).cast("long").alias("seq"),
+            F.lit(None).cast("int").alias("n_fields"),
+            F.lit("invalid_utf8").alias("reason"),
+        )
+    )
+    return short.unionByName(undecodable)
+
+
 def ingest_deliveries(files: DataFrame, corrected: bool = False, ordered: bool = False) -> DataFrame:
     """Deliveries of the current version of every landed match file."""
     return normalize_deliveries(parse_matches(files, corrected, ordered))

@@ -59,24 +59,7 @@ def ingest(
         if ordered:
             play = play.orderBy("match_id", "_seq")
         storage.write_table(parse.normalize_deliveries(play), paths["deliveries"])
-        short = parsed.filter(F.col("_short")).select(
-            "match_id",
-            F.col("_seq").alias("seq"),
-            F.col("_n_fields").alias("n_fields"),
-            F.lit("short_ball_record").alias("reason"),
-        )
-        undecodable = (
-            parsed.filter(~F.col("_utf8"))
-            .select("match_id")
-            .distinct()
-            .select(
-                "match_id",
-                F.lit(None).cast("long").alias("seq"),
-                F.lit(None).cast("int").alias("n_fields"),
-                F.lit("invalid_utf8").alias("reason"),
-            )
-        )
-        storage.write_table(short.unionByName(undecodable), paths["rejects"])
+        storage.write_table(parse.parsed_rejects(parsed), paths["rejects"])
     finally:
         parsed.unpersist()
     deliveries = storage.read_back(spark, paths["deliveries"])

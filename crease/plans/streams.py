@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease import storage
 from crease.operators import landing as landing_ops
 from crease.operators import parse
+from crease.schemas import MATCH_FILE_COLUMNS
 from crease.sources.tables import MATCH_FILES
 from crease.streaming import landing
 
@@ -54,7 +55,7 @@ def stream_dedup_files(spark: SparkSession, data_dir: str, state_dir: str | None
     """Each landed path passed downstream exactly once by a stream."""
     state = state_dir or storage.new_run_dir(spark, "dedup-stream")
     landing.dedup_files(_stream(spark, data_dir), state).awaitTermination()
-    return storage.read_back(spark, f"{state.rstrip('/')}/files")
+    return storage.read_back(spark, f"{state.rstrip('/')}/files").select(*MATCH_FILE_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -18,12 +18,14 @@ only, so it stays the size of the current tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import storage
-from crease.operators import features, records
-from crease.operators.parse import normalize_deliveries, parse_files
+from crease.operators import features
+from crease.operators.parse import normalize_deliveries, parse_files, parsed_rejects
+from crease.operators.records import with_records
 from crease.schemas import (
     DELIVERY_COLUMNS,
     INNINGS_FEATURE_COLUMNS,
@@ -31,7 +33,7 @@ from crease.schemas import (
     MATCH_FILE_COLUMNS,
     MATCH_FILES_SCHEMA,
 )
-from crease.sources.files import current_files
+from crease.sources.files import current_files, is_utf8
 
 # Version order of a match: newest landing, then greatest path, then latest batch.
 VERSION_COLUMNS = ["modified_at", "path", "batch_id"]
@@ -45,20 +47,23 @@ def _log(state_dir: str, part: str) -> str:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, corrected: bool = False) -> None:
-    """Parse one micro-batch of landed files into the version log (idempotent per batch id)."""
+    """Parse one micro-batch of landed files into the version log (idempotent per batch id).
+
+    The parsed rows are kept while deliveries and rejects are written, so content is split once.
+    """
     spark = batch.sparkSession
     files = current_files(batch.select(*MATCH_FILE_COLUMNS))
-    files = files.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    parsed = records.with_records(files)
+    files = with_records(files).withColumns({"batch_id": F.lit(batch_id).cast("long"), "_utf8": is_utf8("content")})
     keep = tuple(VERSION_COLUMNS)
+    parsed = parse_files(files, corrected, keep=(*keep, "_utf8"), with_short=True).persist(StorageLevel.MEMORY_AND_DISK)
     where = f"batch_id={batch_id}"
     deliveries_path = f"{_log(state_dir, 'deliveries')}/{where}"
-    storage.write_table(
-        normalize_deliveries(parse_files(parsed, corrected, keep=keep).drop("_seq"), keep=keep).drop(
-            "batch_id"
-        ),
-        deliveries_path,
-    )
+    try:
+        play = normalize_deliveries(parsed.filter(~F.col("_short")), keep=keep)
+        storage.write_table(play.drop("batch_id"), deliveries_path)
+        storage.write_table(parsed_rejects(parsed), f"{_log(state_dir, 'rejects')}/{where}")
+    finally:
+        parsed.unpersist()
     written = storage.read_back(spark, deliveries_path).withColumn("batch_id", F.lit(batch_id).cast("long"))
     versions = ["match_id", *VERSION_COLUMNS]
     storage.write_table(
@@ -73,7 +78,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, corrected: boo
         ),
         f"{_log(state_dir, 'matches')}/{where}",
     )
-    storage.write_table(records.rejected(parsed), f"{_log(state_dir, 'rejects')}/{where}")
 
 
 def _current(spark: SparkSession, state_dir: str, part: str) -> DataFrame:
@@ -173,13 +177,25 @@ def arrivals_per_hour(files_stream: DataFrame, out_dir: str, available_now: bool
 
 
 def dedup_files(files_stream: DataFrame, out_dir: str, available_now: bool = True):
-    """Pass each landed path downstream exactly once into a Parquet sink."""
+    """Pass each landed path downstream exactly once, into ``<out_dir>/files`` with a folder per batch.
+
+    Copies within a batch are dropped before content moves between tasks, so a path listed very
+    many times burdens none. Paths of earlier batches are known from their folders, and a
+    batch replayed after a stop overwrites its own.
+    """
     out = out_dir.rstrip("/")
+    files = f"{out}/files"
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["path"])
+        if storage.is_folder(df.sparkSession, files):
+            passed = df.sparkSession.read.schema("path string, batch_id bigint").parquet(files)
+            new = new.join(passed.filter(F.col("batch_id") < batch_id).select("path"), "path", "left_anti")
+        storage.write_table(new.select(*MATCH_FILE_COLUMNS), f"{files}/batch_id={batch_id}")
+
     return (
         files_stream.select(*MATCH_FILE_COLUMNS)
-        .dropDuplicates(["path"])
-        .writeStream.format("parquet")
-        .option("path", f"{out}/files")
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"}))
         .start()

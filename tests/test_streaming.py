@@ -79,6 +79,15 @@ def test_arrivals_and_dedup_streams(spark, scratch):
     files = tables.match_files(spark, d)
     got = storage.read_back(spark, f"{out}/arrivals")
     assert _bag(got) == _bag(arrivals_batch(files))
-    passed = spark.read.parquet(f"{dedup}/files")
+    passed = spark.read.parquet(f"{dedup}/files").select(*files.columns)
     assert passed.count() == files.select("path").distinct().count()
     assert _bag(passed) == _bag(files.dropDuplicates(["path"]))
+
+
+def test_path_listed_thousands_of_times_passes_once(spark, scratch):
+    source = os.path.join(scratch, "listing")
+    row = spark.range(1).selectExpr("'a.csv' path", "timestamp_ntz'2024-01-01 00:00:00' modified_at", "1L length", "X'41' content")
+    row.crossJoin(spark.range(3000)).drop("id").repartition(4).write.parquet(source)
+    stream = landing.landed_files_stream(spark, source, max_files_per_trigger=1)
+    landing.dedup_files(stream, scratch).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/files").count() == 1
