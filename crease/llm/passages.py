@@ -1,14 +1,16 @@
-"""Remove passages that repeat across documents, by content-defined chunks.
-
-A gear rolling hash over the last few bytes decides where a text is cut, so equal
-passages are cut alike wherever they stand and whatever was inserted before them.
-Chunks are compared by digest. Runs of chunks that other documents have too are
-repeated passages; all but one copy of each is removed.
+"""Remove passages that repeat across documents, found by content-defined groups of words.
+
+A passage repeats if another document has the same words in the same order, ``RUN_WORDS`` of
+them or more. To find these without comparing every window of every text, each text first
+picks short groups of neighbouring words by their hashes alone, so that any window of
+``RUN_WORDS`` words holds a picked group and equal windows pick equal ones. Only windows around
+groups that other texts have too are then compared, all of them. So passages are found up to
+their exact ends, and common phrases alone are never taken for one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,94 +20,111 @@ from pyspark.sql import functions as F
 
 from crease.storage import new_run_dir, read_back, write_table
 
-_GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 _BLANK = bytes(32 if chr(c) in " \t\n\v\f\r" else c for c in range(256))
-#: One blank in so many ends a chunk, on average; of other characters, one in so many, for text without blanks.
-BLANKS_A_CHUNK, CHARS_A_CHUNK = 4, 512
-#: Words in one run of repeated chunks that make a repeated passage. The chunks at a passage's two ends
-#: reach beyond it and don't repeat, so a passage of 50 words has a run of about 43, and of 30 all but surely.
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+#: Words in a row that make a repeated passage if another document has them too.
 RUN_WORDS = 30
 
 
-def cut(text: str | None) -> tuple[bytes, np.ndarray]:
-    """A text's UTF-8 bytes with plain blanks, and where its chunks start (and the end)."""
-    raw = (text or "").encode("utf-8", "replace").translate(_BLANK)
-    data = np.frombuffer(raw, np.uint8)
-    if not len(data):
-        return raw, np.zeros(1, np.int64)
-    h = _GEAR[data]
-    for k in (1, 2, 4):  # the gear hash of the last 8 bytes: each counts twice as much as the one after it
-        h[k:] += h[:-k] << np.uint32(k)
-    h = h * np.uint32(0x9E3779B1) >> np.uint32(16)
-    blank = data == 32
-    ends = blank & (h % BLANKS_A_CHUNK == 0)
-    ends[:-1] |= (h[:-1] % CHARS_A_CHUNK == 1) & ~blank[:-1] & ((data[1:] & 0xC0) != 0x80)
-    return raw, np.unique(np.concatenate(([0], np.flatnonzero(ends) + 1, [len(data)])))
-
-
-def words_before(raw: bytes, at: np.ndarray) -> np.ndarray:
-    """How many words start before each of the given bytes."""
-    word = np.frombuffer(raw, np.uint8) != 32
-    starts = word.copy()
-    starts[1:] &= ~word[:-1]
-    return np.concatenate(([0], np.cumsum(starts)))[at]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(digest, doc, at)`` for the ``at``-th chunk of each text."""
-    digest = xxhash.xxh3_64_digest
-    for batch in batches:
-        docs, places, digests, size = [], [], [], 0
-        for doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            raw, at = cut(text)
-            spots = at.tolist()
-            digests.append(b"".join([digest(raw[a:b]) for a, b in zip(spots[:-1], spots[1:], strict=True)]))
-            docs.append(np.full(len(at) - 1, doc, np.int64))
-            places.append(np.arange(len(at) - 1, dtype=np.int32))
-            size += len(at) - 1
-            if size >= 100_000:
-                yield _chunk_rows(digests, docs, places)
-                docs, places, digests, size = [], [], [], 0
-        if docs:
-            yield _chunk_rows(digests, docs, places)
-
-
-def _chunk_rows(digests: list[bytes], docs: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
-    values = np.frombuffer(b"".join(digests), ">i8").astype(np.int64)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(values), pa.array(np.concatenate(docs)), pa.array(np.concatenate(places))], ["digest", "doc", "at"]
-    )
-
-
-def _runs(words: np.ndarray, chunks: np.ndarray, least: int) -> np.ndarray:
-    """First chunk and the one after the last of each run of neighbouring ``chunks`` with ``least`` words.
-
-    ``words`` counts the words before each chunk of the text.
-    """
-    own = np.unique(chunks)
-    breaks = np.flatnonzero(np.diff(own) != 1)
-    runs = np.stack((own[np.append(0, breaks + 1)], own[np.append(breaks, -1)] + 1), axis=1) if len(own) else np.zeros((0, 2), int)
-    return runs[words[runs[:, 1]] - words[runs[:, 0]] >= least]
-
-
-def without_runs(text: str, repeated: np.ndarray, spare: np.ndarray, least: int) -> dict:
-    """A text without its spare passages, given which of its chunks repeat and which of these another document keeps."""
-    raw, at = cut(text)
-    words = words_before(raw, at)
-    n_repeated, n_removed = (
-        int(np.diff(words[_runs(words, chunks, least)], axis=1).sum()) for chunks in (repeated, spare)
-    )
-    if not n_removed:
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    h = a * _ODD[0] + b
+    h ^= h >> np.uint64(32)
+    h *= _ODD[1]
+    return h ^ (h >> np.uint64(29))
+
+
+def _over(values: np.ndarray, n: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over every ``n`` neighbouring values; it may see a value twice."""
+    if len(values) < n:
+        return values[:0]
+    size = 1
+    while 2 * size <= n:
+        values = join(values[:-size], values[size:])
+        size *= 2
+    return join(values[: size - n], values[n - size :]) if n > size else values
+
+
+def word_hashes(text: str) -> np.ndarray:
+    words = text.encode("utf-8", "replace").split()
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+
+
+def _group_words(least: int) -> int:
+    """Words in a picked group: fewer make more chance matches, more make more groups."""
+    return max(1, least * 2 // 5)
+
+
+def picked_groups(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests and places of the groups that are the smallest in some window of ``least`` words."""
+    size = _group_words(least)
+    if len(words) < least:
+        return words[:0], np.zeros(0, np.int64)
+    groups, width = _over(words, size, _mixed), least - size + 1
+    lows = np.pad(_over(groups, width, np.minimum), width - 1)
+    at = np.flatnonzero(_over(lows, width, np.maximum) == groups)
+    return groups[at], at
+
+
+def windows_around(words: np.ndarray, groups: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests and places of all windows of ``least`` words that hold one of the groups at the given places."""
+    windows = _over(words, least, _mixed)
+    near = np.zeros(len(words) + 1, np.int64)
+    np.add.at(near, np.maximum(groups - (least - _group_words(least)), 0), 1)
+    np.add.at(near, groups + 1, -1)
+    at = np.flatnonzero(np.cumsum(near)[: len(windows)])
+    return windows[at], at
+
+
+def _digests(of: Callable[..., tuple[np.ndarray, np.ndarray]], least: int):
+    """``(digest, print, at)`` for what ``of`` finds in each text; the first column is the text's print."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [], 0
+            for own, text, *places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                digests, at = of(word_hashes(text), *(np.array(p, np.int64) for p in places), least)
+                found.append((digests.view(np.int64), np.full(len(at), own, np.int64), at.astype(np.int32)))
+                size += len(at)
+                if size >= 100_000:
+                    yield _rows(found)
+                    found, size = [], 0
+            if found:
+                yield _rows(found)
+
+    return find
+
+
+def _rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["digest", "print", "at"])
+
+
+def _covered(n_words: int, windows: np.ndarray, least: int) -> np.ndarray:
+    """Which words lie in one of the windows."""
+    change = np.zeros(n_words + 1, np.int64)
+    np.add.at(change, windows, 1)
+    np.add.at(change, windows + least, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def without_windows(text: str, repeated: np.ndarray, spare: np.ndarray, least: int) -> dict:
+    """A text without its spare passages, given where its repeated windows start and which of these another text keeps."""
+    whole = text.encode("utf-8", "replace")
+    word = np.frombuffer(whole.translate(_BLANK), np.uint8) != 32
+    starts = np.flatnonzero(word & ~np.concatenate(([False], word[:-1])))
+    n_repeated = int(_covered(len(starts), repeated, least).sum())
+    gone = _covered(len(starts), spare, least)
+    if not gone.any():
         return {"text": text, "repeated_words": n_repeated, "removed_words": 0, "removed": []}
-    cuts = at[_runs(words, spare, least)].tolist()
-    whole, left, last = text.encode("utf-8", "replace"), [], 0
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
+    cuts = np.concatenate(([0], starts[1:], [len(whole)]))[edges].reshape(-1, 2).tolist()
     chars = np.concatenate(([0], np.cumsum((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)))
+    left, last = [], 0
     for a, b in cuts:
         left.append(whole[last:a])
         last = b
     spans = [{"start": int(chars[a]), "end": int(chars[b])} for a, b in cuts]
     left = b"".join([*left, whole[last:]]).decode()
-    return {"text": left, "repeated_words": n_repeated, "removed_words": n_removed, "removed": spans}
+    return {"text": left, "repeated_words": n_repeated, "removed_words": int(gone.sum()), "removed": spans}
 
 
 _RESULT = (
@@ -128,37 +147,65 @@ def _lists(column: pa.ListArray) -> list[np.ndarray]:
 
 
 def _cleaned(least: int):
+    def clean_one(text: str | None, hits: np.ndarray, spare_copy: bool | None) -> dict:
+        if not text or (spare_copy is None and not len(hits)):
+            return {"text": text, "repeated_words": 0, "removed_words": 0, "removed": []}
+        repeated, spare = hits >> 1, hits[hits & 1 == 1] >> 1
+        if spare_copy is not None:  # other documents have the whole text
+            repeated = np.arange(max(0, len(text.encode("utf-8", "replace").split()) - least + 1))
+            spare = repeated if spare_copy else spare
+        return without_windows(text, repeated, spare, least)
+
     @F.arrow_udf(_RESULT)
-    def clean(texts: pa.Array, repeated: pa.Array, spare: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), _lists(repeated), _lists(spare), strict=True)
-        same = {"repeated_words": 0, "removed_words": 0, "removed": []}
-        return pa.array([without_runs(t, r, s, least) if t and len(r) else {"text": t} | same for t, r, s in rows], _ARROW)
+    def clean(texts: pa.Array, hits: pa.Array, spare_copy: pa.Array) -> pa.Array:
+        return pa.array(list(map(clean_one, texts.to_pylist(), _lists(hits), spare_copy.to_pylist())), _ARROW)
 
     return clean
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Read from a table, both sides of a join are dealt out anew, so Spark can split a key that very many rows have."""
+    return read_back(rows.sparkSession, write_table(rows, new_run_dir(rows.sparkSession, "passages")))
+
+
+def _in_several(found: DataFrame) -> DataFrame:
+    """The digests that more than one text has, and the smallest print among these texts."""
+    texts = found.groupBy("digest").agg(F.min("print").alias("first"), F.max("print").alias("last"))
+    return _stored(texts.filter("first != last").select("digest", "first"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_words: int = RUN_WORDS) -> DataFrame:
     """``(row, r)``: each row of ``docs``, and its text without passages that another document keeps.
 
-    ``r`` holds the ``text`` left, ``repeated_words`` (words in passages that other documents
-    have as well), ``removed_words``, and the ``removed`` character ranges of the original.
-    Of the documents that share a passage, the one with the smallest hash of id and text keeps it.
+    ``r`` holds the ``text`` left, ``repeated_words`` (words in passages of ``run_words`` or more
+    that other documents have as well), ``removed_words``, and the ``removed`` character ranges of
+    the original. Of the documents that share a passage, the one whose text has the smallest hash
+    keeps it; of equal texts, the one with the smallest hash of id and text. This order is the same for
+    all passages, so each removed word stays in a document before it.
 
     Rows with equal ids and texts are one document and get the same result. A null or empty text
     has no passages and stays as it is. Passages that only repeat within one document stay.
+    Words are compared without the white space between them.
     """
-    own = F.xxhash64(F.col(id_col), F.col(text_col))
-    rows = docs.select(own.alias("doc"), F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    chunks = rows.filter("text != ''").select("doc", "text").mapInArrow(_chunks, "digest bigint, doc bigint, at int")
-    shared = chunks.groupBy("digest").agg(F.min("doc").alias("keeper"), F.max("doc").alias("other")).filter("keeper != other")
-    # Read from a table, both sides of the join are dealt out anew, so Spark can split a chunk that very many documents have.
-    shared = read_back(docs.sparkSession, write_table(shared.select("digest", "keeper"), new_run_dir(docs.sparkSession, "passages")))
-    hits = (
-        chunks.join(shared.hint("shuffle_hash"), "digest")
-        .groupBy("doc")
-        .agg(F.collect_list("at").alias("repeated"), F.collect_list(F.when(F.col("keeper") != F.col("doc"), F.col("at"))).alias("spare"))
-    )
-    return rows.join(hits, "doc", "left").select("row", _cleaned(run_words)("text", "repeated", "spare").alias("r"))
+    own, text_print = F.xxhash64(F.col(id_col), F.col(text_col)), F.xxhash64(F.col(text_col))
+    rows = docs.select(text_print.alias("print"), own.alias("doc"), F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    texts = rows.filter("text != ''").select("print", "doc", "text")
+    copies = texts.groupBy("print").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).filter("keeper != last")
+    copies = _stored(copies.select("print", F.lit(None).cast("int").alias("at"), "keeper"))
+
+    def by_text(hits: DataFrame) -> DataFrame:
+        both = hits.withColumn("keeper", F.lit(None).cast("bigint")).unionByName(copies)
+        return _stored(both.groupBy("print").agg(F.collect_set("at").alias("hits"), F.min("keeper").alias("keeper")))
+
+    schema = "digest bigint, print bigint, at int"
+    groups = texts.select("print", "text").mapInArrow(_digests(picked_groups, run_words), schema)
+    near = by_text(groups.join(_in_several(groups).hint("shuffle_hash"), "digest").select("print", "at")).filter("size(hits) > 0")
+    near = _stored(texts.join(near, "print").filter("keeper is null or keeper = doc").select("print", "text", "hits"))
+    windows = near.mapInArrow(_digests(windows_around, run_words), schema)
+    spare = (F.col("first") != F.col("print")).cast("int")
+    hits = windows.join(_in_several(windows).hint("shuffle_hash"), "digest").select("print", (2 * F.col("at") + spare).alias("at"))
+    clean = _cleaned(run_words)("text", "hits", F.col("keeper") != F.col("doc"))
+    return rows.join(by_text(hits), "print", "left").select("row", clean.alias("r"))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size_col: str = "n_chars") -> DataFrame:

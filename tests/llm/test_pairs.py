@@ -101,6 +101,13 @@ def test_passages_keep_one_copy(docs):
     assert all(found[i].text == t for i, t in [(9, rows[4][1]), *ODD])
 
 
+def test_text_of_common_phrases_stays_whole(docs):
+    phrases = [_text(1000 + k, 8) for k in range(40)]
+    rows = [(k, " ".join(random.Random(k).sample(phrases, 40))) for k in range(12)]
+    for r in passages.repeated_passages(docs(rows)).collect():
+        assert r.r.text == rows[r.row.doc_id][1] and r.r.repeated_words == 0
+
+
 def test_passages_spans_are_what_was_removed(docs):
     shared = _text(8, 70)
     rows = {k: f"Ünïcode {_text(k, 30)} {shared} {_text(k + 20, 30)}" for k in range(2)}
