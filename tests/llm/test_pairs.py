@@ -108,6 +108,18 @@ def test_text_of_common_phrases_stays_whole(docs):
         assert r.r.text == rows[r.row.doc_id][1] and r.r.repeated_words == 0
 
 
+def test_every_passage_is_found_to_its_exact_ends(docs):
+    sizes = {k: (29, 30, 31, 51, 55)[k % 5] for k in range(1000)}
+    shared = {k: _text(5000 + k, n) for k, n in sizes.items()}
+    rows = {2 * k + side: f"{side}a{k} {text} {side}b{k}" for k, text in shared.items() for side in (0, 1)}
+    found = {r.row.doc_id: r.r for r in passages.repeated_passages(docs(list(rows.items()))).collect()}
+    for k, n in sizes.items():
+        pair = [found[2 * k], found[2 * k + 1]]
+        assert [r.repeated_words for r in pair] == [n if n >= 30 else 0] * 2
+        assert sorted(r.removed_words for r in pair) == [0, n if n >= 30 else 0]
+        assert all(r.text == (f"{side}a{k} {side}b{k}" if r.removed_words else rows[2 * k + side]) for side, r in enumerate(pair))
+
+
 def test_passages_spans_are_what_was_removed(docs):
     shared = _text(8, 70)
     rows = {k: f"Ünïcode {_text(k, 30)} {shared} {_text(k + 20, 30)}" for k in range(2)}
