@@ -120,6 +120,16 @@ def test_every_passage_is_found_to_its_exact_ends(docs):
         assert all(r.text == (f"{side}a{k} {side}b{k}" if r.removed_words else rows[2 * k + side]) for side, r in enumerate(pair))
 
 
+def test_each_removed_word_stays_in_another_document(docs):
+    a, b, c = (_text(k, 40) for k in (31, 32, 33))
+    rows = [(1, f"{a} {b}"), (2, f"{b} {c}"), (3, f"{a} {b} {c}"), (4, f"{a} {b} {c}"), (None, b), (None, b), (5, f"{c} {a}")]
+    left = [r.r.text for r in passages.repeated_passages(docs(rows)).collect()]
+    assert len(left) == len(rows)
+    kept = " ".join(sorted(set(left)))
+    assert all(kept.split().count(w) >= 1 for x in (a, b, c) for w in x.split())
+    assert all(sum(w in t for t in set(left)) == 1 for x in (a, b, c) for w in [" ".join(x.split()[5:10])])
+
+
 def test_passages_spans_are_what_was_removed(docs):
     shared = _text(8, 70)
     rows = {k: f"Ünïcode {_text(k, 30)} {shared} {_text(k + 20, 30)}" for k in range(2)}
