@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.llm.bpe import default_tokenizer_file, token_digests
+from crease.llm.bpe import checked_tokens, default_tokenizer_file
 from crease.llm.decontaminate import drop_contaminated
 from crease.llm.language import keep_identified
 from crease.llm.passages import drop_repeated_passages
@@ -37,8 +37,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode what is left, and check that it decodes."""
-    return token_digests(docs, default_tokenizer_file())
+    """Encode what is left; the token ids are kept, and each text is checked to decode to itself."""
+    return checked_tokens(docs, default_tokenizer_file())
 
 
 STAGES = [

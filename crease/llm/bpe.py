@@ -520,19 +520,36 @@ def round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
     A null text counts as empty and has no ids. Repeated rows and null ids are
     encoded like others; further columns are ignored; an empty table gives an empty one.
     """
+    return _coded(docs, tokenizer_file, id_col, text_col).select(id_col, "ids", "decoded")
+
+
+def _coded(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str) -> DataFrame:
+    """``(id, text, ids, decoded)`` per document."""
     tokenizer = Tokenizer.build(docs, tokenizer_file, text_col)
-    coded = docs.select(F.col(id_col), tokenizer.encode(text_col).alias("ids"))
-    return coded.select(id_col, "ids", tokenizer.decode("ids").alias("decoded"))
+    coded = docs.select(F.col(id_col), F.col(text_col).alias("text"), tokenizer.encode(text_col).alias("ids"))
+    return coded.select(id_col, "text", "ids", tokenizer.decode("ids").alias("decoded"))
 
 
-def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Number of tokens, and digests of the ids and of the decoded text, per document."""
-    return round_trip(docs, tokenizer_file).select(
-        "doc_id",
+def _digests() -> list[Column]:
+    return [
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ]
+
+
+def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Number of tokens, and digests of the ids and of the decoded text, per document."""
+    return round_trip(docs, tokenizer_file).select("doc_id", *_digests())
+
+
+def checked_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """The packed token ids of each document beside their digests.
+
+    ``decodes`` tells whether the ids give back the very text; a null text counts as empty.
+    """
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return _coded(docs, tokenizer_file, "doc_id", "text").select("doc_id", "ids", *_digests(), same.alias("decodes"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

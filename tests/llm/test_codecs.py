@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from crease.llm import bpe, sharding, token_counts, warc
 
 
@@ -55,6 +56,14 @@ def test_spark_round_trip(docs):
     assert bpe.round_trip(docs([]), bpe.default_tokenizer_file()).count() == 0
 
 
+def test_tokens_are_kept_and_checked(docs):
+    texts = {1: None, 2: "", 3: "the cat, the cat", 4: "été"}
+    known = Tokenizer.from_file(bpe.default_tokenizer_file())
+    for r in corpus_pipeline.encode_tokens(None, docs(list(texts.items())), "").collect():
+        want = known.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == want and r.n_tokens == len(want) and r.decodes
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "u", None), (4, "u\r\nX: y", ""), (5, "u", "ü" * 9000), (None, "u", "same")]
     frame = spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")
