@@ -35,7 +35,7 @@ _CLASS = np.array([_class_of(c) for c in range(256)], np.uint8)
 #: Lower-cased ASCII letters and bytes above ASCII belong to words.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-_MAX_COUNTED = 300_000  # different words of a language that a partition counts before it drops rare ones
+_MAX_COUNTED = 300_000  # different words that a task counts before it passes the counts on
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,6 @@ class Limits:
     min_chars: int = 200
     min_words: int = 50
     common_words: int = 50
-    #: A language has a reference if it labels this share of the documents, so there are at most 1,000.
-    min_share: float = 0.001
-    rare: float = 1e-4
 
 
 @dataclass(frozen=True)
@@ -127,68 +124,49 @@ def base_counts(text: str) -> dict[str, int]:
     }
 
 
-def _histograms(limits: Limits):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per language of this partition: character classes, number of words, and words that are common here."""
-        classes: dict[str, np.ndarray] = {}
-        words: dict[str, Counter] = {}
-        totals: Counter = Counter()
-        for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                raw = text.encode("utf-8", "replace")
-                classes.setdefault(lang, np.zeros(_CLASSES, np.int64))[:] += class_counts(raw)
-                found = raw.translate(_LETTERS).split()
-                totals[lang] += len(found)
-                words.setdefault(lang, Counter()).update(found)
-            for lang, of in words.items():
-                if len(of) > _MAX_COUNTED:
-                    words[lang] = _common(of, totals[lang] * limits.rare / 4)
-        for lang, of in classes.items():
-            rows = [(f"{k}", int(n)) for k, n in enumerate(of)] + [("words", totals[lang])]
-            rows += [(f" {w.decode('utf-8', 'replace')}", n) for w, n in _common(words[lang], totals[lang] * limits.rare).items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(rows)), pa.array([k for k, _ in rows]), pa.array([n for _, n in rows])], ["lang", "what", "n"]
-            )
-
-    return count
-
-
-def _common(of: Counter, least: float) -> Counter:
-    return Counter({w: n for w, n in of.items() if n > least})
+def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of character classes (``what`` is a number) and of words (with a blank before them), by language."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            raw = text.encode("utf-8", "replace")
+            counts.update({(lang, b"%d" % k): n for k, n in enumerate(class_counts(raw).tolist())})
+            words = Counter(raw.translate(_LETTERS).split())
+            counts.update({(lang, b" " + w): n for w, n in words.items()})
+            if len(counts) > _MAX_COUNTED:
+                yield _count_rows(counts)
+                counts.clear()
+    yield _count_rows(counts)
+
+
+def _count_rows(counts: Counter) -> pa.RecordBatch:
+    langs, whats = pa.array([k for k, _ in counts], pa.string()), pa.array([w for _, w in counts], pa.binary())
+    return pa.RecordBatch.from_arrays([langs, whats, pa.array(list(counts.values()), pa.int64())], ["lang", "what", "n"])
 
 
 def references(docs: DataFrame, limits: Limits) -> dict[str, Reference]:
-    """Each language's histograms over all its documents.
+    """Each language's histograms over all its different texts, so copies of a text count once.
 
-    Every partition counts all its words and reports those above the share
-    ``rare``, so a common word's count lacks at most about that share. Labels of less than
-    ``min_share`` of the documents get no reference.
+    A language has a reference if its texts together are as long as the guards ask of one text.
     """
     rows = docs.filter("lang is not null and text is not null").select(F.col("lang").cast("string").alias("lang"), "text")
-    total = rows.agg(F.count(F.lit(1)).alias("all"))
-    frequent = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(total))
-    langs = [r["lang"] for r in frequent.filter(F.col("n") >= limits.min_share * F.col("all")).collect()]
-    counts = (
-        rows.filter(F.col("lang").isin(langs))
-        .mapInArrow(_histograms(limits), "lang string, what string, n bigint")
-        .groupBy("lang", "what")
-        .agg(F.sum("n").alias("n"))
-    )
-    place = Window.partitionBy("lang", F.col("what").startswith(" ")).orderBy(F.desc("n"), "what")
-    top = counts.withColumn("place", F.row_number().over(place)).filter(
-        ~F.col("what").startswith(" ") | (F.col("place") <= limits.common_words)
-    )
-    by_lang: dict[str, dict[str, int]] = {}
+    counts = rows.distinct().mapInArrow(_histograms, "lang string, what binary, n bigint").groupBy("lang", "what").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("word", F.substring("what", 1, 1) == F.lit(b" ")).checkpoint()
+    classes: dict[str, np.ndarray] = {}
+    for row in counts.filter("not word").collect():
+        classes.setdefault(row["lang"], np.zeros(_CLASSES))[int(row["what"])] = row["n"]
+    totals = dict(counts.filter("word").groupBy("lang").agg(F.sum("n")).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "what"))
+    common: dict[str, dict[bytes, int]] = {}
+    top = counts.filter("word").withColumn("place", place).filter(F.col("place") <= limits.common_words)
     for row in top.orderBy("lang", "place").collect():
-        by_lang.setdefault(row["lang"], {})[row["what"]] = row["n"]
+        common.setdefault(row["lang"], {})[bytes(row["what"][1:])] = row["n"]
     found = {}
-    for lang, of in by_lang.items():
-        common = [w for w in of if w[0] == " "]
-        shares = [of[w] for w in common]
-        classes = np.array([of[f"{k}"] for k in range(_CLASSES)], np.float64)
-        if classes.sum():
-            shares = np.array([*shares, max(of["words"] - sum(shares), 1)], np.float64)
-            found[lang] = Reference(classes, {w[1:].encode(): k for k, w in enumerate(common)}, shares)
+    for lang, of in classes.items():
+        if of.sum() >= limits.min_chars:
+            words = common.get(lang, {}) if totals.get(lang, 0) >= limits.min_words else {}
+            shares = np.array([*words.values(), max(totals.get(lang, 0) - sum(words.values()), 1)], np.float64)
+            found[lang] = Reference(of, {w: k for k, w in enumerate(words)}, shares)
     return found
 
 
@@ -224,9 +202,9 @@ def quality_rules(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     three-word windows. ``kept``: the base rules passed, and neither distance exceeds by
-    more than its limit what half of the language's documents have. So a reference that a
-    large group of copies has bent counts against no one. A distance that a guard left
-    out is no reason to drop.
+    more than its limit what half of the language's different texts have. Copies of a text
+    count once there and in the references, so a large group of them turns neither against
+    other documents. A distance that a guard left out is no reason to drop.
 
     A null text has no words and fails. Repeated rows are judged like others;
     further columns are ignored.
@@ -234,9 +212,9 @@ def quality_rules(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     limits = limits or Limits()
     found = references(docs, limits)
     r = measure(docs.sparkSession, found, limits, F.col("text"), F.col("lang"))
-    known = F.when(F.col("lang").cast("string").isin(list(found)), F.col("lang").cast("string"))
-    rows = docs.select("doc_id", known.alias("ref"), r.alias("r")).select("doc_id", "ref", "r.*").checkpoint()
-    usual = rows.groupBy("ref").agg(
+    rows = docs.select("doc_id", F.col("lang").cast("string").alias("ref"), F.xxhash64("text").alias("print"), r.alias("r"))
+    rows = rows.select("doc_id", "ref", "print", "r.*").checkpoint()
+    usual = rows.dropDuplicates(["ref", "print"]).groupBy("ref").agg(
         *[F.percentile_approx(f"{c}_distance", 0.5, 1000).alias(f"usual_{c}") for c in ("class", "word")]
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -246,7 +224,7 @@ def quality_rules(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
         rows.join(F.broadcast(usual.withColumnRenamed("ref", "of")), F.col("ref").eqNullSafe(F.col("of")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~far)
-        .drop("ref", "of", "usual_class", "usual_word")
+        .drop("ref", "print", "of", "usual_class", "usual_word")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,3 +75,39 @@ def test_quality_of_odd_rows(docs):
 def test_distance_is_a_metric_of_histograms():
     a, b = np.array([1, 0]), np.array([0, 5])
     assert divergence.js_distance(a, a * 3) == 0 and divergence.js_distance(a, b) == 1
+
+
+def _prose(seed, n=150):
+    """Made-up text: some words are common, as in any language."""
+    rng = np.random.default_rng(seed)
+    return " ".join(f"w{'aeioubdfgk'[k % 10]}{'lmnrst'[k // 10 % 6]}{'aeiou'[k // 60 % 5]}" for k in rng.zipf(1.3, n) % 300)
+
+
+def _noise(seed, n=150):
+    """Made-up junk: digits and symbols."""
+    return " ".join(f"#{x}%" for x in np.random.default_rng(seed).integers(10**4, 10**6, n))
+
+
+def test_copies_turn_no_one_out(spark):
+    rows = [(k, _prose(k), "en") for k in range(30)] + [(100 + k, _noise(1), "en") for k in range(60)]
+    found = divergence.quality_rules(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")).collect()
+    assert all(r.kept == (r.doc_id < 100) for r in found) and len(found) == 90
+
+
+def test_rare_languages_are_judged_too(spark):
+    rows = [(k, _prose(k), "xx") for k in range(15)] + [(100, _noise(2), "xx")]
+    common = spark.range(1000, 31_000).selectExpr("id AS doc_id", "concat('short ', id) AS text", "'en' AS lang")
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING").unionByName(common)
+    found = divergence.quality_rules(docs).filter("doc_id < 1000").collect()
+    assert all(r.kept == (r.doc_id < 100) for r in found) and len(found) == 16
+
+
+def test_every_word_counts_in_references(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_MAX_COUNTED", 50)
+    texts = [_prose(k) for k in range(20)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts * 2)], "doc_id BIGINT, text STRING, lang STRING")
+    want = Counter(" ".join(texts).encode().split())
+    for parts in (1, 7):
+        ref = divergence.references(docs.repartition(parts), divergence.Limits())["en"]
+        assert {w: ref.shares[k] for w, k in ref.words.items()} == {w: want[w] for w in ref.words}
+        assert len(ref.words) == 50 and ref.shares.sum() == want.total()
