@@ -7,6 +7,8 @@ becomes a default (0) or null, exactly as the ingest rules require.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def lenient_int(c: Column | str, default: int = 0) -> Column:
     return F.coalesce(value, F.lit(default).cast("long"))
 
 
+def add(*parts: Column) -> Column:
+    """The sum of 64-bit numbers; 0 if it is out of their range, like any unreadable number."""
+    return F.coalesce(reduce(F.try_add, parts), F.lit(0).cast("long"))
+
+
 def split_over_ball(c: Column | str) -> Column:
     """Split ``over.ball`` text at its first dot into a struct ``(over, ball)``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.balls import BOWLER_WICKET_KINDS
-from crease.functions.values import cricket_overs
+from crease.functions.values import add, cricket_overs
 from crease.operators.parse import ball_ctes
 
 
@@ -25,7 +25,7 @@ def extras_breakdown(balls: DataFrame) -> DataFrame:
     """Extras conceded by kind per match innings, and the extras field's own sum."""
     kinds = ["wides", "noballs", "byes", "legbyes", "penalty", "extras"]
     return in_play(balls).groupBy("match_id", "innings").agg(
-        *[F.sum(k).cast("long").alias(k) for k in kinds]
+        *[F.try_sum(k).cast("long").alias(k) for k in kinds]
     )
 
 
@@ -41,10 +41,10 @@ def dismissal_breakdown(balls: DataFrame) -> DataFrame:
 
 def _bowling_measures() -> list[Column]:
     legal = (F.col("wides") == 0) & (F.col("noballs") == 0)
-    charged = F.col("runs_off_bat") + F.col("wides") + F.col("noballs") + F.col("penalty")
+    charged = add(*map(F.col, ("runs_off_bat", "wides", "noballs", "penalty")))
     return [
         F.count_if(legal).alias("legal_balls"),
-        F.sum(charged).cast("long").alias("runs_conceded"),
+        F.try_sum(charged).cast("long").alias("runs_conceded"),
         F.count_if(F.col("kind_corrected").isin(*BOWLER_WICKET_KINDS)).alias("wickets"),
     ]
 
@@ -80,7 +80,7 @@ def bowling_figures(balls: DataFrame) -> DataFrame:
 def _batting_measures() -> list[Column]:
     r = F.col("runs_off_bat")
     return [
-        F.sum(r).cast("long").alias("runs"),
+        F.try_sum(r).cast("long").alias("runs"),
         F.count_if(F.col("wides") == 0).alias("balls"),
         F.count_if(r == 4).alias("fours"),
         F.count_if(r == 6).alias("sixes"),
@@ -134,7 +134,7 @@ def innings_scorecard(balls: DataFrame) -> DataFrame:
     bat = F.col("role.bat")
     r = F.when(bat, F.col("runs_off_bat"))
     card = roles.groupBy("match_id", "innings", F.col("role.name").alias("batsman")).agg(
-        F.sum(r).cast("long").alias("runs"),
+        F.try_sum(r).cast("long").alias("runs"),
         F.count_if(bat & (F.col("wides") == 0)).alias("balls"),
         F.count_if(bat & (F.col("runs_off_bat") == 4)).alias("fours"),
         F.count_if(bat & (F.col("runs_off_bat") == 6)).alias("sixes"),
@@ -156,13 +156,13 @@ def partnerships(balls: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     numbered = in_play(balls).withColumn(
-        "partnership", F.lit(1) + F.coalesce(F.sum(wicket).over(before), F.lit(0)).cast("long")
+        "partnership", F.lit(1) + F.coalesce(F.try_sum(wicket).over(before), F.lit(0)).cast("long")
     )
     names = F.array_union(F.collect_set("batsman"), F.collect_set("non_striker"))
     return (
         numbered.groupBy("match_id", "innings", "partnership")
         .agg(
-            F.sum(F.col("runs_off_bat") + F.col("extras")).cast("long").alias("runs"),
+            F.try_sum(add(F.col("runs_off_bat"), F.col("extras"))).cast("long").alias("runs"),
             F.count(F.lit(1)).alias("deliveries"),
             names.alias("_names"),
         )

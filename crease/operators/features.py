@@ -43,8 +43,8 @@ def filter_in_play(deliveries: DataFrame) -> DataFrame:
 
 def play_measures(runs: str = "runs", wickets: str = "wickets") -> list:
     return [
-        F.sum("runs").cast("long").alias(runs),
-        F.sum("wicket").cast("long").alias(wickets),
+        F.try_sum("runs").cast("long").alias(runs),
+        F.try_sum("wicket").cast("long").alias(wickets),
         F.count(F.lit(1)).alias("balls"),
     ]
 
@@ -107,7 +107,7 @@ def batting_totals(deliveries: DataFrame) -> DataFrame:
     return (
         filter_in_play(deliveries)
         .groupBy("batsman")
-        .agg(F.sum("runs").cast("long").alias("runs_scored"), F.count(F.lit(1)).alias("balls_faced"))
+        .agg(F.try_sum("runs").cast("long").alias("runs_scored"), F.count(F.lit(1)).alias("balls_faced"))
     )
 
 
@@ -117,7 +117,7 @@ def bowling_totals(deliveries: DataFrame) -> DataFrame:
         filter_in_play(deliveries)
         .groupBy("bowler")
         .agg(
-            F.sum("wicket").cast("long").alias("wickets_taken"),
+            F.try_sum("wicket").cast("long").alias("wickets_taken"),
             F.count(F.lit(1)).alias("balls_bowled"),
         )
     )

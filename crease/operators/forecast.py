@@ -41,7 +41,7 @@ def scores_after_overs(deliveries: DataFrame) -> DataFrame:
     overs = (
         balls.distinct()
         .groupBy("match_id", "over")
-        .agg(F.sum("runs").alias("runs"), F.sum("wicket").alias("wickets"), F.min("date").alias("date"))
+        .agg(F.try_sum("runs").alias("runs"), F.try_sum("wicket").alias("wickets"), F.min("date").alias("date"))
     )
     match = Window.partitionBy("match_id")
     so_far = match.orderBy("over").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -49,9 +49,9 @@ def scores_after_overs(deliveries: DataFrame) -> DataFrame:
         "match_id",
         F.min("date").over(match).alias("date"),
         "over",
-        F.sum("runs").over(so_far).alias("runs_to_date"),
-        F.sum("wickets").over(so_far).alias("wickets_to_date"),
-        F.sum("runs").over(match).alias("final_total"),
+        F.try_sum("runs").over(so_far).alias("runs_to_date"),
+        F.try_sum("wickets").over(so_far).alias("wickets_to_date"),
+        F.try_sum("runs").over(match).alias("final_total"),
     )
 
 

@@ -29,7 +29,7 @@ def player_form(deliveries: DataFrame) -> DataFrame:
         .filter(non_blank("batsman"))
         .distinct()
         .groupBy("match_id", "batsman")
-        .agg(F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
+        .agg(F.try_sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
     )
     dated = matches_table(deliveries).filter(F.col("date").isNotNull()).select("match_id", "date")
     before = Window.partitionBy("batsman").orderBy("date", "match_id").rowsBetween(-FORM_MATCHES, -1)
@@ -41,16 +41,16 @@ def player_form(deliveries: DataFrame) -> DataFrame:
         "runs",
         "balls",
         F.count(F.lit(1)).over(before).alias("form_matches"),
-        F.coalesce(F.sum("runs").over(before), zero).alias("form_runs"),
-        F.coalesce(F.sum("balls").over(before), zero).alias("form_balls"),
+        F.coalesce(F.try_sum("runs").over(before), zero).alias("form_runs"),
+        F.coalesce(F.try_sum("balls").over(before), zero).alias("form_balls"),
     )
 
 
 def _record_before(sides: DataFrame, keys: list[str]) -> DataFrame:
     """Decided matches and wins of each ``keys`` before every day on which they occur."""
-    days = sides.groupBy(*keys, "date").agg(F.sum("decided").alias("played"), F.sum("won").alias("won"))
+    days = sides.groupBy(*keys, "date").agg(F.try_sum("decided").alias("played"), F.try_sum("won").alias("won"))
     before = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select(*keys, "date", *[F.sum(c).over(before).alias(c) for c in ("played", "won")])
+    return days.select(*keys, "date", *[F.try_sum(c).over(before).alias(c) for c in ("played", "won")])
 
 
 def prematch_features(results: DataFrame) -> DataFrame:

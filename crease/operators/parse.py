@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crease.functions import balls as B
 from crease.functions.text import mentions_rain_rule, sql_rain_rule, sql_strip, strip
 from crease.functions.values import (
+    add,
     lenient_date,
     lenient_int,
     split_over_ball,
@@ -23,7 +24,7 @@ from crease.functions.values import (
     sql_lenient_int,
     sql_split_over_ball,
 )
-from crease.operators.records import each, files_prelude, is_info, is_short_ball, valid_balls, with_records
+from crease.operators.records import each, files_prelude, is_info, is_short_ball, valid_balls, where, with_records
 from crease.schemas import DELIVERY_COLUMNS, PARSED_COLUMNS
 from crease.sources.files import current_files
 
@@ -141,6 +142,13 @@ def match_metadata(files: DataFrame) -> DataFrame:
     )
 
 
+def landed_venues(files: DataFrame) -> DataFrame:
+    """The venue each current file ends up with, of those that name one."""
+    cur = with_info(with_records(current_files(files)))
+    venue = F.try_element_at(key_events(F.col("info"), "venue"), F.lit(-1))["value"]
+    return where(cur, venue.isNotNull(), F.col("match_id"), venue.alias("venue"))
+
+
 def dls_flag(files: DataFrame) -> DataFrame:
     """Per current file: the default rain-rule text search and the corrected method-only test."""
     info = F.col("info")
@@ -262,7 +270,7 @@ def runs_and_wicket(files: DataFrame) -> DataFrame:
     return current_typed_balls(files).select(
         "match_id",
         "seq",
-        (F.col("runs_off_bat") + F.col("extras")).alias("runs"),
+        add(F.col("runs_off_bat"), F.col("extras")).alias("runs"),
         B.wicket_flag(F.col("kind")).alias("wicket"),
         B.wicket_flag(F.col("kind_corrected")).alias("wicket_corrected"),
     )
@@ -354,8 +362,8 @@ def parse_matches(files: DataFrame, corrected: bool = False, ordered: bool = Fal
 def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Force parsed rows into the 13 stored delivery columns and types.
 
-    ``runs = runs_off_bat + extras``; ``wicket`` is 1 when the trimmed
-    dismissal kind is non-empty; null integers become 0 and null flags false.
+    ``runs = runs_off_bat + extras``, or 0 if that is out of range; ``wicket`` is 1 when the
+    trimmed dismissal kind is non-empty; null integers become 0 and null flags false.
     """
 
     def as_long(c: str) -> Column:
@@ -371,7 +379,7 @@ def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         as_long("ball").alias("ball"),
         F.col("batsman"),
         F.col("bowler"),
-        (as_long("runs_off_bat") + as_long("extras")).alias("runs"),
+        add(as_long("runs_off_bat"), as_long("extras")).alias("runs"),
         B.wicket_flag(F.col("dismissal_kind")).alias("wicket"),
         F.col("venue"),
         F.col("date").cast("date").alias("date"),
@@ -381,13 +389,16 @@ def normalize_deliveries(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 
 def parsed_rejects(parsed: DataFrame) -> DataFrame:
-    """Short ball records and undecodable files, from rows parsed ``with_short`` that keep ``_utf8``."""
-    short = parsed.filter(F.col("_short")).select(
-        "match_id",
-        F.col("_seq").alias("seq"),
-        F.col("_n_fields").alias("n_fields"),
-        F.lit("short_ball_record").alias("reason"),
+    """Records and files that lost something, from rows parsed ``with_short`` that keep ``_utf8``.
+
+    These are ball records too short to count, balls whose runs are out of range, and undecodable files.
+    """
+    reason = F.when(F.col("_short"), "short_ball_record").when(
+        F.try_add("runs_off_bat", "extras").isNull(), "runs_out_of_range"
     )
+    records = parsed.select(
+        "match_id", F.col("_seq").alias("seq"), F.col("_n_fields").alias("n_fields"), reason.alias("reason")
+    ).filter("reason is not null")
     undecodable = (
         parsed.filter(~F.col("_utf8"))
         .select("match_id")
@@ -399,7 +410,7 @@ def parsed_rejects(parsed: DataFrame) -> DataFrame:
             F.lit("invalid_utf8").alias("reason"),
         )
     )
-    return short.unionByName(undecodable)
+    return records.unionByName(undecodable)
 
 
 def ingest_deliveries(files: DataFrame, corrected: bool = False, ordered: bool = False) -> DataFrame:
@@ -446,13 +457,7 @@ def abandoned_placeholders(files: DataFrame) -> DataFrame:
     """One row per current file with no valid ball, with its end-of-file metadata."""
     cur = with_info(with_records(current_files(files)))
     meta = file_metadata(F.col("info"))
-    return cur.filter(F.size(valid_balls(F.col("records"))) == 0).select(
-        "match_id",
-        meta["venue"].alias("venue"),
-        meta["date"].alias("date"),
-        meta["method"].alias("method"),
-        meta["is_dls"].alias("is_dls"),
-    )
+    return where(cur, F.size(valid_balls(F.col("records"))) == 0, F.col("match_id"), meta.alias("m")).select("match_id", "m.*")
 
 
 # ---------------------------------------------------------------- reference SQL

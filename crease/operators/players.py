@@ -45,7 +45,7 @@ def name_form_variants(uses: DataFrame) -> DataFrame:
     canon = uses.withColumn("canonical", nfc("name"))
     grouped = canon.groupBy("canonical").agg(
         F.array_sort(F.collect_list("name")).alias("forms"),
-        F.sum("uses").cast("long").alias("uses"),
+        F.try_sum("uses").cast("long").alias("uses"),
     )
     return grouped.filter(F.size("forms") >= 2).select("canonical", "forms", "uses")
 
@@ -101,9 +101,7 @@ def venue_spellings(spellings: DataFrame) -> DataFrame:
         .withColumn("venue_key", venue_key())
     )
     best = Window.partitionBy("venue_key").orderBy(F.col("matches").desc(), F.col("venue").asc())
-    ranked = per_spelling.withColumn("_rank", F.row_number().over(best))
-    canonical = ranked.filter(F.col("_rank") == 1).select("venue_key", F.col("venue").alias("canonical"))
-    return per_spelling.join(canonical, "venue_key").select("venue", "canonical", "venue_key", "matches")
+    return per_spelling.select("venue", F.first("venue").over(best).alias("canonical"), "venue_key", "matches")
 
 
 def season_venue_report(deliveries: DataFrame, matches: DataFrame, spellings: DataFrame) -> DataFrame:
@@ -115,12 +113,12 @@ def season_venue_report(deliveries: DataFrame, matches: DataFrame, spellings: Da
     in_play = F.col("innings") > 0
     played = matches_table(
         deliveries,
-        *[F.sum(F.when(in_play, F.col(c))).alias(total) for c, total in (("runs", "runs"), ("wicket", "wickets"))],
+        *[F.try_sum(F.when(in_play, F.col(c))).alias(total) for c, total in (("runs", "runs"), ("wicket", "wickets"))],
     ).select("match_id", "venue", "date", "runs", "wickets")
     stored = matches.select(
         "match_id", F.when(non_blank("venue"), F.col("venue")).alias("_venue"), F.col("date").alias("_date")
     )
-    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("matches", "runs", "wickets")]
+    totals = [F.coalesce(F.try_sum(c), F.lit(0)).cast("long").alias(c) for c in ("matches", "runs", "wickets")]
     # Totals per spelling first, so that a busy ground isn't joined match by match.
     per_spelling = (
         played.join(stored, "match_id", "full")

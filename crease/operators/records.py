@@ -95,6 +95,15 @@ def each(df: DataFrame, columns: list, array, name: str) -> DataFrame:
     return df.select(*columns, F.explode_outer(array).alias(name)).filter(F.col(name).isNotNull())
 
 
+def where(df: DataFrame, condition: Column, *columns: Column) -> DataFrame:
+    """``columns`` of the rows that meet ``condition``.
+
+    A plain ``filter`` on what was read from a file moves below the columns made from it, and so
+    splits the file's content a second time.
+    """
+    return each(df, [], F.when(condition, F.array(F.struct(*columns))), "row").select("row.*")
+
+
 def explode_records(files_with_records: DataFrame, *keep: str) -> DataFrame:
     """One row per record: the kept file columns, ``seq``, ``fields``, ``n_fields``."""
     return (

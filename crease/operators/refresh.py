@@ -60,6 +60,6 @@ def refresh_player_features(old: DataFrame, removed: DataFrame, added: DataFrame
         .unionByName(_player_contribution(removed, -1))
         .unionByName(_player_contribution(added, +1))
     )
-    summed = parts.groupBy("player").agg(*[F.sum(c).cast("long").alias(c) for c in _PLAYER_MEASURES])
+    summed = parts.groupBy("player").agg(*[F.try_sum(c).cast("long").alias(c) for c in _PLAYER_MEASURES])
     present = (F.col("balls_faced") > 0) | (F.col("balls_bowled") > 0)
     return summed.filter(present & non_blank("player")).orderBy("player")

@@ -21,8 +21,8 @@ def over_summaries(deliveries: DataFrame) -> DataFrame:
         filter_in_play(deliveries)
         .groupBy("match_id", "innings", "over")
         .agg(
-            F.sum("runs").cast("long").alias("runs"),
-            F.sum("wicket").cast("long").alias("wickets"),
+            F.try_sum("runs").cast("long").alias("runs"),
+            F.try_sum("wicket").cast("long").alias("wickets"),
             F.count(F.lit(1)).alias("deliveries"),
         )
     )
@@ -39,8 +39,8 @@ def cumulative_score_by_over(deliveries: DataFrame) -> DataFrame:
         "match_id",
         "innings",
         "over",
-        F.sum("runs").over(w).cast("long").alias("runs_to_date"),
-        F.sum("wickets").over(w).cast("long").alias("wickets_to_date"),
+        F.try_sum("runs").over(w).cast("long").alias("runs_to_date"),
+        F.try_sum("wickets").over(w).cast("long").alias("wickets_to_date"),
     )
 
 
@@ -65,8 +65,8 @@ def phase_scoring(deliveries: DataFrame) -> DataFrame:
         deliveries.filter(F.col("innings").isin(1, 2))
         .groupBy("match_id", "innings", phase_of().alias("phase"))
         .agg(
-            F.sum("runs").cast("long").alias("runs"),
-            F.sum("wicket").cast("long").alias("wickets"),
+            F.try_sum("runs").cast("long").alias("runs"),
+            F.try_sum("wicket").cast("long").alias("wickets"),
             F.count(F.lit(1)).alias("deliveries"),
         )
     )
@@ -80,8 +80,8 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
         .groupBy("batsman", "bowler")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.sum("runs").cast("long").alias("runs"),
-            F.sum("wicket").cast("long").alias("wickets"),
+            F.try_sum("runs").cast("long").alias("runs"),
+            F.try_sum("wicket").cast("long").alias("wickets"),
         )
     )
 
@@ -98,7 +98,7 @@ def season_batting_leaders(deliveries: DataFrame, top: int = 10) -> DataFrame:
         _dated_play(deliveries)
         .filter(non_blank("batsman"))
         .groupBy("season", "batsman")
-        .agg(F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
+        .agg(F.try_sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
     )
     w = Window.partitionBy("season").orderBy(F.col("runs").desc(), F.col("batsman").asc())
     return (
@@ -116,7 +116,7 @@ def venue_scoring_profile(deliveries: DataFrame) -> DataFrame:
     first = F.col("innings") == 1
     per_match = matches_table(
         deliveries,
-        F.sum(F.when(first, F.col("runs"))).cast("long").alias("first_runs"),
+        F.try_sum(F.when(first, F.col("runs"))).cast("long").alias("first_runs"),
     ).filter(F.col("venue").isNotNull())
     return per_match.groupBy("venue").agg(
         F.count(F.lit(1)).alias("matches"),
@@ -135,17 +135,17 @@ def season_summary(deliveries: DataFrame) -> DataFrame:
     per_match = matches_table(
         deliveries,
         F.count_if(live).alias("_deliveries"),
-        F.sum(F.when(live, F.col("runs")).otherwise(0)).alias("_runs"),
-        F.sum(F.when(live, F.col("wicket")).otherwise(0)).alias("_wickets"),
+        F.try_sum(F.when(live, F.col("runs")).otherwise(0)).alias("_runs"),
+        F.try_sum(F.when(live, F.col("wicket")).otherwise(0)).alias("_wickets"),
     ).filter(F.col("date").isNotNull())
     return per_match.groupBy(F.year("date").alias("season")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if("is_abandoned").alias("abandoned"),
         F.count_if("is_super_over").alias("super_over"),
         F.count_if("is_dls").alias("dls"),
-        F.sum("_deliveries").cast("long").alias("deliveries"),
-        F.sum("_runs").cast("long").alias("runs"),
-        F.sum("_wickets").cast("long").alias("wickets"),
+        F.try_sum("_deliveries").cast("long").alias("deliveries"),
+        F.try_sum("_runs").cast("long").alias("runs"),
+        F.try_sum("_wickets").cast("long").alias("wickets"),
     )
 
 
@@ -185,7 +185,7 @@ def top_batters(deliveries: DataFrame, top: int = 20) -> DataFrame:
         filter_in_play(deliveries)
         .filter(non_blank("batsman"))
         .groupBy("batsman")
-        .agg(F.sum("runs").cast("long").alias("runs"))
+        .agg(F.try_sum("runs").cast("long").alias("runs"))
         .orderBy(F.col("runs").desc(), F.col("batsman").asc())
         .limit(top)
     )
@@ -195,8 +195,8 @@ def chase_outcomes(deliveries: DataFrame) -> DataFrame:
     """Target set by innings 1 and whether innings 2 reached it, per two-innings match."""
     inn = F.col("innings")
     per_match = deliveries.filter(inn.isin(1, 2)).groupBy("match_id").agg(
-        F.sum(F.when(inn == 1, F.col("runs"))).cast("long").alias("first_innings_runs"),
-        F.sum(F.when(inn == 2, F.col("runs"))).cast("long").alias("second_innings_runs"),
+        F.try_sum(F.when(inn == 1, F.col("runs"))).cast("long").alias("first_innings_runs"),
+        F.try_sum(F.when(inn == 2, F.col("runs"))).cast("long").alias("second_innings_runs"),
         F.count_if(inn == 1).alias("_first"),
         F.count_if(inn == 2).alias("_second"),
     )

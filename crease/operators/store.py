@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.text import is_blank, non_blank, sql_strip
-from crease.operators.features import MATCHES_TABLE_SQL, filter_in_play, matches_table
+from crease.operators.features import MATCHES_TABLE_SQL, matches_table
 from crease.schemas import DELIVERY_COLUMNS, MATCH_COLUMNS
 
 
@@ -116,25 +116,18 @@ def store_quality_summary(stored: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def in_play_totals(deliveries: DataFrame, prefix: str) -> DataFrame:
-    return (
-        filter_in_play(deliveries)
-        .groupBy("match_id")
-        .agg(
-            F.sum("runs").cast("long").alias(f"{prefix}_runs"),
-            F.sum("wicket").cast("long").alias(f"{prefix}_wickets"),
-            F.count(F.lit(1)).alias(f"{prefix}_balls"),
-        )
+    """Per match id, also without play: runs, wickets and number of its rows in play."""
+    in_play = F.col("innings") > 0
+    return deliveries.groupBy("match_id").agg(
+        F.try_sum(F.when(in_play, F.col("runs"))).cast("long").alias(f"{prefix}_runs"),
+        F.try_sum(F.when(in_play, F.col("wicket"))).cast("long").alias(f"{prefix}_wickets"),
+        F.count_if(in_play).alias(f"{prefix}_balls"),
     )
 
 
 def correction_changes(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     """For matches both stored and newly ingested: stored versus new totals."""
-    both = stored.select("match_id").distinct().join(
-        new_rows.select("match_id").distinct(), "match_id"
-    )
-    out = both.join(in_play_totals(stored, "stored"), "match_id", "left").join(
-        in_play_totals(new_rows, "new"), "match_id", "left"
-    )
+    out = in_play_totals(stored, "stored").join(in_play_totals(new_rows, "new"), "match_id")
     measures = ["runs", "wickets", "balls"]
     filled = {
         f"{side}_{m}": F.coalesce(F.col(f"{side}_{m}"), F.lit(0).cast("long"))

@@ -84,7 +84,7 @@ def name_form_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     store_matches = tables.match_store(spark, data_dir).select("match_id", "venue")
     rolled_up = matches_table(_store(spark, data_dir)).select("match_id", "venue")
-    landed = parse.match_metadata(_files(spark, data_dir)).select("match_id", "venue")
+    landed = parse.landed_venues(_files(spark, data_dir))
     return players.venue_spellings(store_matches.unionByName(rolled_up).unionByName(landed))
 
 
