@@ -1,8 +1,7 @@
-"""Incremental maintenance of the feature tables after a store merge.
+"""Incremental maintenance of the player totals after a store merge.
 
-When a merge replaces the rows of some matches, only those matches' match and
-innings rows change, and player totals change by the difference between the
-removed and the added rows. Sums and row counts are additive, so
+When a merge replaces the rows of some matches, player totals change by the
+difference between the removed and the added rows. Sums and row counts are additive, so
 
     new player totals = old totals - totals of removed rows + totals of added rows
 
@@ -18,30 +17,11 @@ from pyspark.sql import functions as F
 
 from crease.functions.text import non_blank
 from crease.operators import features
-from crease.schemas import INNINGS_FEATURE_COLUMNS, MATCH_FEATURE_COLUMNS, PLAYER_FEATURE_COLUMNS
+from crease.schemas import PLAYER_FEATURE_COLUMNS
 
 _PLAYER_MEASURES = PLAYER_FEATURE_COLUMNS[1:]
 
 
-def refresh_match_features(
-    old: DataFrame, merged_matches: DataFrame, merged_deliveries: DataFrame, changed_ids: DataFrame
-) -> DataFrame:
-    """Keep the old rows of unchanged matches; rebuild the rows of changed ones."""
-    kept = old.join(changed_ids, "match_id", "left_anti")
-    touched_matches = merged_matches.join(changed_ids, "match_id", "left_semi")
-    touched_rows = merged_deliveries.join(changed_ids, "match_id", "left_semi")
-    rebuilt = features.match_features(touched_matches, touched_rows)
-    return kept.select(*MATCH_FEATURE_COLUMNS).unionByName(rebuilt)
-
-
-def refresh_innings_features(
-    old: DataFrame, merged_deliveries: DataFrame, changed_ids: DataFrame
-) -> DataFrame:
-    kept = old.join(changed_ids, "match_id", "left_anti")
-    rebuilt = features.innings_features(merged_deliveries.join(changed_ids, "match_id", "left_semi"))
-    return kept.select(*INNINGS_FEATURE_COLUMNS).unionByName(rebuilt)
-
-
 def _player_contribution(deliveries: DataFrame, sign: int) -> DataFrame:
     """Signed per-player totals of some deliveries, blank names included."""
     bat = features.batting_totals(deliveries).withColumnRenamed("batsman", "player")

@@ -22,13 +22,24 @@ def feature_paths(out_dir: str) -> dict[str, str]:
 
 
 def build_feature_tables_at(
-    spark: SparkSession, deliveries: DataFrame, matches: DataFrame, out_dir: str
+    spark: SparkSession, deliveries: DataFrame, matches: DataFrame, out_dir: str, source: str = ""
 ) -> DataFrame:
-    """Build and store the three feature tables; return ``(table_name, rows)``."""
+    """Build and store the three feature tables; return ``(table_name, rows)``.
+
+    With ``source``, the version of the delivery store that they are built from, they are kept ready
+    for incremental refreshes: in versions, match and innings features in parts by match.
+    """
     paths = feature_paths(out_dir)
-    storage.write_table(features.match_features(matches, deliveries), paths["match_features"])
-    storage.write_table(features.innings_features(deliveries), paths["innings_features"])
-    storage.write_table(features.player_features(deliveries), paths["player_features"])
+    built = {
+        "match_features": (features.match_features(matches, deliveries), "match_id"),
+        "innings_features": (features.innings_features(deliveries), "match_id"),
+        "player_features": (features.player_features(deliveries), None),
+    }
+    for name, (table, key) in built.items():
+        if source or storage.current_version(spark, paths[name]):
+            storage.replace_table(spark, table, paths[name], key, source)
+        else:
+            storage.write_table(table, paths[name])
     return storage.count_rows(spark, paths)
 
 

@@ -18,26 +18,26 @@ from crease.plans.ingest import ingest
 from crease.sources import tables
 
 
-def merge_into_stores(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def merge_into_stores(
+    spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame | None], out_dir: str
+) -> dict[str, str]:
     """Ingest ``files`` and merge the result with the ``stored`` tables.
 
-    Writes ``ingest/{deliveries,matches,rejects}`` and each merged table under ``out_dir``,
-    which may be where the stored tables are. Returns the paths by name.
+    Writes ``ingest/{deliveries,matches,rejects}`` and each merged table under ``out_dir``.
+    A table given as None is merged where it is, in ``out_dir``, and only its parts with
+    newly ingested matches are rewritten. Returns the paths by name.
     """
     result = ingest(spark, files, f"{out_dir.rstrip('/')}/ingest")
     paths = {"new_deliveries": result.deliveries, "new_matches": result.matches, "rejects": result.rejects}
-    merges = {
-        tables.DELIVERY_STORE: (result.deliveries, store.upsert_deliveries),
-        tables.MATCH_STORE: (result.matches, store.upsert_matches),
-    }
+    new = {tables.DELIVERY_STORE: result.deliveries, tables.MATCH_STORE: result.matches}
+    ids = storage.read_back(spark, result.matches).select("match_id")
     for name, table in stored.items():
-        new, merge = merges[name]
         paths[name] = tables.table_path(out_dir, name)
-        storage.replace_table(spark, merge(storage.read_back(spark, new), table), paths[name])
+        storage.replace_rows(spark, storage.read_back(spark, new[name]), paths[name], "match_id", ids, table)
     return paths
 
 
-def refresh(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame | None], out_dir: str) -> DataFrame:
     """Merge ``files`` with both stores, rebuild the features and check them.
 
     Writes the merged stores, ``features/`` and ``validation_report`` under ``out_dir``, and
@@ -46,14 +46,15 @@ def refresh(spark: SparkSession, files: DataFrame, stored: dict[str, DataFrame],
     out = out_dir.rstrip("/")
     paths = merge_into_stores(spark, files, stored, out)
     merged = [storage.read_back(spark, paths[name]) for name in (tables.DELIVERY_STORE, tables.MATCH_STORE)]
-    build_feature_tables_at(spark, *merged, f"{out}/features")
+    version = storage.current_version(spark, paths[tables.DELIVERY_STORE]).name
+    build_feature_tables_at(spark, *merged, f"{out}/features", version)
     report = validate_stored_features(spark, f"{out}/features")
     return storage.read_back(spark, storage.write_table(report, f"{out}/validation_report"))
 
 
 def refresh_stores(spark: SparkSession, files: DataFrame, stores_dir: str) -> DataFrame:
     """:func:`refresh` in place: ``stores_dir`` holds ``delivery_store.parquet`` and ``match_store.parquet``."""
-    return refresh(spark, files, _stores(spark, stores_dir), stores_dir)
+    return refresh(spark, files, dict.fromkeys((tables.DELIVERY_STORE, tables.MATCH_STORE)), stores_dir)
 
 
 def _stores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -132,47 +133,28 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return storage.read_back(spark, feature_paths(f"{out}/features")["match_features"])
 
 
-def incremental_refresh(
-    spark: SparkSession,
-    files: DataFrame,
-    deliveries: DataFrame,
-    matches: DataFrame,
-    features_dir: str,
-    out_dir: str,
-) -> dict[str, str]:
-    """Merge ``files`` into the stores and bring the stored features up to date.
+def incremental_refresh(spark: SparkSession, files: DataFrame, stores_dir: str) -> dict[str, str]:
+    """Merge ``files`` into the stores in ``stores_dir`` and bring its ``features`` up to date, all in place.
 
-    Only matches with new rows are re-aggregated; player totals are adjusted
-    by the removed and added rows. Writes refreshed feature tables under
-    ``<out_dir>/features`` and a validation report.
+    Only matches with new rows are aggregated again, and only the parts of the match and innings
+    tables that hold them are rewritten. Player totals know the version of the stored deliveries
+    that they belong to, and are adjusted by what has changed since. So after a stop at any step,
+    the same call gives the same tables. The features must be from :func:`refresh_stores` or this function.
     """
-    out = out_dir.rstrip("/")
-    stored = {tables.DELIVERY_STORE: deliveries, tables.MATCH_STORE: matches}
-    paths = merge_into_stores(spark, files, stored, out)
-    new_rows = storage.read_back(spark, paths["new_deliveries"])
-    changed = new_rows.select("match_id").distinct()
-    merged_deliveries = storage.read_back(spark, paths["delivery_store"])
-    merged_matches = storage.read_back(spark, paths["match_store"])
-    removed = deliveries.join(changed, "match_id", "left_semi")
-    old = {k: storage.read_back(spark, v) for k, v in feature_paths(features_dir).items()}
-    target = feature_paths(f"{out}/features")
-    storage.replace_table(
-        spark,
-        refresh_ops.refresh_match_features(old["match_features"], merged_matches, merged_deliveries, changed),
-        target["match_features"],
-    )
-    storage.replace_table(
-        spark,
-        refresh_ops.refresh_innings_features(old["innings_features"], merged_deliveries, changed),
-        target["innings_features"],
-    )
-    storage.replace_table(
-        spark,
-        refresh_ops.refresh_player_features(old["player_features"], removed, new_rows),
-        target["player_features"],
-    )
+    out = stores_dir.rstrip("/")
+    paths = merge_into_stores(spark, files, dict.fromkeys((tables.DELIVERY_STORE, tables.MATCH_STORE)), out)
+    paths |= feature_paths(f"{out}/features")
+    changed = storage.read_back(spark, paths["new_matches"]).select("match_id")
+    rows, matches = (storage.read_back(spark, paths[n]).join(changed, "match_id", "left_semi") for n in (tables.DELIVERY_STORE, tables.MATCH_STORE))
+    for name, table in (("match_features", features.match_features(matches, rows)), ("innings_features", features.innings_features(rows))):
+        storage.replace_rows(spark, table, paths[name], "match_id", changed)
+    since = storage.current_version(spark, paths["player_features"]).source
+    removed, added = storage.changes(spark, paths[tables.DELIVERY_STORE], since)
+    players = refresh_ops.refresh_player_features(storage.read_back(spark, paths["player_features"]), removed, added)
+    now = storage.current_version(spark, paths[tables.DELIVERY_STORE]).name
+    storage.replace_table(spark, players, paths["player_features"], source=now)
     storage.write_table(validate_stored_features(spark, f"{out}/features"), f"{out}/validation_report")
-    return {**paths, **target}
+    return paths
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -180,10 +162,13 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, out_dir: str
 
     Returns the refreshed innings features as stored.
     """
-    files, deliveries, matches = tables.match_files(spark, data_dir), *_stores(spark, data_dir).values()
     out = (out_dir or storage.new_run_dir(spark, "incremental")).rstrip("/")
-    build_feature_tables_at(spark, deliveries, matches, f"{out}/base")
-    paths = incremental_refresh(spark, files, deliveries, matches, f"{out}/base", f"{out}/refreshed")
+    stored = _stores(spark, data_dir)
+    for name, table in stored.items():
+        storage.replace_table(spark, table, tables.table_path(out, name), "match_id")
+    version = storage.current_version(spark, tables.table_path(out, tables.DELIVERY_STORE)).name
+    build_feature_tables_at(spark, *stored.values(), f"{out}/features", version)
+    paths = incremental_refresh(spark, tables.match_files(spark, data_dir), out)
     return storage.read_back(spark, paths["innings_features"])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crease import storage
 from crease.operators import features, parse, store
 from crease.plans import store as store_plans
-from crease.plans.features import build_feature_tables_at, feature_paths
+from crease.plans.features import feature_paths
 from crease.sources import tables
 
 
@@ -60,25 +60,79 @@ def test_replace_table_rerun_is_stable(spark, scratch):
     assert _bag(storage.read_back(spark, path)) == first
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, scratch):
-    d = _data("odd")
-    files = tables.match_files(spark, d)
-    deliveries, matches = tables.delivery_store(spark, d), tables.match_store(spark, d)
-    build_feature_tables_at(spark, deliveries, matches, f"{scratch}/base")
-    paths = store_plans.incremental_refresh(spark, files, deliveries, matches, f"{scratch}/base", f"{scratch}/out")
-    merged_d = storage.read_back(spark, paths["delivery_store"])
-    merged_m = storage.read_back(spark, paths["match_store"])
+def _assert_features_are_right(spark, folder):
+    merged_d, merged_m = (tables.read_table(spark, folder, n) for n in ("delivery_store", "match_store"))
     full = {
         "match_features": features.match_features(merged_m, merged_d),
         "innings_features": features.innings_features(merged_d),
         "player_features": features.player_features(merged_d),
     }
-    for name, p in feature_paths(f"{scratch}/out/features").items():
+    for name, p in feature_paths(f"{folder}/features").items():
         assert _bag(storage.read_back(spark, p)) == _bag(full[name]), name
-    players = [r.player for r in storage.read_back(spark, paths["player_features"]).collect()]
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, scratch):
+    d = _data("odd")
+    found = store_plans.incremental_feature_refresh(spark, d, scratch)
+    _assert_features_are_right(spark, scratch)
+    new = parse.ingest_deliveries(tables.match_files(spark, d))
+    assert _bag(tables.delivery_store(spark, scratch)) == _bag(store.upsert_deliveries(new, tables.delivery_store(spark, d)))
+    assert found.count() == storage.read_back(spark, f"{scratch}/features/innings_features").count()
+    players = [r.player for r in storage.read_back(spark, f"{scratch}/features/player_features").collect()]
     assert players == sorted(players)
-    report = storage.read_back(spark, f"{scratch}/out/validation_report").collect()
-    assert all(r.ok for r in report)
+    assert all(r.ok for r in storage.read_back(spark, f"{scratch}/validation_report").collect())
+
+
+def test_an_incremental_refresh_stopped_at_any_step_can_run_again(spark, scratch, monkeypatch):
+    """Each run stops one step later than the one before, until one gets through."""
+    files = tables.match_files(spark, _data("odd"))
+    few = files.filter("path LIKE '%1.csv'")
+    store_plans.refresh(spark, files.exceptAll(few), store_plans._stores(spark, _data("odd")), scratch)
+    write, steps = storage.write_bytes, 0
+
+    class Stop(Exception):
+        pass
+
+    for steps in range(9):
+        left = [steps]
+
+        def stop_later(*args):
+            if not left[0]:
+                raise Stop
+            left[0] -= 1
+            return write(*args)
+
+        monkeypatch.setattr(storage, "write_bytes", stop_later)
+        try:
+            store_plans.incremental_refresh(spark, few, scratch)
+            break
+        except Stop:
+            pass
+    assert steps == 5
+    _assert_features_are_right(spark, scratch)
+
+
+def test_a_merge_rewrites_only_parts_with_its_keys(spark, scratch):
+    path = f"{scratch}/t"
+    ids = lambda *r: spark.range(*r).selectExpr("cast(id AS string) AS k", "id AS v")
+    ids(1000).coalesce(1).write.parquet(f"{scratch}/plain")
+    single = next(n for n in os.listdir(f"{scratch}/plain") if n.endswith(".parquet"))
+    os.link(f"{scratch}/plain/{single}", path)  # a table kept as one file
+    storage.replace_rows(spark, ids(999, 1003), path, "k", ids(999, 1003).select("k"))
+    before = storage.current_version(spark, path)
+    assert os.path.isfile(path) and before.parts == storage.PARTS
+    new = spark.createDataFrame([("5", -1), ("5", -2), ("new", -3)], "k STRING, v BIGINT")
+    for _ in range(2):
+        storage.replace_rows(spark, new, path, "k", spark.createDataFrame([("5",), ("new",), ("7",)], "k STRING"))
+        want = Counter((str(k), k) for k in range(1003) if k not in (5, 7)) + Counter([("5", -1), ("5", -2), ("new", -3)])
+        assert _bag(storage.read_back(spark, path)) == want
+    now = storage.current_version(spark, path)
+    assert len(set(now.folders) - set(before.folders)) <= 3 and len(now.folders) == len(before.folders)
+    removed, added = storage.changes(spark, path, before.name)
+    assert _bag(added) - _bag(removed) == Counter([("5", -1), ("5", -2), ("new", -3)])
+    assert _bag(removed) - _bag(added) == Counter([("5", 5), ("7", 7)])
+    storage.replace_rows(spark, new.limit(0), path, "k", storage.read_back(spark, path).select("k").distinct())
+    assert storage.read_back(spark, path).count() == 0 and storage.read_back(spark, path).columns == ["k", "v"]
 
 
 def test_end_to_end_refresh(spark, scratch):
@@ -134,9 +188,9 @@ def test_refresh_stores_in_place(spark, scratch):
     d = _data("odd")
     stores = os.path.join(scratch, "stores")
     os.makedirs(stores)
-    for name in ("delivery_store.parquet", "match_store.parquet"):
-        os.makedirs(os.path.join(stores, name))
-        shutil.copy(os.path.join(d, name), os.path.join(stores, name, "part-0.parquet"))
+    os.makedirs(os.path.join(stores, "match_store.parquet"))
+    shutil.copy(os.path.join(d, "match_store.parquet"), os.path.join(stores, "match_store.parquet", "part-0.parquet"))
+    shutil.copy(os.path.join(d, "delivery_store.parquet"), stores)  # a single file
     files = tables.match_files(spark, d)
     want = store.upsert_deliveries(parse.ingest_deliveries(files), tables.delivery_store(spark, d))
     want_bag = _bag(want)
@@ -147,7 +201,7 @@ def test_refresh_stores_in_place(spark, scratch):
     store_plans.refresh_stores(spark, files, stores)
     assert _bag(storage.read_back(spark, os.path.join(stores, "delivery_store.parquet"))) == want_bag
     assert sorted(os.listdir(stores)) == [
-        "delivery_store.parquet", "features", "ingest", "match_store.parquet", "validation_report"
+        "_versions", "delivery_store.parquet", "features", "ingest", "match_store.parquet", "validation_report"
     ]
 
 
@@ -175,7 +229,7 @@ def test_a_refresh_stopped_between_the_stores_can_run_again(spark, scratch, monk
     files, stored = tables.match_files(spark, d), [tables.delivery_store(spark, d), tables.match_store(spark, d)]
     for table, name in zip(stored, ("delivery_store", "match_store")):
         storage.replace_table(spark, table, tables.table_path(scratch, name))
-    replace, done = storage.replace_table, []
+    replace, done = storage.replace_rows, []
 
     def stop_at_second(*args):
         if done:
@@ -183,7 +237,7 @@ def test_a_refresh_stopped_between_the_stores_can_run_again(spark, scratch, monk
         done.append(replace(*args))
 
     with monkeypatch.context() as m:
-        m.setattr(storage, "replace_table", stop_at_second)
+        m.setattr(storage, "replace_rows", stop_at_second)
         with pytest.raises(OSError):
             store_plans.refresh_stores(spark, files, scratch)
     store_plans.refresh_stores(spark, files, scratch)
