@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.functions.text import sql_strip
-from crease.operators import cards, forecast, form, landing, parse, players, scoring, teams
+from crease.operators import cards, forecast, form, history, landing, parse, players, ratings, scoring, teams
 from crease.operators.features import matches_table
 from crease.sources import tables
 
@@ -115,9 +115,29 @@ def match_winner_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.winner_forecast(tables.match_results(spark, data_dir))
 
 
+def duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches stored under two ids, which every total would count twice."""
+    return history.duplicate_matches(_store(spark, data_dir))
+
+
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams of all events on one scale, season by season."""
+    return ratings.team_strength(tables.match_results(spark, data_dir))
+
+
 # ------------------------------------------------ landed files
 
 
+def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of every match at any past moment."""
+    return history.match_version_history(_files(spark, data_dir), tables.match_store(spark, data_dir), _store(spark, data_dir))
+
+
+def resource_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs still to expect by overs gone and wickets lost."""
+    return ratings.resource_table(spark, _balls(spark, data_dir))
+
+
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings of every event and season."""
     return teams.league_table(_files(spark, data_dir))

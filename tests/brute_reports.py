@@ -28,7 +28,7 @@ def balls(listing):
 
             out.append(
                 dict(
-                    match_id=mid, seq=seq, innings=lenient_int(r[1]), batsman=strip(r[4]),
+                    match_id=mid, seq=seq, innings=lenient_int(r[1]), over=brute.over_ball(r[2])[0], batsman=strip(r[4]),
                     non_striker=strip(r[5]), bowler=strip(r[6]), runs_off_bat=lenient_int(r[7]),
                     extras=lenient_int(r[8]), wides=lenient_int(fld(9)), noballs=lenient_int(fld(10)),
                     byes=lenient_int(fld(11)), legbyes=lenient_int(fld(12)), penalty=lenient_int(fld(13)),
