@@ -36,6 +36,7 @@ _CLASS = np.array([_class_of(c) for c in range(256)], np.uint8)
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 else 32 for c in range(256))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 _MAX_COUNTED = 300_000  # different words that a task counts before it passes the counts on
+_FLAGS = 2**25  # marks by text hash, 4 MB of bits: more of them send fewer texts to other tasks
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,7 @@ class Limits:
     min_chars: int = 200
     min_words: int = 50
     common_words: int = 50
+    languages: int = 1000
 
 
 @dataclass(frozen=True)
@@ -144,14 +146,42 @@ def _count_rows(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([langs, whats, pa.array(list(counts.values()), pa.int64())], ["lang", "what", "n"])
 
 
+def may_repeat(rows: DataFrame) -> Column:
+    """Whether a row's ``print`` may be that of another row of its language too; never wrong where it says no.
+
+    All prints that repeat set a mark in a fixed number of bits, by which every task tells
+    apart the texts that it can count on its own.
+    """
+    repeated = rows.groupBy("lang", "print").count().filter("count > 1").select(F.pmod("print", F.lit(_FLAGS)).alias("at"))
+    words = repeated.groupBy(F.shiftright("at", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(at % 64))")).alias("bits"))
+    marks = np.zeros(_FLAGS // 64, np.int64)
+    for word, bits in words.toLocalIterator():
+        marks[word] = bits
+    shared = rows.sparkSession.sparkContext.broadcast(marks)
+
+    @F.arrow_udf("boolean")
+    def marked(prints: pa.Array) -> pa.Array:
+        at = prints.to_numpy() % _FLAGS
+        return pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return marked(F.col("print"))
+
+
 def references(docs: DataFrame, limits: Limits) -> dict[str, Reference]:
     """Each language's histograms over all its different texts, so copies of a text count once.
 
-    A language has a reference if its texts together are as long as the guards ask of one text.
+    Only texts that may have copies move to other tasks; the rest is counted where it lies. The
+    ``limits.languages`` languages with most text have a reference, if their texts together are as
+    long as the guards ask of one text.
     """
     rows = docs.filter("lang is not null and text is not null").select(F.col("lang").cast("string").alias("lang"), "text")
-    counts = rows.distinct().mapInArrow(_histograms, "lang string, what binary, n bigint").groupBy("lang", "what").agg(F.sum("n").alias("n"))
+    rows = rows.withColumn("print", F.xxhash64("text"))
+    marked = may_repeat(rows.drop("text"))
+    texts = rows.filter(~marked).unionByName(rows.filter(marked).distinct()).select("lang", "text")
+    counts = texts.mapInArrow(_histograms, "lang string, what binary, n bigint").groupBy("lang", "what").agg(F.sum("n").alias("n"))
     counts = counts.withColumn("word", F.substring("what", 1, 1) == F.lit(b" ")).checkpoint()
+    largest = counts.filter("not word").groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(limits.languages)
+    counts = counts.join(F.broadcast(largest.select("lang")), "lang")
     classes: dict[str, np.ndarray] = {}
     for row in counts.filter("not word").collect():
         classes.setdefault(row["lang"], np.zeros(_CLASSES))[int(row["what"])] = row["n"]
@@ -177,8 +207,7 @@ _FIELDS = ", ".join(f"{c}: bigint" for c in _COUNTS)
 def measure(spark: SparkSession, found: dict[str, Reference], limits: Limits, text: Column, lang: Column) -> Column:
     """Column of a text's base counts, ``class_distance`` and ``word_distance``.
 
-    A text is compared with its own language's reference; with the nearest one if the
-    language is null; with none, and so without distances, if its language has no reference.
+    A text is compared with its own language's reference, or with the nearest one if the language has none.
     """
     shared = spark.sparkContext.broadcast(found)
 
@@ -186,7 +215,7 @@ def measure(spark: SparkSession, found: dict[str, Reference], limits: Limits, te
     def of_batch(texts: pa.Array, langs: pa.Array) -> pa.Array:
         rows, known = [], shared.value
         for text, lang in zip(texts.to_pylist(), langs.to_pylist(), strict=True):
-            refs = list(known.values()) if lang is None else [known[lang]] if lang in known else []
+            refs = [known[lang]] if lang in known else list(known.values())
             row = base_counts(text or "")
             row["class_distance"], row["word_distance"] = distances(text or "", refs, limits)
             rows.append(row)
@@ -206,13 +235,18 @@ def quality_rules(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     count once there and in the references, so a large group of them turns neither against
     other documents. A distance that a guard left out is no reason to drop.
 
-    A null text has no words and fails. Repeated rows are judged like others;
-    further columns are ignored.
+    Documents without a language, and those of languages beyond the ``limits.languages`` with most text, are
+    compared with the nearest reference, and with what half of them have.
+
+    A null text has no words and fails. Very long texts are judged in full. Repeated rows are judged
+    like others; further columns are ignored.
     """
     limits = limits or Limits()
     found = references(docs, limits)
     r = measure(docs.sparkSession, found, limits, F.col("text"), F.col("lang"))
-    rows = docs.select("doc_id", F.col("lang").cast("string").alias("ref"), F.xxhash64("text").alias("print"), r.alias("r"))
+    lang = F.col("lang").cast("string")
+    ref = F.when(lang.isin(list(found)), lang)
+    rows = docs.select("doc_id", ref.alias("ref"), F.xxhash64("text").alias("print"), r.alias("r"))
     rows = rows.select("doc_id", "ref", "print", "r.*").checkpoint()
     usual = rows.dropDuplicates(["ref", "print"]).groupBy("ref").agg(
         *[F.percentile_approx(f"{c}_distance", 0.5, 1000).alias(f"usual_{c}") for c in ("class", "word")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -111,3 +112,34 @@ def test_every_word_counts_in_references(spark, monkeypatch):
         ref = divergence.references(docs.repartition(parts), divergence.Limits())["en"]
         assert {w: ref.shares[k] for w, k in ref.words.items()} == {w: want[w] for w in ref.words}
         assert len(ref.words) == 50 and ref.shares.sum() == want.total()
+
+
+def test_only_repeated_texts_are_marked(spark):
+    rows = spark.range(20_000).selectExpr("'en' AS lang", "xxhash64(id % 19000) AS print")
+    found = rows.select("print", divergence.may_repeat(rows).alias("m")).groupBy("print").agg(F.count("*").alias("n"), F.max("m").alias("m")).collect()
+    assert all(r.m for r in found if r.n > 1) and sum(r.m for r in found if r.n == 1) < 10
+
+
+def test_languages_without_a_reference_of_their_own(spark):
+    rows = [(k, _prose(k), "en") for k in range(40)] + [(100 + k, _prose(100 + k), f"l{k}") for k in range(9)] + [(200, _noise(3), "zz")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+    found = divergence.quality_rules(docs, divergence.Limits(languages=1)).collect()
+    assert len(found) == 50 and all(r.kept == (r.doc_id < 200) and r.class_distance is not None for r in found)
+
+
+def _base_counts(text):
+    """The counts as plainly as they are described."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
+    hit = {i + k for i in range(len(words) - 2) for k in range(3) if windows[tuple(words[i : i + 3])] > 1}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(hit)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_base_counts_equal_brute_force(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    docs = Counter((r.doc_id, *_base_counts(r.text)) for r in docs)
+    found = divergence.document_quality(spark, folder).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert Counter(map(tuple, found.collect())) == docs
