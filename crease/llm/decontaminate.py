@@ -1,15 +1,18 @@
 """Find benchmark questions and answers quoted in documents.
 
-All word windows of the benchmark items go into one Aho-Corasick automaton. Each
-document is normalised once, scanned once, and every hit is mapped back to the
-word and the character range of the original text it came from.
+All benchmark items go into one Aho-Corasick automaton, over numbered words instead of
+characters. It needs no pattern for each word window of an item: every window holds one of the blocks
+of half its length that the item's words are dealt into, so the automaton knows these blocks, and each one
+found is compared with the words around it. Each document is normalised once, scanned once, and
+every hit is mapped back to the word and the character range of the original text it came from.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
+from math import isqrt
 
 import ahocorasick
 import numpy as np
@@ -23,8 +26,10 @@ _WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
 WINDOW_WORDS = 13
-#: UTF-8 bytes of item text that one automaton holds; it takes about 1 kB of memory a byte.
-MAX_ITEM_BYTES = 150_000
+#: UTF-8 bytes of item text that one automaton holds; it takes about 35 bytes of memory a byte.
+MAX_ITEM_BYTES = 16_000_000
+_MOST_PLACES = 500_000  # places in items that are compared with a text at once
+_OTHER = "\0\0"  # stands between items, and for words that no item has
 
 RESULT = (
     "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, "
@@ -46,32 +51,77 @@ def _words(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "replace").translate(_WORDS)
 
 
+def _numbers(line: str) -> np.ndarray:
+    """One number for each word of two characters."""
+    return np.frombuffer(line.encode("utf-32-le"), np.int64)
+
+
+class Matcher:
+    """Finds every occurrence of the word windows of some items."""
+
+    def __init__(self, items: tuple[tuple[str, str], ...], window: int) -> None:
+        texts = [_words(text).split() for _, text in items]
+        words = dict.fromkeys(w for t in texts for w in t)
+        base = isqrt(len(words)) + 1  # a word is two characters: so no state of the automaton has very many next ones
+        self.known = {w: chr(1 + k // base) + chr(1 + base + k % base) for k, w in enumerate(words)}
+        self.names, self.window, gap = [name for name, _ in items], window, _OTHER * window
+        self.words = _numbers(gap + "".join("".join(map(self.known.get, t)) + gap for t in texts))
+        self.item = np.repeat(np.arange(len(texts)), [len(t) + window for t in texts])
+        self.needed = np.array([min(window, len(t)) for t in texts], np.int64)  # words in a window of each item
+        places: dict[str, list[int]] = {}
+        start = window
+        for text in texts:
+            size = len(text) if len(text) < window else (window + 1) // 2
+            for at in range(0, len(text) - size + 1, size) if size else ():
+                places.setdefault("".join(map(self.known.get, text[at : at + size])), []).append(start + at)
+            start += len(text) + window
+        self.automaton = ahocorasick.Automaton()
+        for block, at in places.items():
+            self.automaton.add_word(block, (len(block) // 2, at))
+        self.automaton.make_automaton()
+
+    def runs(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """First and last word of each run that some item has too, if it holds a window, and the item's number."""
+        if not words or not len(self.automaton):
+            return
+        line = "".join(map(self.known.get, words, repeat(_OTHER)))
+        found = [((end + 1) // 2 - size, size, at) for end, (size, at) in self.automaton.iter(line)]
+        text = np.pad(_numbers(line), self.window, constant_values=-1) if found else None
+        while found:
+            part, n = [], 0
+            while found and n < _MOST_PLACES:
+                part.append(found.pop())
+                n += len(part[-1][2])
+            counts = [len(at) for *_, at in part]
+            first, size = (np.repeat([p[k] for p in part], counts) for k in (0, 1))
+            place = np.concatenate([at for *_, at in part])
+            item = self.item[place - self.window]
+            before, behind = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+            for k in range(1, self.window // 2 + 1):
+                before += (before == k - 1) & (text[self.window + first - k] == self.words[place - k])
+                behind += (behind == k - 1) & (text[self.window + first + size + k - 1] == self.words[place + size + k - 1])
+            whole = before + size + behind >= self.needed[item]
+            yield (first - before)[whole], (first + size + behind - 1)[whole], item[whole]
+
+
 @lru_cache(maxsize=1)
-def _automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton:
-    """Windows as ``" word ... word "``, each with its number of words and its items."""
-    owners: dict[str, tuple[int, set[str]]] = {}
-    for item, text in items:
-        words = _words(text).decode("latin-1").split()
-        size = min(window, len(words))
-        for at in range(len(words) - size + 1 if size else 0):
-            owners.setdefault(f" {' '.join(words[at : at + size])} ", (size, set()))[1].add(item)
-    automaton = ahocorasick.Automaton()
-    for words, owner in owners.items():
-        automaton.add_word(words, owner)
-    automaton.make_automaton()
-    return automaton
-
-
-def scan_text(text: str | None, automaton: ahocorasick.Automaton, before: dict | None = None) -> dict:
+def _matcher(items: tuple[tuple[str, str], ...], window: int) -> Matcher:
+    return Matcher(items, window)
+
+
+def scan_text(text: str | None, matcher: Matcher, before: dict | None = None) -> dict:
     """Words, hit words, matching items and hit character ranges of one text.
 
     ``before`` is the text's result for other items, which the new hits join.
     """
     plain = _words(text)
     words = plain.split()
-    line = f" {b' '.join(words).decode('latin-1')} "
-    found = list(automaton.iter(line)) if words and len(automaton) else []
-    if not found:
+    steps, items = np.zeros(len(words) + 1, np.int64), set(before["item_ids"]) if before else set()
+    for first, last, item in matcher.runs(words):
+        np.add.at(steps, first, 1)
+        np.add.at(steps, last + 1, -1)
+        items |= {matcher.names[k] for k in np.unique(item)}
+    if not steps.any():
         return before or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
 
     raw = np.frombuffer(plain, np.uint8)
@@ -79,18 +129,9 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton, before: dict |
     whole = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     chars = np.concatenate(([0], np.cumsum((whole & 0xC0) != 0x80)))
     starts, stops = chars[np.flatnonzero(edge == 1)], chars[np.flatnonzero(edge == -1)]  # of each word
-
-    steps = np.zeros(len(words) + 1, np.int64)
-    items = set(before["item_ids"]) if before else set()
     for span in before["spans"] if before else []:
         steps[np.searchsorted(starts, span["start"])] += 1
         steps[np.searchsorted(stops, span["end"]) + 1] -= 1
-    ends = np.cumsum([len(w) + 1 for w in words]).tolist()  # where line has the space behind each word
-    for end, (size, owners) in found:
-        last = bisect_left(ends, end)
-        steps[last - size + 1] += 1
-        steps[last + 1] -= 1
-        items |= owners
     hit = np.cumsum(steps[:-1]) > 0
     edge = np.diff(np.concatenate(([0], hit.view(np.int8), [0])))
     spans = [
@@ -103,10 +144,8 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton, before: dict |
 def _scan(items: Broadcast, window: int, text: Column, before: Column) -> Column:
     @F.arrow_udf(RESULT)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        automaton = _automaton(items.value, window)
-        return pa.array(
-            [scan_text(x.as_py(), automaton, y.as_py()) for x, y in zip(texts, earlier, strict=True)], _ARROW
-        )
+        matcher = _matcher(items.value, window)
+        return pa.array([scan_text(x.as_py(), matcher, y.as_py()) for x, y in zip(texts, earlier, strict=True)], _ARROW)
 
     return scan(text, before)
 

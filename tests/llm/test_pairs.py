@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from collections import Counter
 
+import pytest
 import xxhash
 
 from crease.llm import decontaminate, passages, simhash
@@ -153,3 +156,54 @@ def test_quoted_items_and_their_places(docs, spark):
         assert (found[2].n_hit, found[2].item_ids) == (2, ["2"])
         assert found[3].n_hit == 0 and found[4].item_ids == [""]
         assert all(found[i].n_hit == 0 for i, _ in ODD)
+
+
+def _quoted(text, items, window):
+    """Hit words and items by comparing every window with every place."""
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    own, hit, found = words(text), set(), set()
+    places = {}
+    for size in range(1, window + 1):
+        for at in range(len(own) - size + 1):
+            places.setdefault(tuple(own[at : at + size]), []).append(at)
+    for name, item in items:
+        theirs = words(item)
+        size = min(window, len(theirs))
+        for at in range(len(theirs) - size + 1 if size else 0):
+            for place in places.get(tuple(theirs[at : at + size]), ()):
+                hit |= set(range(place, place + size))
+                found.add(str(name))
+    return len(own), len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_every_window_is_found(window, monkeypatch):
+    """Few different words, so that parts of items turn up everywhere."""
+    monkeypatch.setattr(decontaminate, "_MOST_PLACES", 7)
+    rng = random.Random(window)
+    text = lambda n: " ".join(rng.choices("abc", [9, 2, 1], k=n))
+    for _ in range(60):
+        items = [(str(k), text(rng.randint(0, 30))) for k in range(4)]
+        matcher = decontaminate.Matcher(tuple(items), window)
+        for document in (text(rng.randint(0, 90)), text(20) + " x " + items[0][1] + ". " + items[1][1]):
+            r = decontaminate.scan_text(document, matcher)
+            assert (r["n_words"], r["n_hit"], r["item_ids"]) == _quoted(document, items, window)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_benchmark_overlap_equals_brute_force(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    docs, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    items = [(r.item_id if r.item_id is not None else "", r.text) for r in items.collect()]
+    want = Counter(repr((r.doc_id, *_quoted(r.text, items, 13))) for r in docs.collect())
+    found = decontaminate.quoted_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    assert Counter(repr((r.doc_id, r.n_words, r.n_hit, r.item_ids)) for r in found.collect()) == want
+
+
+def test_a_large_benchmark_takes_one_scan(docs, spark):
+    items = spark.range(45_000).selectExpr("id AS item_id", "concat_ws(' ', transform(sequence(1, 40), k -> hex(pmod(xxhash64(id, k), 99999)))) AS text")
+    assert 10**7 > items.selectExpr("sum(length(text))").first()[0] > 9 * 10**6
+    line = items.filter("item_id = 777").first().text
+    found = decontaminate.quoted_items(docs([(1, f"so {line} then"), (2, "none")]), items)
+    assert "LogicalRDD" not in found._jdf.queryExecution().optimizedPlan().toString().replace("LogicalRDD [doc_id", "")
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()} == {1: (40, ["777"]), 2: (0, [])}
