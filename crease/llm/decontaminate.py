@@ -65,7 +65,8 @@ class Matcher:
         base = isqrt(len(words)) + 1  # a word is two characters: so no state of the automaton has very many next ones
         self.known = {w: chr(1 + k // base) + chr(1 + base + k % base) for k, w in enumerate(words)}
         self.names, self.window, gap = [name for name, _ in items], window, _OTHER * window
-        self.words = _numbers(gap + "".join("".join(map(self.known.get, t)) + gap for t in texts))
+        numbers = _numbers(gap + "".join("".join(map(self.known.get, t)) + gap for t in texts))
+        self.words = np.where(numbers == 0, -2, numbers)  # what stands between items is equal to no word
         self.item = np.repeat(np.arange(len(texts)), [len(t) + window for t in texts])
         self.needed = np.array([min(window, len(t)) for t in texts], np.int64)  # words in a window of each item
         places: dict[str, list[int]] = {}
