@@ -1,11 +1,12 @@
-"""Remove passages that repeat across documents, found by content-defined groups of words.
+"""Remove passages that repeat across documents, found by content-defined chunks.
 
 A passage repeats if another document has the same words in the same order, ``RUN_WORDS`` of
-them or more. To find these without comparing every window of every text, each text first
-picks short groups of neighbouring words by their hashes alone, so that any window of
-``RUN_WORDS`` words holds a picked group and equal windows pick equal ones. Only windows around
-groups that other texts have too are then compared, all of them. So passages are found up to
-their exact ends, and common phrases alone are never taken for one.
+them or more. Comparing every window of every text would take too much, so each text is first cut into chunks
+where a gear rolling hash of its words is the smallest around. Where a text is cut depends only on
+the words nearby: an insertion moves no other cut, and texts that share a passage share its chunks. Any ``RUN_WORDS``
+words hold a whole chunk, so only windows around chunks that other texts have too are then
+compared, all of them. So passages are found up to their exact ends, and common phrases alone
+are never taken for one.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _BLANK = bytes(32 if chr(c) in " \t\n\v\f\r" else c for c in range(256))
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 #: Words in a row that make a repeated passage if another document has them too.
 RUN_WORDS = 30
+#: Words that the rolling hash looks back on.
+GEAR_WORDS = 2
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -50,23 +53,46 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def _group_words(least: int) -> int:
-    """Words in a picked group: fewer make more chance matches, more make more groups."""
+    """Words that a digest covers at least: fewer make more chance matches."""
     return max(1, least * 2 // 5)
 
 
-def picked_groups(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Digests and places of the groups that are the smallest in some window of ``least`` words."""
+def gear_hashes(words: np.ndarray) -> np.ndarray:
+    """The rolling hash at each word from ``GEAR_WORDS`` on: every step shifts the oldest word out."""
+    first, shift = GEAR_WORDS - 1, 64 // GEAR_WORDS
+    return sum((words[first - k : len(words) - k] << np.uint64(shift * k) for k in range(1, GEAR_WORDS)), words[first:])
+
+
+def cuts(words: np.ndarray, least: int) -> np.ndarray:
+    """The words that end a chunk: their rolling hash is the smallest of some ``width`` neighbouring ones.
+
+    So chunks have at most ``width`` words. That is half of the hashes in ``least`` words, so these
+    have two cuts in common wherever they stand, and no text has further cuts between those.
+    """
+    hashes, width = gear_hashes(words), (least - GEAR_WORDS + 1) // 2
+    lows = np.pad(_over(hashes, width, np.minimum), width - 1)
+    return np.flatnonzero(_over(lows, width, np.maximum) == hashes) + GEAR_WORDS - 1
+
+
+def chunks(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests of the chunks, and where their last ``_group_words`` words start.
+
+    Very short chunks would be common by chance. So a digest also covers the words before the chunk that led to
+    its first cut, and as many more as make up ``_group_words``.
+    """
     size = _group_words(least)
     if len(words) < least:
         return words[:0], np.zeros(0, np.int64)
-    groups, width = _over(words, size, _mixed), least - size + 1
-    lows = np.pad(_over(groups, width, np.minimum), width - 1)
-    at = np.flatnonzero(_over(lows, width, np.maximum) == groups)
-    return groups[at], at
+    at = cuts(words, least)
+    ends, first = at[1:] + 1, np.minimum(at[:-1] - GEAR_WORDS + 1, at[1:] + 1 - size)
+    ends, first = ends[first >= 0], first[first >= 0]
+    up, down = (np.cumprod(np.full(len(words), x, np.uint64)) for x in (_ODD[0], pow(int(_ODD[0]), -1, 2**64)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * up)))
+    return _mixed((sums[ends] - sums[first]) * down[first], (ends - first).astype(np.uint64)), ends - size
 
 
 def windows_around(words: np.ndarray, groups: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Digests and places of all windows of ``least`` words that hold one of the groups at the given places."""
+    """Digests and places of all windows of ``least`` words that hold the last words of a chunk, given where these start."""
     windows = _over(words, least, _mixed)
     near = np.zeros(len(words) + 1, np.int64)
     np.add.at(near, np.maximum(groups - (least - _group_words(least)), 0), 1)
@@ -179,7 +205,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     ``r`` holds the ``text`` left, ``repeated_words`` (words in passages of ``run_words`` or more
     that other documents have as well), ``removed_words``, and the ``removed`` character ranges of
-    the original. Of the documents that share a passage, the one whose text has the smallest hash
+    the original. ``run_words`` is 5 or more. Of the documents that share a passage, the one whose text has the smallest hash
     keeps it; of equal texts, the one with the smallest hash of id and text. This order is the same for
     all passages, so each removed word stays in a document before it.
 
@@ -198,7 +224,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return _stored(both.groupBy("print").agg(F.collect_set("at").alias("hits"), F.min("keeper").alias("keeper")))
 
     schema = "digest bigint, print bigint, at int"
-    groups = texts.select("print", "text").mapInArrow(_digests(picked_groups, run_words), schema)
+    groups = texts.select("print", "text").mapInArrow(_digests(chunks, run_words), schema)
     near = by_text(groups.join(_in_several(groups).hint("shuffle_hash"), "digest").select("print", "at")).filter("size(hits) > 0")
     near = _stored(texts.join(near, "print").filter("keeper is null or keeper = doc").select("print", "text", "hits"))
     windows = near.mapInArrow(_digests(windows_around, run_words), schema)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -104,6 +105,26 @@ def test_passages_keep_one_copy(docs):
     assert all(found[i].text == t for i, t in [(9, rows[4][1]), *ODD])
 
 
+def test_an_insertion_moves_only_nearby_cuts():
+    words = passages.word_hashes(_text(3, 3000))
+    for at in range(40, 2900, 97):
+        more = np.concatenate([words[:at], passages.word_hashes(_text(at, 3)), words[at:]])
+        old, new = passages.cuts(words, 30), passages.cuts(more, 30)
+        reach = 30 // 2 + passages.GEAR_WORDS
+        assert set(old[old < at - reach]) == set(new[new < at - reach])
+        assert set(old[old >= at + reach]) == set(new[new >= at + 3 + reach] - 3)
+
+
+@pytest.mark.parametrize("least", [5, 12, 30])
+def test_equal_runs_share_a_whole_chunk(least):
+    """Wherever a run of words stands, some digest of its chunks is the same, also if few words make it up."""
+    for k in range(300):
+        few = random.Random(k).choices(WORDS[: 2 + k % 20], k=least)
+        texts = [" ".join([_text(7 * k + side, k % 40), *few, _text(9 * k + side, 40 - k % 40)]) for side in (0, 1)]
+        found = [set(passages.chunks(passages.word_hashes(t), least)[0].tolist()) for t in texts]
+        assert found[0] & found[1]
+
+
 def test_text_of_common_phrases_stays_whole(docs):
     phrases = [_text(1000 + k, 8) for k in range(40)]
     rows = [(k, " ".join(random.Random(k).sample(phrases, 40))) for k in range(12)]
