@@ -94,6 +94,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Learn from every row with a language; rows without one, or without letters, teach nothing.
 
+    Of more than ``MAX_LANGUAGES`` different labels, those with most documents are learned.
     Only one number per language and n-gram bucket reaches the driver.
     """
     rows = docs.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).cast("string"), text_col)
@@ -102,12 +103,11 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> Lang
         .groupBy("lang", "bucket")
         .agg(F.sum(F.col("n").cast("decimal(38,0)")).cast("double").alias("n"))
         .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "n")).alias("of"))
-        .limit(MAX_LANGUAGES + 1)
+        .agg(F.collect_list(F.struct("bucket", "n")).alias("of"), F.sum("n").alias("size"))
+        .orderBy(F.desc("size"), "lang")
+        .limit(MAX_LANGUAGES)
         .collect()
     )
-    if len(sums) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} different labels")
     sums.sort(key=lambda r: r["lang"])
     shares = np.zeros((len(sums), BUCKETS))
     for k, row in enumerate(sums):

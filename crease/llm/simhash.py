@@ -67,23 +67,25 @@ def _signed(x: int) -> int:
     return x - (1 << BITS) if x >> (BITS - 1) else x
 
 
-def _flips(count: int) -> list[int]:
-    return [_signed(sum(1 << i for i in at)) for at in combinations(range(BITS), count)]
+def _flips(hidden: int, count: int) -> list[int]:
+    """All ways to change ``count`` of the ``hidden`` bits."""
+    places = [k for k in range(BITS) if hidden >> k & 1]
+    return [_signed(sum(1 << k for k in at)) for at in combinations(places, count)]
 
 
 def close_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints at ``radius`` or fewer differing bits.
 
-    ``prints`` holds distinct values in column ``fp``. The covering tables leave
-    only fingerprints that share a bucket with another one. Among these, two are
-    within the radius exactly if some 64-bit value lies half-way between them, so
-    each one is sent to all values within half the radius and every such meeting
-    point links its visitors. A meeting point has few possible visitors, so a
-    crowded bucket is never compared pair by pair.
+    ``prints`` holds distinct values in column ``fp``. Two of them within the radius share a bucket
+    in a table whose mask hides all bits in which they differ. There, some value lies half-way between
+    them. So in each table, a fingerprint that isn't alone in its bucket goes to all values
+    within half the radius that differ in hidden bits only, and every such meeting point links its
+    visitors. A meeting point has few possible visitors, so a crowded bucket is never compared pair by pair.
     """
-    masks = F.array(*[F.struct(F.lit(k).alias("t"), F.lit(m).alias("m")) for k, m in enumerate(covering_masks(radius))])
-    rows = prints.select("fp", F.explode(masks).alias("x")).select(
-        "fp", F.col("x.t").alias("table"), F.col("fp").bitwiseAND(F.col("x.m")).alias("bucket")
+    masks = covering_masks(radius)
+    keys = F.array(*[F.struct(F.lit(k).alias("table"), F.lit(m).alias("mask")) for k, m in enumerate(masks)])
+    rows = prints.select("fp", F.explode(keys).alias("x")).select(
+        "fp", F.col("x.table").alias("table"), F.col("fp").bitwiseAND(F.col("x.mask")).alias("bucket")
     )
     shared = (
         rows.groupBy("table", "bucket")
@@ -92,15 +94,17 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
         .select("table", "bucket")
         .checkpoint()  # so both sides of the join are dealt out anew and Spark can split a crowded bucket
     )
-    found = rows.join(shared, ["table", "bucket"], "left_semi").select("fp").distinct()
-    near = [m for k in range(radius // 2 + 1) for m in _flips(k)]
-    far = _flips(radius // 2 + 1) if radius % 2 else []
-    steps = F.array(*[F.lit(m) for m in near]), F.array(*[F.lit(m) for m in far]).cast("array<bigint>")
-    visits = found.select("fp", F.explode(steps[0]).alias("x"), F.lit(True).alias("near"))
-    if far:
-        visits = visits.unionByName(found.select("fp", F.explode(steps[1]).alias("x"), F.lit(False).alias("near")))
+    found = rows.join(shared, ["table", "bucket"], "left_semi")
+
+    def visits(counts: list[int], near: bool) -> DataFrame:
+        steps = F.array(*[F.array(*[F.lit(x) for n in counts for x in _flips(~m, n)]) for m in masks])
+        return found.select("fp", "table", F.explode(F.get(steps, F.col("table"))).alias("x"), F.lit(near).alias("near"))
+
+    met = visits(list(range(radius // 2 + 1)), True)
+    if radius % 2:
+        met = met.unionByName(visits([radius // 2 + 1], False))
     return (
-        visits.groupBy(F.col("fp").bitwiseXOR(F.col("x")).alias("point"))
+        met.groupBy("table", F.col("fp").bitwiseXOR(F.col("x")).alias("point"))
         .agg(F.min(F.when(F.col("near"), F.col("fp"))).alias("a"), F.collect_list("fp").alias("all"))
         .filter("size(all) > 1 and a is not null")
         .select("a", F.explode("all").alias("b"))

@@ -123,7 +123,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows:
     """``(text, label)`` of at most ``max_rows`` labelled documents that aren't held out.
 
     The rows are those whose ids have the smallest hashes, so a rerun learns from the same ones. Only
-    their ids and labels are broadcast, which ``max_rows`` bounds.
+    their ids and labels are broadcast, which ``max_rows`` bounds. A document that has several labels, or
+    several rows, is learned from with each. Other columns of either table are ignored.
     """
     chosen = (
         labels.filter(~held_out("doc_id") & F.col(label_col).isNotNull())
@@ -131,7 +132,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, label_col: str, max_rows:
         .orderBy(F.xxhash64("id"), "id", "label")
         .limit(max_rows)
     )
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("text", "label")
+    texts = docs.select(F.col("doc_id").alias("own"), "text")
+    return texts.join(F.broadcast(chosen), F.col("own") == F.col("id")).select("text", "label")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

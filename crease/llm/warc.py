@@ -130,6 +130,7 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     rows = pages.filter(F.octet_length(html) >= least_bytes).select(F.col("page_id").alias("id"), F.sha1(html).alias("digest"))
     last = rows.groupBy("digest").agg(F.max("id").alias("refers_to"), F.min("id").alias("first")).filter("first != refers_to")
+    last = last.checkpoint()  # so that Spark can split a payload that very many pages have
     return rows.join(last.drop("first"), "digest").filter("id != refers_to").select("id", "digest", "refers_to").distinct()
 
 

@@ -143,3 +143,25 @@ def test_base_counts_equal_brute_force(spark, name):
     docs = Counter((r.doc_id, *_base_counts(r.text)) for r in docs)
     found = divergence.document_quality(spark, folder).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert Counter(map(tuple, found.collect())) == docs
+
+
+def test_labels_and_clashing_columns(spark):
+    """Made-up texts; both tables have columns named like those that are made on the way."""
+    docs = spark.createDataFrame([(k, "bad" if k % 2 else "fine", "x", 7, 0) for k in range(40)], "doc_id BIGINT, text STRING, label STRING, id INT, own INT")
+    labels = spark.createDataFrame([(k, k % 2, "y", None) for k in [*range(40), 1, 1]], "doc_id BIGINT, toxic INT, text STRING, id STRING")
+    rows = toxicity.training_rows(docs, labels, "toxic", 100).collect()
+    assert rows and all((r.text == "bad") == (r.label == 1) for r in rows)
+
+
+def test_labels_beyond_the_most_are_left_out(docs, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    frame = docs([(k, "some text") for k in range(8)]).withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 3))
+    assert language.fit(frame).languages == ("l0", "l1")
+
+
+def test_unclear_documents_go(spark, folder):
+    source = spark.read.parquet(f"{folder}/documents.parquet").withColumn("ambiguous", F.lit(1))
+    odd = source.limit(4).withColumns({"doc_id": F.col("doc_id") + 10**9, "text": F.when(F.col("doc_id") % 2 == 0, "12 %% 34")})
+    left = language.keep_identified(source.unionByName(odd))
+    assert left.columns == source.columns
+    assert left.filter(F.col("doc_id") >= 10**9).count() == 0 and left.count() > 0.97 * source.count()

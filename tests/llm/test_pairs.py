@@ -228,3 +228,11 @@ def test_a_large_benchmark_takes_one_scan(docs, spark):
     found = decontaminate.quoted_items(docs([(1, f"so {line} then"), (2, "none")]), items)
     assert "LogicalRDD" not in found._jdf.queryExecution().optimizedPlan().toString().replace("LogicalRDD [doc_id", "")
     assert {r.doc_id: (r.n_hit, r.item_ids) for r in found.collect()} == {1: (40, ["777"]), 2: (0, [])}
+
+
+def test_contaminated_documents_go(docs, spark):
+    item = _text(12, 20)
+    items = spark.createDataFrame([(1, item)], "item_id BIGINT, text STRING")
+    source = docs([(1, item), (2, f"{item} {_text(1, 370)}"), (3, f"{item} {_text(1, 390)}"), (4, _text(2, 50)), *ODD])
+    left = decontaminate.drop_contaminated(source, items)
+    assert left.columns == source.columns and {r.doc_id for r in left.collect()} == {3, 4, *(i for i, _ in ODD)}
