@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
     return (
         both.join(least, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
     )
@@ -17,7 +17,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = edges.join(least, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
 
@@ -29,8 +29,9 @@ def connected_components(edges: DataFrame, a: Column | str, b: Column | str) ->
     small-star steps halve the distance to that node, so the number of rounds
     grows with the logarithm of the longest chain and needs no limit. A node's
     neighbours are never gathered: each step joins the edges with one minimum
-    per node, and adaptive execution can split the rows of a node with very many
-    edges. Each round is checkpointed to the shared folder.
+    per node. These are stored first, so both sides of the join are dealt out anew and adaptive
+    execution can split the rows of a node with very many edges. Each round is
+    checkpointed to the shared folder.
 
     Edges with a null end and edges from a node to itself are ignored; repeated
     edges count once; no edge gives an empty table.

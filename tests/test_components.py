@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crease.operators import components
 from crease.operators.components import connected_components
 from crease.operators.players import player_connectivity
 
@@ -30,3 +31,23 @@ def test_players_linked_by_a_chain_of_contests(spark):
     found = {r.player: (r.component, r.size) for r in player_connectivity(play).collect()}
     assert found.pop("alone") == ("alone", 1)
     assert set(found.values()) == {("p000", 151)} and len(found) == 151
+
+
+def test_a_hub_with_very_many_neighbours(spark):
+    rows = spark.range(1, 200_000).selectExpr("0 AS a", "id AS b")
+    found = connected_components(rows, "a", "b")
+    assert found.count() == 200_000 and found.filter("component != 0").count() == 0
+
+
+def test_joins_read_stored_minima(spark):
+    """With an aggregate right below the join, Spark could not split a hub's rows."""
+    edges = spark.range(9).selectExpr("id + 1 AS u", "id AS v").checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for step in (components._large_star, components._small_star):
+            plan = step(edges)._jdf.queryExecution().executedPlan().toString()
+            for side in plan.split("SortMergeJoin")[1:]:
+                below = side.split("Exchange hashpartitioning")
+                assert len(below) >= 3 and "HashAggregate" not in below[0] + below[1]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
