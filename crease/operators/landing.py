@@ -195,3 +195,15 @@ FROM (SELECT DISTINCT path, modified_at, length FROM match_files) GROUP BY 1
 """
 
 STREAM_DEDUP_FILES_SQL = "SELECT DISTINCT path, modified_at, length, content FROM match_files"
+
+SETTLED_VERSIONS_SQL = f"""
+WITH {_LISTING_SQL},
+versions AS (SELECT match_id, modified_at, max(path) AS path FROM listing GROUP BY match_id, modified_at),
+judged AS (
+  SELECT *, modified_at + INTERVAL 48 HOURS AS settled_at, max(modified_at) OVER () AS now,
+         lead(modified_at) OVER (PARTITION BY match_id ORDER BY modified_at) AS next
+  FROM versions
+)
+SELECT match_id, path, modified_at, settled_at FROM judged
+WHERE settled_at <= now AND (next IS NULL OR next >= settled_at)
+"""

@@ -1,4 +1,4 @@
-"""Team strengths from all results of a season, and the runs that an innings can still expect."""
+"""Team strengths from all results of a season, the runs that an innings can still expect, and par scores from these."""
 
 from __future__ import annotations
 
@@ -53,12 +53,17 @@ def team_strength(results: DataFrame) -> DataFrame:
     return pairs.groupBy("season").applyInPandas(_strengths, "season int, team string, played bigint, won bigint, chance double")
 
 
-def _over_steps(balls: DataFrame) -> DataFrame:
-    """How often first innings went from one state to the next in an over, and the runs made in these."""
+def _over_totals(balls: DataFrame) -> DataFrame:
+    """Runs and wickets of every over of both innings."""
     out = ~F.col("kind_corrected").isin("", "retired hurt")
-    overs = balls.filter((F.col("innings") == 1) & F.col("over").between(0, OVERS - 1)).groupBy("match_id", "over").agg(
+    return balls.filter("innings in (1, 2)").groupBy("match_id", "innings", "over").agg(
         F.try_sum(add(F.col("runs_off_bat"), F.col("extras"))).alias("runs"), F.count_if(out).alias("out")
     )
+
+
+def _over_steps(totals: DataFrame) -> DataFrame:
+    """How often first innings went from one state to the next in an over, and the runs made in these."""
+    overs = totals.filter((F.col("innings") == 1) & F.col("over").between(0, OVERS - 1))
     innings = Window.partitionBy("match_id").orderBy("over")
     steps = overs.select(
         "over",
@@ -80,8 +85,12 @@ def resource_table(spark: SparkSession, balls: DataFrame) -> DataFrame:
     plus what the state it leads to expects. Overs are counted by state in Spark; there are
     at most 20 x 10 x 11 steps between states, which the driver sums up.
     """
+    return _resources(spark, _over_totals(balls))
+
+
+def _resources(spark: SparkSession, totals: DataFrame) -> DataFrame:
     steps: dict[tuple[int, int], list] = {}
-    for over, before, after, n, runs in _over_steps(balls).collect():
+    for over, before, after, n, runs in _over_steps(totals).collect():
         steps.setdefault((over, before), []).append((after, n, runs or 0))
     expected: dict[tuple[int, int], float] = {}
     rows = []
@@ -95,3 +104,28 @@ def resource_table(spark: SparkSession, balls: DataFrame) -> DataFrame:
     whole = expected.get((0, 0))
     rows = [(*row, row[3] / whole if whole else None) for row in rows]
     return spark.createDataFrame(rows, "over bigint, wickets bigint, overs bigint, expected_runs double, resource double")
+
+
+def par_scores(spark: SparkSession, balls: DataFrame) -> DataFrame:
+    """The score at which a chase would be level with the first innings if play ended after that over.
+
+    ``par`` is the part of the first innings' runs that the resources used by then are worth, by
+    :func:`resource_table` over the same ``balls``. It is null where no first innings was ever in that
+    state. Overs without a ball have no row.
+    """
+    totals = _over_totals(balls).checkpoint()
+    match = Window.partitionBy("match_id")
+    first = F.when(F.col("innings") == 1, F.col("runs"))
+    chases = (
+        totals.withColumns({"total": F.try_sum(first).over(match), "chased": F.min("innings").over(match) == 1})
+        .filter((F.col("innings") == 2) & F.col("chased") & F.col("over").between(0, OVERS - 1))
+        .select("match_id", "over", "total", *[F.try_sum(c).over(match.orderBy("over")).alias(n) for c, n in (("runs", "runs"), ("out", "wickets"))])
+    )
+    state = _resources(spark, totals).select((F.col("over") - 1).alias("over"), "wickets", "resource")
+    ended = (F.col("over") == OVERS - 1) | (F.col("wickets") >= ALL_OUT)
+    par = F.col("total") * (1 - F.when(ended, 0.0).otherwise(F.col("resource")))
+    return (
+        chases.join(F.broadcast(state), ["over", "wickets"], "left")  # at most 20 x 10 states
+        .select("match_id", "over", "runs", "wickets", par.alias("par"))
+        .withColumn("ahead", F.col("runs") > F.col("par"))
+    )

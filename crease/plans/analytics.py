@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease import storage
 from crease.functions.text import sql_strip
-from crease.operators import cards, forecast, form, history, landing, parse, players, ratings, scoring, teams
+from crease.operators import adjusted, cards, chase, forecast, form, history, landing, parse, players, ratings, scoring, teams
 from crease.operators.features import matches_table
 from crease.sources import tables
 
@@ -125,6 +126,16 @@ def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.team_strength(tables.match_results(spark, data_dir))
 
 
+def adjusted_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batters and bowlers by runs per delivery, allowing for their opponents."""
+    return adjusted.adjusted_ratings(_store(spark, data_dir))
+
+
+def chase_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Chances of every stored chase after each over; the model is stored at ``model_path``."""
+    return chase.chase_forecast(spark, _store(spark, data_dir), model_path or f"{storage.new_run_dir(spark, 'models')}/chase")
+
+
 # ------------------------------------------------ landed files
 
 
@@ -138,6 +149,11 @@ def resource_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.resource_table(spark, _balls(spark, data_dir))
 
 
+def par_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score at which each chase would be level if rain ended play after that over."""
+    return ratings.par_scores(spark, _balls(spark, data_dir))
+
+
 def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings of every event and season."""
     return teams.league_table(_files(spark, data_dir))

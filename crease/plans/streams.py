@@ -58,6 +58,13 @@ def stream_dedup_files(spark: SparkSession, data_dir: str, state_dir: str | None
     return storage.read_back(spark, f"{state.rstrip('/')}/files").select(*MATCH_FILE_COLUMNS)
 
 
+def silent_match_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Match versions that no newer file replaced within two days of landing, reported by a stream."""
+    state = state_dir or storage.new_run_dir(spark, "settled-stream")
+    landing.settled_versions(_stream(spark, data_dir), state).awaitTermination()
+    return spark.read.parquet(f"{state.rstrip('/')}/settled").drop("batch_id")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the view ``match_files``: the batch results each
 # stream must reach.
@@ -69,6 +76,7 @@ def _stream_sqls() -> dict[str, str]:
         "live_innings_scoreboard": parse.INNINGS_RUN_RATE_SQL,
         "arrivals_per_hour": landing_ops.ARRIVALS_PER_HOUR_SQL,
         "stream_dedup_files": landing_ops.STREAM_DEDUP_FILES_SQL,
+        "silent_match_alerts": landing_ops.SETTLED_VERSIONS_SQL,
     }
 
 
@@ -77,3 +85,4 @@ INCREMENTAL_INGEST_STREAM_SQL = _STREAMS["incremental_ingest_stream"]
 LIVE_INNINGS_SCOREBOARD_SQL = _STREAMS["live_innings_scoreboard"]
 ARRIVALS_PER_HOUR_SQL = _STREAMS["arrivals_per_hour"]
 STREAM_DEDUP_FILES_SQL = _STREAMS["stream_dedup_files"]
+SILENT_MATCH_ALERTS_SQL = _STREAMS["silent_match_alerts"]

@@ -9,9 +9,11 @@ whole ingest.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 #: Parts of a table that is merged by key: a merge rewrites those that its keys fall in.
 PARTS = 64
 _LIST, _END = ".list", "complete"
+_ABOUT = "about.json"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -147,7 +150,7 @@ def _publish(spark: SparkSession, folder: str, parts: int, source: str, folders:
 
 
 def remove_version(spark: SparkSession, version: str) -> None:
-    """Remove a version that this run got from :func:`replace_table` (without ``key``) and has replaced since."""
+    """Remove a version that this run got from :func:`replace_table` (without ``key``) or :func:`write_table` and has replaced since."""
     for path in (f"{version}{_LIST}", version):
         fs, target, _ = _fs(spark, path)
         fs.delete(target, True)
@@ -180,6 +183,25 @@ def current_version(spark: SparkSession, path: str) -> Version | None:
     return next((v for v in (_read_list(spark, path, n) for n in names) if v), None)
 
 
+def save_model(spark: SparkSession, model: MLWritable, path: str, about: dict) -> str:
+    """Store ``model`` as the newest version at ``path`` and return its folder; earlier versions stay.
+
+    The folder holds the fitted model in ``model`` and what is to be known ``about`` it in
+    ``about.json``. That file is written last: a version without it is incomplete.
+    """
+    folder = _new_version(spark, path)
+    model.write().save(f"{folder}/model")
+    write_bytes(spark, f"{folder}/{_ABOUT}", json.dumps(about, indent=2).encode())
+    return folder
+
+
+def newest_model(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the model at ``path``, for the ``load`` of its class."""
+    fs, folder, jvm = _fs(spark, _versions(path))
+    names = sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+    return next((f"{_versions(path)}/{n}" for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{n}/{_ABOUT}"))), None)
+
+
 def swap_folder(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Replace the folder at ``path`` with ``df``, which may read it, while nothing else uses it.
 

@@ -19,7 +19,7 @@ only, so it stays the size of the current tables.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease import storage
@@ -33,7 +33,7 @@ from crease.schemas import (
     MATCH_FILE_COLUMNS,
     MATCH_FILES_SCHEMA,
 )
-from crease.sources.files import current_files, is_utf8
+from crease.sources.files import current_files, is_utf8, with_match_id
 
 # Version order of a match: newest landing, then greatest path, then latest batch.
 VERSION_COLUMNS = ["modified_at", "path", "batch_id"]
@@ -41,6 +41,9 @@ VERSION_COLUMNS = ["modified_at", "path", "batch_id"]
 # Tables published by earlier batches of a run that stay for readers who have just opened them.
 KEPT_VERSIONS = 10
 
+# A match file that no newer one replaced for this long is passed on as settled.
+QUIET_HOURS = 48
+
 
 def _log(state_dir: str, part: str) -> str:
     return f"{state_dir.rstrip('/')}/log/{part}"
@@ -202,6 +205,54 @@ def dedup_files(files_stream: DataFrame, out_dir: str, available_now: bool = Tru
     )
 
 
+def settled_versions(files_stream: DataFrame, out_dir: str, quiet_hours: int = QUIET_HOURS, available_now: bool = True):
+    """Report each match version once no newer one has landed for ``quiet_hours``, into ``<out_dir>/settled``.
+
+    Time is the latest ``modified_at`` read so far, so the reports don't depend on when or in what batches the
+    stream runs. Versions that still wait are kept in ``<out_dir>/waiting`` with a folder per batch: each batch
+    reads that of the one before it and writes its own. A batch replayed after a stop does the same again.
+
+    Files should arrive in order of ``modified_at``. Copies of a path count once. A file that comes later than its own
+    quiet time is passed over: it is a copy, or too late to be judged.
+    """
+    out = out_dir.rstrip("/")
+    quiet = F.expr(f"INTERVAL {int(quiet_hours)} HOURS")
+    made: list[str] = []
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        versions = df.groupBy("match_id", "modified_at").agg(F.max("path").alias("path"))
+        if batch_id > 0:
+            waiting = spark.read.parquet(f"{out}/waiting/{batch_id - 1}")
+            before = _latest(waiting)
+            versions = versions.filter(F.coalesce(F.col("modified_at") + quiet > before, F.lit(True))).unionByName(waiting)
+            versions = versions.groupBy("match_id", "modified_at").agg(F.max("path").alias("path"))
+        versions = versions.checkpoint()
+        following = F.lead("modified_at").over(Window.partitionBy("match_id").orderBy("modified_at"))
+        judged = versions.withColumns({"settled_at": F.col("modified_at") + quiet, "next": following})
+        is_due = F.col("settled_at") <= _latest(versions)
+        unreplaced = F.col("next").isNull() | (F.col("next") >= F.col("settled_at"))
+        settled = judged.filter(is_due & unreplaced).select("match_id", "path", "modified_at", "settled_at")
+        storage.write_table(settled, f"{out}/settled/batch_id={batch_id}")
+        left = judged.filter(F.col("next").isNull() & ~is_due).select(*versions.columns)
+        made.append(storage.write_table(left, f"{out}/waiting/{batch_id}"))
+        if len(made) > KEPT_VERSIONS:
+            storage.remove_version(spark, made.pop(0))
+
+    return (
+        with_match_id(files_stream.select("path", "modified_at"))
+        .writeStream.foreachBatch(publish)
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": "30 seconds"}))
+        .start()
+    )
+
+
+def _latest(versions: DataFrame) -> Column:
+    """The latest landing time among ``versions``; null if there are none."""
+    return F.lit(versions.agg(F.max("modified_at").cast("string")).first()[0]).cast("timestamp_ntz")
+
+
 def landed_files_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:

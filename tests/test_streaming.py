@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from crease import storage
@@ -91,3 +93,27 @@ def test_path_listed_thousands_of_times_passes_once(spark, scratch):
     stream = landing.landed_files_stream(spark, source, max_files_per_trigger=1)
     landing.dedup_files(stream, scratch).awaitTermination()
     assert spark.read.parquet(f"{scratch}/files").count() == 1
+
+
+def test_settled_versions_ignore_batches_and_restarts(spark, scratch):
+    """Made-up landings in hours: each case has its own match, and copies and ties meet at the edges of batches."""
+    landed = [("a/1", 0), ("b/1", 48), ("a/2", 0), ("b/2", 47), ("a/3", 100), ("b/3", 100), ("a/4", 60), ("a/4", 60), ("a/5", 152), ("a/6", 200), ("z/7", 153)]
+    rows = sorted(landed, key=lambda x: x[1])
+    start = dt.datetime(2024, 3, 1)
+    want = {("a/1", 0), ("b/1", 48), ("b/2", 47), ("b/3", 100), ("a/4", 60), ("a/5", 152)}
+    for size in (1, 4, len(rows)):
+        folder = os.path.join(scratch, f"{size}")
+        os.makedirs(f"{folder}/landing")
+        for at in range(0, len(rows), size):
+            part = [(f"{p}.csv", start + dt.timedelta(hours=h), 1, b"A") for p, h in rows[at : at + size]]
+            table = pa.table(dict(zip(["path", "modified_at", "length", "content"], map(list, zip(*part, strict=True)), strict=True)))
+            pq.write_table(table, f"{folder}/landing/{at:03}.parquet")
+            landing.settled_versions(landing.landed_files_stream(spark, f"{folder}/landing"), folder).awaitTermination()
+        found = spark.read.parquet(f"{folder}/settled").collect()
+        hours = lambda x: (x - start) // dt.timedelta(hours=1)
+        assert sorted((r.path[:-4], hours(r.modified_at)) for r in found) == sorted(want)
+        assert all(r.settled_at - r.modified_at == dt.timedelta(hours=48) for r in found)
+        # The same files listed again are copies.
+        os.link(f"{folder}/landing/000.parquet", f"{folder}/landing/again.parquet")
+        landing.settled_versions(landing.landed_files_stream(spark, f"{folder}/landing"), folder).awaitTermination()
+        assert spark.read.parquet(f"{folder}/settled").count() == len(want)
