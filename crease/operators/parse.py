@@ -125,7 +125,7 @@ def file_metadata(info: Column, corrected: bool = False) -> Column:
 
     return F.struct(
         last("venue").alias("venue"),
-        lenient_date(last("date")).alias("date"),
+        F.try_element_at(date_events(info), F.lit(-1))["value"].alias("date"),
         last("method").alias("method"),
         rain_rule_seq(info, corrected).isNotNull().alias("is_dls"),
     )

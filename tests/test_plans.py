@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from crease.operators import features, parse
-from crease.plans import analytics, features as feature_plans, ingest
+from crease.plans import analytics, features as feature_plans, ingest, store
 from crease.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -54,6 +56,15 @@ def test_one_exchange_for_ingest(spark):
     assert "WindowGroupLimit" in text
 
 
+@pytest.mark.parametrize(
+    "query",
+    [analytics.late_file_report, analytics.team_results, analytics.toss_outcomes, analytics.season_venue_report, ingest.match_metadata,
+     ingest.abandoned_placeholders, store.correction_changes],
+)
+def test_content_is_split_once(spark, query):
+    assert _plan(query(spark, _data("sf0.001"))).count("ELSE split(") == 1
+
+
 def test_ordered_outputs(spark):
     files = tables.match_files(spark, _data("sf0.01"))
     rows = parse.parse_matches(files, ordered=True).select("match_id").collect()
