@@ -19,9 +19,11 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,11 @@ from crease.storage import new_run_dir, write_bytes
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 _WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-#: Characters that one pass over a batch handles together.
-CHUNK_CHARS = 1 << 20
+#: Bytes of text that are unpacked and handled together; a batch can hold far more.
+PART_BYTES = 1 << 19
 _LONG = 48  # bytes from which a word is merged by itself
-_MAX_KNOWN = 300_000  # merged words that a worker remembers
+_MAX_KNOWN = 100_000  # merged words that a worker remembers
+_MAX_COUNTED = 300_000  # words that a worker counts before it drops rare ones
 
 
 # --- splitting text into words -------------------------------------------------
@@ -416,17 +419,26 @@ class Codec:
         return self.token_text[_ranges(self.token_at[ids], np.diff(self.token_at)[ids])].tobytes().decode("utf-8", "replace")
 
 
-def in_chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[list[str]]:
-    """Neighbouring texts of about ``most`` characters together."""
-    chunk, size = [], 0
-    for text in texts:
-        chunk.append(text)
-        size += len(text)
-        if size >= most:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+def in_parts(texts: pa.Array, most: int = PART_BYTES) -> Iterator[list[str]]:
+    """Neighbouring texts of about ``most`` bytes together, null as empty; the rest of the batch stays packed."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
+    for a, b in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+        yield [t or "" for t in texts[a:b].to_pylist()]
+
+
+def packed(ids: np.ndarray, at: np.ndarray) -> pa.Array:
+    """One binary value per text, of its little-endian unsigned 32-bit ids."""
+    return pa.Array.from_buffers(
+        pa.binary(), len(at) - 1, [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    )
+
+
+def coded_parts(codec: Codec, texts: pa.Array) -> Iterator[pa.Array]:
+    """``(ids, decoded)`` of each text, part by part, so a worker never holds a whole batch of either."""
+    for part in in_parts(texts):
+        ids, at = codec.encode(part)
+        decoded = pa.array([codec.decode(ids[a:b]) for a, b in pairwise(at.tolist())], pa.string())
+        yield pa.StructArray.from_arrays([packed(ids, at), decoded], ["ids", "decoded"])
 
 
 # --- Spark ---------------------------------------------------------------------
@@ -437,12 +449,12 @@ def _common_words(rare: float):
         """The words that make up at least the share ``rare`` of this partition's words."""
         words, total = Counter(), 0
         for batch in batches:
-            for texts in in_chunks([t or "" for t in batch.column(0).to_pylist()]):
+            for texts in in_parts(batch.column(0)):
                 raw, start, _ = split_words(texts)
                 at = start.tolist()
                 words.update([raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)])
                 total += len(at) - 1
-                if len(words) > 2 * _MAX_KNOWN:
+                if len(words) > _MAX_COUNTED:
                     words = Counter({w: n for w, n in words.items() if n > max(1, rare / 4 * total)})
         common = {w: n for w, n in words.items() if n > max(1, rare * total) and len(w) < _LONG}
         yield pa.RecordBatch.from_arrays([pa.array(list(common), pa.binary()), pa.array(list(common.values()), pa.int64())], ["word", "n"])
@@ -489,12 +501,8 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def of_batch(texts: pa.Array) -> pa.Array:
-            codec, found = _codec(vocabulary.value, name), []
-            for chunk in in_chunks([t or "" for t in texts.to_pylist()]):
-                ids, at = codec.encode(chunk)
-                raw, at = ids.astype("<u4").tobytes(), (4 * at).tolist()
-                found += [raw[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-            return pa.array(found, pa.binary())
+            codec = _codec(vocabulary.value, name)
+            return pa.concat_arrays([packed(*codec.encode(part)) for part in in_parts(texts)])
 
         return of_batch(text)
 
@@ -503,12 +511,27 @@ class Tokenizer:
         vocabulary, name = self.vocabulary, self.lexicon
 
         @F.arrow_udf("string")
-        def of_batch(packed: pa.Array) -> pa.Array:
+        def of_batch(packed_ids: pa.Array) -> pa.Array:
             codec = _codec(vocabulary.value, name)
-            return pa.array([codec.decode(np.frombuffer(x or b"", "<u4")) for x in packed.to_pylist()], pa.string())
+            return pa.array([codec.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in packed_ids], pa.string())
 
         return of_batch(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``(ids, decoded)``: packed token ids as from :meth:`encode`, and the text that they decode to.
+
+        Both come from one call. Spark would encode a text again to decode a column of :meth:`encode`.
+        """
+        vocabulary, name = self.vocabulary, self.lexicon
+
+        @F.arrow_udf("struct<ids: binary, decoded: string>")
+        def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(vocabulary.value, name)
+            for texts in batches:
+                yield from coded_parts(codec, texts)
+
+        return of_batches(text)
+
 
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -526,8 +549,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", tex
 def _coded(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str) -> DataFrame:
     """``(id, text, ids, decoded)`` per document."""
     tokenizer = Tokenizer.build(docs, tokenizer_file, text_col)
-    coded = docs.select(F.col(id_col), F.col(text_col).alias("text"), tokenizer.encode(text_col).alias("ids"))
-    return coded.select(id_col, "text", "ids", tokenizer.decode("ids").alias("decoded"))
+    coded = docs.select(F.col(id_col), F.col(text_col).alias("text"), tokenizer.round_trip(text_col).alias("coded"))
+    return coded.select(id_col, "text", "coded.ids", "coded.decoded")
 
 
 def _digests() -> list[Column]:

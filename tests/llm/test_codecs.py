@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -64,6 +66,35 @@ def test_tokens_are_kept_and_checked(docs):
         assert np.frombuffer(r.ids, "<u4").tolist() == want and r.n_tokens == len(want) and r.decodes
 
 
+def test_each_text_is_encoded_once(docs):
+    frame = bpe.checked_tokens(docs([(1, "the cat"), (2, None)]), bpe.default_tokenizer_file())
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan  # one call gives the ids and the decoded text
+
+
+def test_memory_does_not_grow_with_the_batch(vocabulary):
+    codec = bpe.Codec(vocabulary, bpe.compile_lexicon([b" international"], vocabulary))
+
+    def peak(n):
+        texts = pa.array([" international" * 900] * n)
+        tracemalloc.start()
+        assert sum(len(part) for part in bpe.coded_parts(codec, texts)) == n
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    peak(80)  # what is made once
+    assert peak(1600) < 1.2 * peak(160)
+
+
+def test_columns_encode_and_decode(docs):
+    texts = docs([(1, None), (2, ""), (3, "the cat"), (4, "été 😀" * 200_000), (5, "the dog")])
+    tokenizer = bpe.Tokenizer.build(texts, bpe.default_tokenizer_file())
+    both = texts.select("text", tokenizer.encode("text").alias("ids"), tokenizer.round_trip("text").alias("both"))
+    for r in both.select("text", "ids", "both", tokenizer.decode("ids").alias("decoded")).collect():
+        assert r.decoded == r.both.decoded == (r.text or "") and r.ids == r.both.ids
+
+
 def test_archives_hold_each_payload_once(spark, scratch):
     pages = [(1, "http://a", "same"), (2, None, "same"), (3, "u", None), (4, "u\r\nX: y", ""), (5, "u", "ü" * 9000), (None, "u", "same")]
     frame = spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING")
